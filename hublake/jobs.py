@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 
 from hublake.functions.dates import parse_ship_timestamp
 from hublake.operators import audit, dimensions, enrich, files, quality, reports
+from hublake.plans import dimensions as dim_plan
+from hublake.plans import load as load_plan
+from hublake.plans.warehouse import Warehouse
+from hublake.session import scratch_folder
+from hublake.streaming import ingest
 from hublake.sources.tables import (
     LandingSource, landing_from_tables, read_table, stored_from_tables)
 
@@ -265,3 +270,78 @@ def carrier_tier_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
 def region_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     return reports.region_monthly_volume(_fact(spark, folder),
                                          read_table(spark, folder, "warehouse_dim"))
+
+
+# -- jobs that write --------------------------------------------------------------
+
+def _warehouse_over(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
+    """A warehouse writing under a new shared scratch folder, over the stored tables."""
+    return Warehouse(spark, scratch_folder(spark, purpose), base=stored_from_tables(spark, folder))
+
+
+def load_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the load once; return the fact rows it appended."""
+    wh = _warehouse_over(spark, folder, "load")
+    return load_plan.load_shipments(_landing(spark, folder), wh, DEFAULT_RUN_TIME).fact_rows
+
+
+def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rerun the load over a fact holding a stopped run's rows; return the whole fact.
+
+    Rows of unfinished batches are not committed, so they drop out of the
+    fact view and their files load again with the other pending files.
+    """
+    wh = _warehouse_over(spark, folder, "resume")
+    load_plan.load_shipments(_landing(spark, folder), wh, DEFAULT_RUN_TIME)
+    return wh.fact()
+
+
+def apply_carrier_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge carrier change rows into the carrier dimension; write and return it."""
+    path = scratch_folder(spark, "carrier-dim")
+    return dim_plan.merge_carrier_changes(read_table(spark, folder, "carrier_dim"),
+                                          read_table(spark, folder, "carrier_changes"), path)
+
+
+def apply_warehouse_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge warehouse change rows into the warehouse dimension; write and return it."""
+    path = scratch_folder(spark, "warehouse-dim")
+    return dim_plan.merge_warehouse_changes(read_table(spark, folder, "warehouse_dim"),
+                                            read_table(spark, folder, "warehouse_changes"), path)
+
+
+def build_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Extend a (new) calendar table to July 2026 and every fact date; return it."""
+    path = scratch_folder(spark, "calendar")
+    return dim_plan.extend_calendar(spark, _fact(spark, folder), path)
+
+
+def _run_stream(spark: SparkSession, folder: str) -> Warehouse:
+    """Replay the landing manifest through the ingest stream until it is drained."""
+    wh = _warehouse_over(spark, folder, "stream")
+    manifest = wh.path("landing_manifest")
+    read_table(spark, folder, "landing_files").write.parquet(manifest)
+    query = ingest.start_ingest_stream(
+        spark, manifest, read_table(spark, folder, "shipment_landing"), wh,
+        checkpoint=wh.path("_stream_checkpoint"), available_now=True,
+        clock=lambda: DEFAULT_RUN_TIME)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return wh
+
+
+def incremental_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows loaded by the ingest stream once every file has arrived."""
+    return ingest.streamed_fact(_run_stream(spark, folder))
+
+
+def streaming_dq_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality counters the ingest stream recorded, one row per loaded file."""
+    return ingest.streaming_dq_rows(_run_stream(spark, folder))
+
+
+def streaming_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly volume over the committed fact plus everything the stream loaded."""
+    wh = _run_stream(spark, folder)
+    return ingest.live_monthly_volume(wh, ingest.committed_base_fact(wh))
