@@ -24,6 +24,8 @@ def apply_dimension_changes(dim: DataFrame, changes: DataFrame, id_col: str,
                             key_col: str, attr_cols: list[str]) -> DataFrame:
     """Merge master change rows into a versioned dimension.
 
+    * A change without an id or a valid_from cannot form a version and is
+      skipped.
     * A change whose (id, valid_from) already exists is ignored, whatever its
       other values, so replaying changes adds nothing.
     * Among the remaining rows for one (id, valid_from) the greatest
@@ -34,7 +36,8 @@ def apply_dimension_changes(dim: DataFrame, changes: DataFrame, id_col: str,
       starts; the last is open and current. Incoming is_current is ignored.
     """
     stored_keys = dim.select(F.col(id_col).alias("_sid"), F.col("valid_from").alias("_sfrom")).distinct()
-    fresh = changes.join(
+    usable = changes.where(F.col(id_col).isNotNull() & F.col("valid_from").isNotNull())
+    fresh = usable.join(
         stored_keys,
         (F.col(id_col) == F.col("_sid")) & (F.col("valid_from") == F.col("_sfrom")),
         "left_anti")

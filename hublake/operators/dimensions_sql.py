@@ -40,7 +40,7 @@ def _merge_sql(dim: str, changes: str, id_col: str, key_col: str, attrs: list[st
     return f"""
     WITH fresh AS (
       SELECT * FROM {changes} c
-      WHERE NOT EXISTS (SELECT 1 FROM {dim} d
+      WHERE c.{id_col} IS NOT NULL AND c.valid_from IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d
                         WHERE d.{id_col} = c.{id_col} AND d.valid_from = c.valid_from)
     ),
     winners AS (

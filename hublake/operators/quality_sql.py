@@ -55,7 +55,11 @@ parsed AS (
 )
 """
 
-CLASSIFIED_LINES_CTE = SCANNED_LINES_CTE + f""",
+def classified_lines_cte(arrival_order: bool = False) -> str:
+    """Every rule in order; ``arrival_order`` ranks new files by (landed_at, file_name)."""
+    first = ("arg_min(source_file, (landed_at, source_file))" if arrival_order
+             else "min(source_file)")
+    return SCANNED_LINES_CTE + f""",
 r1 AS (
   SELECT *, line_no > min(line_no) OVER (PARTITION BY source_file, shipment_id) AS is_dup,
          min(line_no) OVER (PARTITION BY source_file, shipment_id) AS kept_line_no
@@ -103,7 +107,7 @@ stored AS (
   GROUP BY shipment_id
 ),
 firsts AS (
-  SELECT shipment_id, min(source_file) AS first_file FROM r6
+  SELECT shipment_id, {first} AS first_file FROM r6
   WHERE is_candidate GROUP BY shipment_id
 ),
 classified AS (
@@ -116,13 +120,26 @@ classified AS (
          WHEN is_candidate AND coalesce(st.stored_file,
               CASE WHEN fi.first_file <> r6.source_file THEN fi.first_file END) IS NOT NULL
               THEN 'quarantined'
-         ELSE 'loaded' END AS outcome
+         ELSE 'loaded' END AS outcome,
+    CASE WHEN is_dup THEN 'duplicate_shipment_id_in_file'
+         WHEN missing_customer THEN 'missing_customer_id'
+         WHEN bad_weight THEN 'missing_or_negative_weight'
+         WHEN bad_warehouse AND bad_carrier THEN 'unknown_warehouse_and_carrier'
+         WHEN bad_warehouse THEN 'unknown_warehouse'
+         WHEN bad_carrier THEN 'unknown_carrier'
+         WHEN value_problem IS NOT NULL THEN value_problem
+         WHEN is_candidate AND st.stored_file IS NOT NULL THEN 'shipment_id_already_loaded'
+         WHEN is_candidate AND fi.first_file <> r6.source_file THEN 'shipment_id_in_earlier_file'
+    END AS reason
   FROM r6
   LEFT JOIN stored st ON st.shipment_id = r6.shipment_id
   LEFT JOIN firsts fi ON fi.shipment_id = r6.shipment_id
 )
 """
 
+
+CLASSIFIED_LINES_CTE = classified_lines_cte()
+
 _COUNTS = """
 counts AS (
   SELECT a.file_name AS source_file,
@@ -184,8 +201,8 @@ SELECT source_file, line_no, shipment_id, conflict_file FROM classified
 WHERE conflict_file IS NOT NULL
 """
 
-CLASSIFY_ROWS_OUTCOMES_SQL = CLASSIFIED_LINES_CTE + """
-SELECT source_file, line_no, shipment_id, outcome FROM classified
+CLASSIFY_ROWS_SQL = CLASSIFIED_LINES_CTE + """
+SELECT source_file, line_no, shipment_id, outcome, reason FROM classified
 """
 
 DQ_SUMMARY_SQL = CLASSIFIED_LINES_CTE + "," + _COUNTS + """
@@ -264,7 +281,9 @@ SELECT p.source_file, p.line_no, w.warehouse_key, c.carrier_key
 FROM parsed p JOIN wh_key w ON w.name = p.warehouse JOIN car_key c ON c.name = p.carrier
 """
 
-LOAD_SHIPMENTS_SQL = CLASSIFIED_LINES_CTE + "," + _KEY_MAPS + f""",
+def load_shipments_sql(arrival_order: bool = False) -> str:
+    """Fact rows a load appends (arrival-ordered id conflicts for the stream)."""
+    return classified_lines_cte(arrival_order) + "," + _KEY_MAPS + """,
 loaded AS (
   SELECT *, CAST(round(CAST(shipping_cost AS DECIMAL(38, 10)) * 100) AS HUGEINT) AS c,
     CASE norm_currency WHEN 'INR' THEN 85 WHEN 'USD' THEN 1 WHEN 'EUR' THEN 98 ELSE 85 END AS r
@@ -285,3 +304,67 @@ FROM loaded2 l
 LEFT JOIN wh_key w ON w.name = l.warehouse
 LEFT JOIN car_key k ON k.name = l.carrier
 """
+
+
+LOAD_SHIPMENTS_SQL = load_shipments_sql()
+
+_FACT_COLS = ("shipment_id, warehouse_key, carrier_key, date_key, customer_id, destination_code, "
+              "service_level, weight_kg, freight_cost_local, currency_code, freight_cost_usd, "
+              "exception_flag, ship_timestamp, source_file, load_batch_id")
+
+RESUME_INTERRUPTED_LOAD_SQL = f"""
+SELECT {_FACT_COLS} FROM shipment_fact
+WHERE source_file IN (SELECT file_name FROM load_ledger WHERE file_name IS NOT NULL)
+UNION ALL
+SELECT {_FACT_COLS} FROM ({LOAD_SHIPMENTS_SQL})
+"""
+
+INCREMENTAL_INGEST_STREAM_SQL = load_shipments_sql(arrival_order=True)
+
+STREAMING_DQ_SUMMARY_SQL = classified_lines_cte(arrival_order=True) + "," + _COUNTS + """
+SELECT source_file, rows_read, rows_loaded, rows_quarantined, rows_rejected, rows_autocorrected
+FROM counts
+"""
+
+STREAMING_MONTHLY_VOLUME_SQL = f"""
+WITH f AS (
+  SELECT date_key, freight_cost_usd FROM shipment_fact
+  WHERE source_file IN (SELECT file_name FROM load_ledger WHERE file_name IS NOT NULL)
+  UNION ALL
+  SELECT date_key, freight_cost_usd FROM ({INCREMENTAL_INGEST_STREAM_SQL})
+)
+SELECT CAST(date_trunc('month', date_key) AS DATE) AS shipment_month,
+       count(*) AS current_month_volume,
+       CAST(sum(freight_cost_usd) AS DECIMAL(22, 2)) AS current_month_cost
+FROM f GROUP BY 1
+"""
+
+LOOKUP_DIMENSION_AS_OF_SQL = SCANNED_LINES_CTE + """,
+wh_ranges AS (
+  SELECT warehouse_id AS id, warehouse_key AS k, valid_from AS f,
+    CASE WHEN lead(valid_from) OVER w IS NULL THEN valid_to
+         ELSE least(coalesce(valid_to, CAST(lead(valid_from) OVER w - INTERVAL 1 DAY AS DATE)),
+                    CAST(lead(valid_from) OVER w - INTERVAL 1 DAY AS DATE)) END AS t
+  FROM warehouse_dim WINDOW w AS (PARTITION BY warehouse_id ORDER BY valid_from, warehouse_key)
+),
+car_ranges AS (
+  SELECT carrier_id AS id, carrier_key AS k, valid_from AS f,
+    CASE WHEN lead(valid_from) OVER w IS NULL THEN valid_to
+         ELSE least(coalesce(valid_to, CAST(lead(valid_from) OVER w - INTERVAL 1 DAY AS DATE)),
+                    CAST(lead(valid_from) OVER w - INTERVAL 1 DAY AS DATE)) END AS t
+  FROM carrier_dim WINDOW w AS (PARTITION BY carrier_id ORDER BY valid_from, carrier_key)
+),
+wh_id AS (SELECT warehouse_name AS name, min(warehouse_id) AS id FROM warehouse_dim GROUP BY 1),
+car_id AS (SELECT carrier_name AS name, min(carrier_id) AS id FROM carrier_dim GROUP BY 1),
+known AS (
+  SELECT p.source_file, p.line_no, CAST(p.ship_ts AS DATE) AS date_key,
+         wi.id AS wid, ci.id AS cid
+  FROM parsed p JOIN wh_id wi ON wi.name = p.warehouse JOIN car_id ci ON ci.name = p.carrier
+)
+SELECT kn.source_file, kn.line_no, kn.date_key, wr.k AS warehouse_key, cr.k AS carrier_key
+FROM known kn
+LEFT JOIN wh_ranges wr ON wr.id = kn.wid AND kn.date_key >= wr.f
+     AND (wr.t IS NULL OR kn.date_key <= wr.t)
+LEFT JOIN car_ranges cr ON cr.id = kn.cid AND kn.date_key >= cr.f
+     AND (cr.t IS NULL OR kn.date_key <= cr.t)
+"""

@@ -24,8 +24,8 @@ CASES = [
     ("reject_negative_weight", quality_sql.REJECT_NEGATIVE_WEIGHT_SQL, None),
     ("validate_master_data", quality_sql.VALIDATE_MASTER_DATA_SQL, None),
     ("check_primary_key", quality_sql.CHECK_PRIMARY_KEY_SQL, None),
-    ("classify_rows", quality_sql.CLASSIFY_ROWS_OUTCOMES_SQL,
-     ["source_file", "line_no", "shipment_id", "outcome"]),
+    ("classify_rows", quality_sql.CLASSIFY_ROWS_SQL, None),
+    ("lookup_dimension_as_of", quality_sql.LOOKUP_DIMENSION_AS_OF_SQL, None),
     ("dq_summary", quality_sql.DQ_SUMMARY_SQL, None),
     ("record_processed_files", quality_sql.RECORD_PROCESSED_FILES_SQL, None),
     ("quarantine_rows", quality_sql.QUARANTINE_ROWS_SQL,
