@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hublake.functions.dates import parse_ship_timestamp
-from hublake.operators import audit, dimensions, enrich, files, quality, reports
+from hublake.operators import audit, dimensions, enrich, files, quality, reports, synthetic
+from hublake.plans import feed as feed_plan
 from hublake.plans import dimensions as dim_plan
 from hublake.plans import load as load_plan
 from hublake.plans.warehouse import Warehouse
@@ -345,3 +346,15 @@ def streaming_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly volume over the committed fact plus everything the stream loaded."""
     wh = _run_stream(spark, folder)
     return ingest.live_monthly_volume(wh, ingest.committed_base_fact(wh))
+
+
+def generate_shipment_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the default 15-day feed from the current dimension names and write its CSVs.
+
+    The files go to a new folder under the shared checkpoint folder; the
+    generated lines are returned.
+    """
+    feed = synthetic.generate_shipment_feed(spark, read_table(spark, folder, "warehouse_dim"),
+                                            read_table(spark, folder, "carrier_dim"))
+    feed_plan.write_feed_csv(feed, scratch_folder(spark, "feed"))
+    return feed
