@@ -358,3 +358,20 @@ def generate_shipment_feed(spark: SparkSession, folder: str) -> DataFrame:
                                             read_table(spark, folder, "carrier_dim"))
     feed_plan.write_feed_csv(feed, scratch_folder(spark, "feed"))
     return feed
+
+
+# -- further reports ----------------------------------------------------------------
+
+def rule_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per outcome and reason for the files this run would load."""
+    return reports.rule_breakdown(_classified(spark, folder))
+
+
+def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after their named day the shipment files landed."""
+    return files.landing_delays(read_table(spark, folder, "landing_files"))
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 customers with most shipments and their share of all shipments."""
+    return reports.top_customers(_fact(spark, folder))

@@ -67,3 +67,12 @@ def reject_incomplete_files(pending: DataFrame) -> DataFrame:
 def accepted_files(pending: DataFrame) -> DataFrame:
     """Pending files that pass the header check."""
     return pending.filter(F.col("accepted"))
+
+
+def landing_delays(files: DataFrame) -> DataFrame:
+    """Shipment files with a date in their name: that day, arrival and whole days late."""
+    stamp = F.regexp_extract(F.col("file_name"), r"^shipments_([0-9]{4}_[0-9]{2}_[0-9]{2})", 1)
+    day = F.try_to_date(F.nullif(stamp, F.lit("")), "yyyy_MM_dd")
+    dated = shipment_files(files).select("file_name", day.alias("file_day"), "landed_at")
+    return (dated.where(F.col("file_day").isNotNull())
+            .withColumn("delay_days", F.datediff(F.to_date("landed_at"), F.col("file_day"))))

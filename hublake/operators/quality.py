@@ -205,16 +205,27 @@ def assign_outcome(df: DataFrame) -> DataFrame:
     return df.withColumn("outcome", outcome).withColumn("reason", reason)
 
 
+def flag_lines(scanned_detail: DataFrame, warehouse_dim: DataFrame,
+               carrier_dim: DataFrame) -> DataFrame:
+    """Every rule that looks at one file at a time: dedup, rejections, names, values."""
+    df = mark_duplicates(scanned_detail)
+    df = mark_rejections(df)
+    df = mark_master_data(df, warehouse_dim, carrier_dim)
+    return mark_value_checks(df)
+
+
+def resolve_outcomes(flagged: DataFrame, committed_fact: DataFrame,
+                     arrival_order: bool = False) -> DataFrame:
+    """Cross-file id conflicts, then the outcome and reason of each flagged line."""
+    return assign_outcome(mark_id_conflicts(flagged, committed_fact, arrival_order))
+
+
 def classify_lines(scanned_detail: DataFrame, warehouse_dim: DataFrame,
                    carrier_dim: DataFrame, committed_fact: DataFrame,
                    arrival_order: bool = False) -> DataFrame:
     """All rules in order; one row per scanned line with every flag, outcome and reason."""
-    df = mark_duplicates(scanned_detail)
-    df = mark_rejections(df)
-    df = mark_master_data(df, warehouse_dim, carrier_dim)
-    df = mark_value_checks(df)
-    df = mark_id_conflicts(df, committed_fact, arrival_order)
-    return assign_outcome(df)
+    return resolve_outcomes(flag_lines(scanned_detail, warehouse_dim, carrier_dim),
+                            committed_fact, arrival_order)
 
 
 # -- single-rule views --------------------------------------------------------

@@ -368,3 +368,21 @@ LEFT JOIN wh_ranges wr ON wr.id = kn.wid AND kn.date_key >= wr.f
 LEFT JOIN car_ranges cr ON cr.id = kn.cid AND kn.date_key >= cr.f
      AND (cr.t IS NULL OR kn.date_key <= cr.t)
 """
+
+RULE_BREAKDOWN_SQL = CLASSIFIED_LINES_CTE + """
+SELECT outcome, reason, count(*) AS lines, count(DISTINCT source_file) AS files
+FROM classified GROUP BY 1, 2
+"""
+
+LANDING_DELAYS_SQL = """
+WITH d AS (
+  SELECT file_name, try_strptime(regexp_extract(file_name,
+           '^shipments_([0-9]{4}_[0-9]{2}_[0-9]{2})', 1), '%Y_%m_%d')::DATE AS file_day,
+         landed_at
+  FROM landing_files
+  WHERE starts_with(file_name, 'shipments_') AND ends_with(file_name, '.csv')
+)
+SELECT file_name, file_day, landed_at,
+       CAST(date_diff('day', file_day, CAST(landed_at AS DATE)) AS INTEGER) AS delay_days
+FROM d WHERE file_day IS NOT NULL
+"""

@@ -147,3 +147,26 @@ def region_monthly_volume(fact: DataFrame, warehouse_dim: DataFrame) -> DataFram
     joined = _with_dim(fact, warehouse_dim, "warehouse_key", ["region"])
     return (joined.groupBy("region", month_start(F.col("date_key")).alias("month"))
             .agg(F.count(F.lit(1)).alias("total_shipments"), _cost_sum()))
+
+
+def rule_breakdown(classified: DataFrame) -> DataFrame:
+    """Lines per outcome and reason over the run's accepted files: which rule bites most."""
+    return (classified.groupBy("outcome", "reason")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.countDistinct("source_file").alias("files")))
+
+
+def top_customers(fact: DataFrame, k: int = 20) -> DataFrame:
+    """The k customers with most shipments, their USD cost and share of all shipments.
+
+    Per-customer counts are reduced map-side; the top k are taken per
+    partition and merged, so no task holds the whole customer list. The
+    total is one aggregated number.
+    """
+    total = fact.agg(F.count(F.lit(1))).first()[0] or 0
+    per_customer = (fact.groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("total_shipments"), _cost_sum()))
+    share = F.round(F.col("total_shipments").cast("decimal(20,0)") * F.lit(100)
+                    / F.lit(max(total, 1)).cast("decimal(20,0)"), 2).cast("double")
+    return (per_customer.orderBy(F.desc("total_shipments"), F.asc_nulls_last("customer_id"))
+            .limit(k).withColumn("share_percentage", share))

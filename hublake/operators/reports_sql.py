@@ -128,3 +128,15 @@ SELECT w.region, CAST(date_trunc('month', f.date_key) AS DATE) AS month,
 FROM shipment_fact f JOIN warehouse_dim w ON f.warehouse_key = w.warehouse_key
 GROUP BY 1, 2
 """
+
+TOP_CUSTOMERS_SQL = """
+WITH c AS (
+  SELECT customer_id, count(*) AS total_shipments,
+         CAST(sum(freight_cost_usd) AS DECIMAL(22, 2)) AS total_freight_cost_usd
+  FROM shipment_fact GROUP BY 1
+)
+SELECT *, CAST(round(CAST(total_shipments AS DECIMAL(20, 0)) * 100
+                     / (SELECT greatest(count(*), 1) FROM shipment_fact), 2) AS DOUBLE)
+          AS share_percentage
+FROM c ORDER BY total_shipments DESC, customer_id ASC NULLS LAST LIMIT 20
+"""

@@ -4,10 +4,12 @@ Order of work for one run:
 
 1. Skip files already in the ledger; reject files whose header lacks a
    required column (no audit rows for them).
-2. Classify every line of the accepted files once and stage the result as a
-   Parquet table of the run (this cuts the lineage: the four outputs below
-   read the staged table instead of recomputing the joins, and a lost
-   executor recomputes from the staged files, not from the landing scan).
+2. Flag every line of the accepted files by the per-file rules and stage the
+   result as a Parquet table of the run; then resolve cross-file id
+   conflicts from the staged lines and stage the classified lines too. Each
+   stage is read from storage by the steps after it, so the landing scan and
+   the dedup join run once, and a lost executor recomputes from the staged
+   files rather than from the landing scan.
 3. Append fact rows (by batch), quarantined lines, and one dq row per file.
 4. Append the ledger rows last: this is the commit. Until it happens none of
    the run's rows are visible through the warehouse's committed views, so a
@@ -74,9 +76,11 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     accepted = files.accepted_files(pending)
     rejected = files.reject_incomplete_files(pending)
     scanned = quality.scan_lines_detail(landing.lines, accepted)
-    classified = quality.classify_lines(scanned, warehouse.warehouse_dim(),
-                                        warehouse.carrier_dim(), warehouse.fact(),
-                                        arrival_order)
+    flagged = quality.flag_lines(scanned, warehouse.warehouse_dim(), warehouse.carrier_dim())
+    flagged_path = warehouse.run_path(run_id, "flagged_lines")
+    flagged.write.mode("errorifexists").parquet(flagged_path)
+    classified = quality.resolve_outcomes(spark.read.parquet(flagged_path), warehouse.fact(),
+                                          arrival_order)
 
     staged_path = warehouse.run_path(run_id, "classified_lines")
     classified.select(*_STAGED).write.mode("errorifexists").parquet(staged_path)

@@ -146,6 +146,11 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         schema = STORED_SCHEMAS[table]
         out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if partition_by:
+            # Cluster rows by partition value so each batch lands in few files;
+            # adaptive execution still splits a batch that is too large for
+            # one task and merges small ones.
+            out = out.hint("rebalance", partition_by)
         writer = out.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(partition_by)

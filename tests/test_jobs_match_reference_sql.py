@@ -55,6 +55,9 @@ CASES = [
     ("conform_to_schema", audit_sql.CONFORM_TO_SCHEMA_SQL, None),
     ("check_foreign_keys", audit_sql.CHECK_FOREIGN_KEYS_SQL, None),
     ("validate_dimension_history", dimensions_sql.VALIDATE_DIMENSION_HISTORY_SQL, None),
+    ("rule_breakdown", quality_sql.RULE_BREAKDOWN_SQL, None),
+    ("landing_delays", quality_sql.LANDING_DELAYS_SQL, None),
+    ("top_customers", reports_sql.TOP_CUSTOMERS_SQL, None),
 ]
 
 
