@@ -12,20 +12,20 @@ SHIP_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):(
 def parse_ship_timestamp(text: Column) -> Column:
     """Ship date text to timestamp_ntz; null for null, junk or impossible dates.
 
-    The layout is checked with a pattern and the parts are assembled with
-    ``try_make_timestamp_ntz``, so month 13 or 31 February give null rather
-    than rolling over, and no time zone is applied.
+    The layout is checked once with a pattern; its parts then sit at fixed
+    positions and are assembled with ``try_make_timestamp_ntz``, so month 13
+    or 31 February give null rather than rolling over, and no time zone is
+    applied.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, SHIP_DATE_PATTERN, i)
-
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(7).cast("int")).otherwise(F.lit(0))
-    built = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        hour, minute, second.cast("decimal(8,6)"))
+    def num(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
+
+    has_time = F.length(text) > 10
+    hour = F.when(has_time, num(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, num(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, num(18, 2)).otherwise(F.lit(0))
+    built = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), hour, minute,
+                                     second.cast("decimal(8,6)"))
     # make_timestamp reads second 60 as the next minute; a clock never shows it.
     return F.when(text.rlike(SHIP_DATE_PATTERN) & (second < 60), built)
 

@@ -22,7 +22,7 @@ from hublake.plans import feed as feed_plan
 from hublake.plans import dimensions as dim_plan
 from hublake.plans import load as load_plan
 from hublake.plans.warehouse import Warehouse
-from hublake.session import scratch_folder
+from hublake.session import ensure_checkpoint_dir, scratch_folder
 from hublake.streaming import ingest
 from hublake.sources.tables import (
     LandingSource, landing_from_tables, read_table, stored_from_tables)
@@ -51,10 +51,18 @@ def _scanned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, folder: str, arrival_order: bool = False) -> DataFrame:
+    """Every line of the accepted pending files with its flags, outcome and reason.
+
+    The per-file flags are pinned with a reliable checkpoint before the
+    cross-file id checks, which read them twice more; without it the landing
+    scan and the dedup join would run three times.
+    """
     stored = stored_from_tables(spark, folder)
     committed = audit.committed_shipments(stored.fact, stored.ledger)
-    return quality.classify_lines(_scanned(spark, folder), stored.warehouse_dim,
-                                  stored.carrier_dim, committed, arrival_order)
+    ensure_checkpoint_dir(spark)
+    flagged = quality.flag_lines(_scanned(spark, folder), stored.warehouse_dim,
+                                 stored.carrier_dim).checkpoint(eager=True)
+    return quality.resolve_outcomes(flagged, committed, arrival_order)
 
 
 # -- file gating --------------------------------------------------------------
