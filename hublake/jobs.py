@@ -96,42 +96,51 @@ def scan_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines removed as later repeats of a shipment_id within their file, with the line kept."""
     return quality.dedup_shipments(_scanned(spark, folder))
 
 
 def reject_missing_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that survive dedup but have no customer id (missing-value tokens count as missing)."""
     return quality.reject_missing_customer(_scanned(spark, folder))
 
 
 def reject_negative_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines surviving dedup and the customer check whose weight is missing, not a plain number, or negative."""
     return quality.reject_negative_weight(_scanned(spark, folder))
 
 
 def validate_master_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines passing the first three rules whose warehouse or carrier name is in no dimension version."""
     return quality.validate_master_data(_scanned(spark, folder),
                                         read_table(spark, folder, "warehouse_dim"),
                                         read_table(spark, folder, "carrier_dim"))
 
 
 def classify_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One outcome per line of the accepted pending files (autocorrected, rejected, quarantined, loaded) and the rule behind it."""
     return quality.classify_rows(_classified(spark, folder))
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that would load but whose shipment_id is already stored or loads from an earlier-named file."""
     return quality.check_primary_key(_classified(spark, folder))
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines with their reason and their raw values as a JSON object, as the load stores them."""
     return audit.quarantine_rows(_classified(spark, folder), DEFAULT_RUN_TIME)
 
 
 def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted pending file: lines read, loaded, quarantined, rejected and autocorrected."""
     pending = _pending_detail(spark, folder)
     counts = audit.dq_counts(_classified(spark, folder), files.accepted_files(pending))
     return audit.dq_summary(counts, DEFAULT_RUN_TIME)
 
 
 def record_processed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows the load appends last: one per accepted file with the number of lines loaded."""
     pending = _pending_detail(spark, folder)
     counts = audit.dq_counts(_classified(spark, folder), files.accepted_files(pending))
     return audit.ledger_rows(counts, DEFAULT_RUN_TIME)
@@ -140,22 +149,27 @@ def record_processed_files(spark: SparkSession, folder: str) -> DataFrame:
 # -- per-line enrichment --------------------------------------------------------
 
 def derive_ship_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Ship timestamp and date key parsed from each line's shipment_date, and whether it parsed."""
     return enrich.derive_ship_dates(_scanned(spark, folder))
 
 
 def normalize_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's currency code: INR when missing, letters upper-cased, spaces kept."""
     return enrich.normalize_currency_lines(_scanned(spark, folder))
 
 
 def apply_fuel_surcharge(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with a plain-number cost: the cost and the cost with the 8% fuel surcharge, to the cent."""
     return enrich.surcharge_lines(_scanned(spark, folder))
 
 
 def convert_to_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with a plain-number cost: currency, rate and the surcharged cost in US dollars."""
     return enrich.usd_lines(_scanned(spark, folder))
 
 
 def derive_exception_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's status and exception flag (true unless the status is exactly 'Delivered')."""
     return enrich.exception_flag_lines(_scanned(spark, folder))
 
 
@@ -189,26 +203,31 @@ def lookup_dimension_as_of(spark: SparkSession, folder: str) -> DataFrame:
 # -- stored warehouse checks ------------------------------------------------------
 
 def committed_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact as readers should see it: rows of batches recorded in the ledger only."""
     return audit.committed_shipments(read_table(spark, folder, "shipment_fact"),
                                      read_table(spark, folder, "load_ledger"))
 
 
 def unfinished_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches in the fact whose file is missing from the ledger: output of a stopped load."""
     return audit.unfinished_batches(read_table(spark, folder, "shipment_fact"),
                                     read_table(spark, folder, "load_ledger"))
 
 
 def reconcile_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ledger row: whether the ledger count, the dq summary and the fact agree."""
     return audit.reconcile_loads(read_table(spark, folder, "load_ledger"),
                                  read_table(spark, folder, "dq_runs"),
                                  read_table(spark, folder, "shipment_fact"))
 
 
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows breaking the declared schema: null or repeated ids, null flags, over-long text."""
     return audit.conform_to_schema(read_table(spark, folder, "shipment_fact"))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose warehouse, carrier or date key points at nothing."""
     fact = read_table(spark, folder, "shipment_fact")
     calendar = dimensions.build_date_dimension(fact)
     return audit.check_foreign_keys(fact, read_table(spark, folder, "warehouse_dim"),
@@ -216,6 +235,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension versions whose history overlaps, leaves a gap, reverses or has a wrong current flag."""
     return dimensions.validate_dimension_history(read_table(spark, folder, "carrier_dim"),
                                                  read_table(spark, folder, "warehouse_dim"))
 
@@ -227,56 +247,68 @@ def _fact(spark, folder):
 
 
 def warehouse_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments and USD freight cost per warehouse name and ship month."""
     return reports.warehouse_monthly_volume(_fact(spark, folder),
                                             read_table(spark, folder, "warehouse_dim"))
 
 
 def top_carriers(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments and USD freight cost per carrier name, busiest first."""
     return reports.top_carriers(_fact(spark, folder), read_table(spark, folder, "carrier_dim"))
 
 
 def exception_rate_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Exception count and rate in percent per warehouse name."""
     return reports.exception_rate_by_warehouse(_fact(spark, folder),
                                                read_table(spark, folder, "warehouse_dim"))
 
 
 def exception_rate_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Exception count and rate in percent per carrier name."""
     return reports.exception_rate_by_carrier(_fact(spark, folder),
                                              read_table(spark, folder, "carrier_dim"))
 
 
 def exception_rate_by_warehouse_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Exception count and rate per warehouse name and ship month."""
     return reports.exception_rate_by_warehouse_month(_fact(spark, folder),
                                                      read_table(spark, folder, "warehouse_dim"))
 
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipment volume and USD cost per ship month over the whole fact."""
     return reports.monthly_summary(_fact(spark, folder))
 
 
 def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume change in percent against the previous month that has data."""
     return reports.month_over_month_growth(_fact(spark, folder))
 
 
 def dq_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file data-quality counters of past loads, newest run first."""
     return reports.dq_history(read_table(spark, folder, "dq_runs"))
 
 
 def dq_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality counters per month of load run, with the share of lines lost."""
     return reports.dq_monthly_trend(read_table(spark, folder, "dq_runs"))
 
 
 def warehouse_monthly_volume_current_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly shipments and USD cost per warehouse, labelled with its current name."""
     return reports.warehouse_monthly_volume_current_names(
         _fact(spark, folder), read_table(spark, folder, "warehouse_dim"))
 
 
 def carrier_tier_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly shipments and USD cost per carrier service tier of the referenced version."""
     return reports.carrier_tier_monthly_volume(_fact(spark, folder),
                                                read_table(spark, folder, "carrier_dim"))
 
 
 def region_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly shipments and USD cost per warehouse region of the referenced version."""
     return reports.region_monthly_volume(_fact(spark, folder),
                                          read_table(spark, folder, "warehouse_dim"))
 

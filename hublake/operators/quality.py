@@ -155,8 +155,14 @@ def mark_value_checks(df: DataFrame) -> DataFrame:
             .withColumn("is_candidate", alive & F.col("value_problem").isNull()))
 
 
+# Candidate ids of one run up to this many rows are broadcast (a few tens of
+# MB); beyond it the id checks fall back to shuffle joins.
+CANDIDATE_BROADCAST_ROWS = 1_000_000
+
+
 def mark_id_conflicts(df: DataFrame, committed_fact: DataFrame,
-                      arrival_order: bool = False) -> DataFrame:
+                      arrival_order: bool = False,
+                      broadcast_rows: int = CANDIDATE_BROADCAST_ROWS) -> DataFrame:
     """Add ``conflict_file`` for candidates whose id is already taken.
 
     An id is taken when a committed fact row holds it (the stored file is
@@ -164,17 +170,28 @@ def mark_id_conflicts(df: DataFrame, committed_fact: DataFrame,
     (the earliest such file is reported). Earlier means smaller file name, or
     with ``arrival_order`` earlier (landed_at, file_name).
 
-    Only candidate ids are looked up in the fact: the candidate id list is
-    semi-joined into the fact scan before anything is aggregated.
+    The run's candidate ids are counted first. When they are at most
+    ``broadcast_rows`` they are broadcast into the fact scan, so the (large)
+    fact is filtered where it is read and never shuffled; the per-id
+    results, no larger than the candidates, are broadcast back to the lines.
+    Above the bound the same joins run as shuffle joins. ``df`` should be
+    pinned (staged or checkpointed): it is read for the count and the joins.
     """
     cand = df.filter(F.col("is_candidate")).select("shipment_id", "source_file", "_landed_at")
+    small = cand.count() <= broadcast_rows
+
+    def maybe_broadcast(frame: DataFrame) -> DataFrame:
+        return F.broadcast(frame) if small else frame
+
     stored = (committed_fact.select("shipment_id", F.col("source_file").alias("_stored_file"))
-              .join(cand.select("shipment_id"), "shipment_id", "left_semi")
+              .join(maybe_broadcast(cand.select("shipment_id").distinct()), "shipment_id",
+                    "left_semi")
               .groupBy("shipment_id").agg(F.min("_stored_file").alias("_stored_file")))
     rank = (F.struct(F.col("_landed_at"), F.col("source_file")) if arrival_order
             else F.struct(F.col("source_file")))
     first = cand.groupBy("shipment_id").agg(F.min(rank).alias("_first"))
-    out = df.join(stored, "shipment_id", "left").join(first, "shipment_id", "left")
+    out = (df.join(maybe_broadcast(stored), "shipment_id", "left")
+           .join(maybe_broadcast(first), "shipment_id", "left"))
     earlier = F.col("_first.source_file") != F.col("source_file")
     conflict = F.when(F.col("is_candidate"),
                       F.coalesce(F.col("_stored_file"),

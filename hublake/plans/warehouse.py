@@ -142,6 +142,20 @@ class Warehouse:
                 .join(keys, ["source_file", RUN_COL], "left_anti")
                 .groupBy(RUN_COL, "load_batch_id").agg(F.count(F.lit(1)).alias("rows")))
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the committed tables to ``spark.sql`` as temporary views."""
+        views = {
+            "shipment_fact": self.fact(),
+            "load_ledger": self.ledger(),
+            "dq_runs": self.dq_runs(),
+            "shipment_quarantine": self.quarantine(),
+            "carrier_dim": self.carrier_dim(),
+            "warehouse_dim": self.warehouse_dim(),
+        }
+        for name, df in views.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + name for name in views]
+
     # -- appends ---------------------------------------------------------------
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         schema = STORED_SCHEMAS[table]

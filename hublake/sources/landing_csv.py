@@ -104,14 +104,14 @@ def number_lines(rows: DataFrame) -> DataFrame:
             .drop("_split", "_row", "_first", "_n", "_offset"))
 
 
-def landing_from_csv_folder(spark: SparkSession, folder: str,
-                            name_filter=None) -> LandingSource:
-    """Landing source over a folder of CSV files.
+def landing_from_file_list(spark: SparkSession, listing: DataFrame,
+                           name_filter=None) -> LandingSource:
+    """Landing source over listed files (path, file_name, landed_at, size_bytes).
 
     ``name_filter`` (a Column predicate on file_name) limits which files'
-    lines are scanned; the file list always covers the whole folder.
+    lines are scanned; the file list always covers every listed file.
     """
-    files = read_headers(list_landing_files(spark, folder))
+    files = read_headers(listing)
     scan_files = files if name_filter is None else files.filter(name_filter)
     groups = (scan_files.groupBy("header").agg(F.collect_list("path").alias("paths"))
               .collect())
@@ -129,3 +129,9 @@ def landing_from_csv_folder(spark: SparkSession, folder: str,
                                 T.StructField("line_no", T.IntegerType())]))
     return LandingSource(files=files.select("file_name", "header", "landed_at", "size_bytes"),
                          lines=lines.select(*LANDING_COLUMNS, "source_file", "line_no"))
+
+
+def landing_from_csv_folder(spark: SparkSession, folder: str,
+                            name_filter=None) -> LandingSource:
+    """Landing source over every file directly in ``folder``."""
+    return landing_from_file_list(spark, list_landing_files(spark, folder), name_filter)

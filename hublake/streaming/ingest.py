@@ -30,9 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from hublake.operators import audit, reports
+from hublake.operators import files as files_op
 from hublake.plans.load import load_shipments
 from hublake.plans.warehouse import RUN_COL, Warehouse
 from hublake.schemas import FACT_COLUMNS, LANDING_FILE_SCHEMA
+from hublake.sources.landing_csv import landing_from_file_list
 from hublake.sources.tables import LandingSource
 
 MONTHLY_DELTA = "monthly_volume_delta"
@@ -74,6 +76,40 @@ def start_ingest_stream(spark: SparkSession, manifest_folder: str, lines: DataFr
     return writer.start()
 
 
+def start_folder_ingest_stream(spark: SparkSession, landing_folder: str,
+                               warehouse: Warehouse, checkpoint: str,
+                               available_now: bool = True,
+                               clock: Callable[[], dt.datetime] = _utc_now,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the ingest stream directly over a folder of landing CSV files.
+
+    New files are picked up with the ``binaryFile`` stream selecting only
+    path, time and size (no content is read); each micro-batch reads its
+    files' headers and lines with the CSV landing reader and runs the load.
+    """
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length long, content binary")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    arrivals = reader.load(landing_folder).select("path", "modificationTime", "length")
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        listing = batch.select(
+            "path",
+            F.url_decode(F.regexp_extract("path", r"([^/]+)$", 1)).alias("file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+            F.col("length").alias("size_bytes"))
+        landing = landing_from_file_list(spark, listing,
+                                         name_filter=files_op.is_shipment_file(F.col("file_name")))
+        process_arrivals(landing.files, landing.lines, warehouse, clock())
+
+    writer = (arrivals.writeStream.foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="30 seconds")
+    return writer.start()
+
+
 def streamed_fact(warehouse: Warehouse) -> DataFrame:
     """Fact rows appended by committed stream runs."""
     return warehouse.committed_written("shipment_fact").select(*FACT_COLUMNS)

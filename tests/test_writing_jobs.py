@@ -118,3 +118,45 @@ def test_stream_restart_loads_each_file_once(spark, small):
     assert dq.count() >= first_files
     ids = ingest.streamed_fact(wh).groupBy("shipment_id").count()
     assert ids.filter(F.col("count") > 1).count() == 0
+
+
+def test_stream_in_arrival_order_matches_reference(spark, sf001):
+    """Three manifest parts, delivered in arrival order, one micro-batch each."""
+    import time
+
+    files = spark.read.parquet(f"{sf001}/landing_files.parquet")
+    lines = spark.read.parquet(f"{sf001}/shipment_landing.parquet")
+    wh = Warehouse(spark, scratch_folder(spark, "test-stream-order"),
+                   base=stored_from_tables(spark, sf001))
+    manifest = wh.path("manifest")
+    q1, q2 = files.agg(F.percentile_approx("landed_at", [0.33, 0.66])).first()[0]
+    parts = [files.filter(F.col("landed_at") <= q1),
+             files.filter((F.col("landed_at") > q1) & (F.col("landed_at") <= q2)),
+             files.filter(F.col("landed_at") > q2)]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{manifest}/part{i}")
+        time.sleep(1.1)
+    query = ingest.start_ingest_stream(spark, f"{manifest}/*", lines, wh,
+                                       wh.path("checkpoint"), clock=lambda: RUN_TIME,
+                                       max_files_per_trigger=1)
+    query.awaitTermination()
+    assert query.exception() is None
+    runs = wh.read_written("load_ledger").select("load_run_id").distinct().count()
+    assert runs == 3
+    assert_same_rows(ingest.streamed_fact(wh), duck(sf001),
+                     quality_sql.INCREMENTAL_INGEST_STREAM_SQL)
+    assert_same_rows(ingest.live_monthly_volume(wh, ingest.committed_base_fact(wh)),
+                     duck(sf001), quality_sql.STREAMING_MONTHLY_VOLUME_SQL)
+
+
+def test_committed_views_answer_sql(spark, small):
+    wh = _fresh(spark, small)
+    load_shipments(landing_from_tables(spark, small), wh, RUN_TIME)
+    wh.register_views(prefix="t_")
+    via_sql = spark.sql(
+        "SELECT count(*) FROM t_shipment_fact f JOIN t_warehouse_dim w "
+        "ON f.warehouse_key = w.warehouse_key").first()[0]
+    direct = wh.fact().join(wh.warehouse_dim(), "warehouse_key").count()
+    assert via_sql == direct > 0
+    ledger_files = spark.sql("SELECT count(DISTINCT file_name) FROM t_load_ledger").first()[0]
+    assert ledger_files == wh.ledger().count()
