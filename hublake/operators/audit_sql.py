@@ -1,4 +1,4 @@
-"""Reference statements (DuckDB SQL) of the warehouse checks, compared in the tests."""
+"""SQL restatements (DuckDB) of the warehouse checks, compared in the tests."""
 
 COMMITTED_SHIPMENTS_SQL = """
 SELECT * FROM shipment_fact

@@ -1,4 +1,4 @@
-"""Reference statements (DuckDB SQL) of the dimension jobs, compared in the tests."""
+"""SQL restatements (DuckDB) of the dimension jobs, compared in the tests."""
 
 BUILD_DATE_DIMENSION_SQL = """
 WITH b AS (

@@ -1,4 +1,4 @@
-"""Reference statements (DuckDB SQL) of the file gating, line rules and enrichment.
+"""SQL restatements (DuckDB) of the file gating, line rules and enrichment.
 
 They restate, table by table, what the DataFrame jobs compute, and the
 tests compare the two over the same Parquet tables registered as views under

@@ -1,4 +1,4 @@
-"""Reference statements (DuckDB SQL) of the reports, compared with them in the tests.
+"""SQL restatements (DuckDB) of the reports, compared with them in the tests.
 
 Percentages are computed in decimals and rounded half-up before the final
 cast to double, as the DataFrame reports do.

@@ -1 +1 @@
-"""Structured Streaming drivers of the load."""
+"""Structured Streaming entry points of the load."""

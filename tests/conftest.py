@@ -102,4 +102,4 @@ def assert_same_rows(df, con, sql, columns=None):
         only_want = sorted(ws - gs, key=_key)[:5]
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected; "
-            f"only in Spark: {only_got}; only in reference: {only_want}")
+            f"only in Spark: {only_got}; only in SQL: {only_want}")

@@ -1,4 +1,4 @@
-"""Each read-only job equals its DuckDB reference statement over the same tables.
+"""Each read-only job equals its DuckDB SQL restatement over the same tables.
 
 Run on a regular scale and on the small copy with nulls, repeated rows and
 repeated keys.
@@ -63,7 +63,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,columns", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference(spark, name, sql, columns, scale):
+def test_job_matches_sql(spark, name, sql, columns, scale):
     from conftest import scale_folder
     folder = scale_folder(scale)
     df = getattr(jobs, name)(spark, folder)

@@ -1,6 +1,6 @@
 """Jobs that write: load, resume, stream, dimension merges and calendar.
 
-Each is compared with its reference statement; the load's laws (a second
+Each is compared with its DuckDB SQL restatement; the load's laws (a second
 run changes nothing, a stopped run then a rerun equals a clean run, stream
 restarts neither lose nor repeat files) are checked on fresh warehouses.
 """
@@ -38,7 +38,7 @@ WRITE_CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", WRITE_CASES, ids=[c[0] for c in WRITE_CASES])
-def test_writing_job_matches_reference(spark, name, sql, scale):
+def test_writing_job_matches_sql(spark, name, sql, scale):
     folder = scale_folder(scale)
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, duck(folder), sql)
@@ -120,7 +120,7 @@ def test_stream_restart_loads_each_file_once(spark, small):
     assert ids.filter(F.col("count") > 1).count() == 0
 
 
-def test_stream_in_arrival_order_matches_reference(spark, sf001):
+def test_stream_in_arrival_order_matches_sql(spark, sf001):
     """Three manifest parts, delivered in arrival order, one micro-batch each."""
     import time
 
