@@ -160,3 +160,18 @@ def test_committed_views_answer_sql(spark, small):
     assert via_sql == direct > 0
     ledger_files = spark.sql("SELECT count(DISTINCT file_name) FROM t_load_ledger").first()[0]
     assert ledger_files == wh.ledger().count()
+
+
+def test_report_set_and_catalog_tables(spark, small):
+    from hublake.plans.reports import create_catalog_tables, run_reports
+
+    wh = _fresh(spark, small)
+    result = load_shipments(landing_from_tables(spark, small), wh, RUN_TIME)
+    reports = run_reports(wh)
+    assert reports["monthly_summary"].agg(F.sum("current_month_volume")).first()[0] == \
+        wh.fact().count()
+    assert reports["dq_history"].count() == wh.dq_runs().count()
+    tables = create_catalog_tables(wh, "hublake_test")
+    assert "hublake_test.shipment_fact" in tables
+    stored = spark.sql("SELECT count(*) FROM hublake_test.shipment_fact").first()[0]
+    assert stored == result.fact_rows.count()
