@@ -385,7 +385,7 @@ def streaming_dq_summary(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly volume over the committed fact plus everything the stream loaded."""
     wh = _run_stream(spark, folder)
-    return ingest.live_monthly_volume(wh, ingest.committed_base_fact(wh))
+    return ingest.live_monthly_volume(wh)
 
 
 def generate_shipment_feed(spark: SparkSession, folder: str) -> DataFrame:

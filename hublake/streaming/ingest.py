@@ -14,9 +14,11 @@ folder with a checkpoint and hands every micro-batch to the batch load
 * there is no watermark: a late file is simply loaded when it arrives.
 
 Alongside each run the stream appends that run's monthly volume and cost
-(a handful of rows), tagged with the run id. The live monthly report adds
-the committed deltas to the base fact's summary, so it never rescans the
-fact and never counts a run whose ledger append did not happen.
+(a handful of rows), tagged with the run id. The base fact's committed
+monthly summary is written once, when the stream first starts. The live
+monthly report adds the committed deltas to that summary, so it reads a few
+rows per month whatever the size of the fact, and never counts a run whose
+ledger append did not happen.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ from hublake.sources.landing_csv import landing_from_file_list
 from hublake.sources.tables import LandingSource
 
 MONTHLY_DELTA = "monthly_volume_delta"
+MONTHLY_BASE = "monthly_volume_base"
 
 
 def _utc_now() -> dt.datetime:
@@ -55,12 +58,27 @@ def process_arrivals(batch: DataFrame, lines: DataFrame, warehouse: Warehouse,
                    arrival_order=True, before_commit=record_delta)
 
 
+def ensure_base_summary(warehouse: Warehouse) -> None:
+    """Write the monthly summary of the committed base fact once, if not yet written."""
+    spark = warehouse.spark
+    try:
+        spark.read.parquet(warehouse.path(MONTHLY_BASE))
+        return
+    except AnalysisException:
+        pass
+    if warehouse.base is None:
+        return
+    reports.monthly_summary(committed_base_fact(warehouse)).write.mode("errorifexists") \
+        .parquet(warehouse.path(MONTHLY_BASE))
+
+
 def start_ingest_stream(spark: SparkSession, manifest_folder: str, lines: DataFrame,
                         warehouse: Warehouse, checkpoint: str,
                         available_now: bool = True,
                         clock: Callable[[], dt.datetime] = _utc_now,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest stream over ``manifest_folder`` (Parquet manifest files)."""
+    ensure_base_summary(warehouse)
     reader = spark.readStream.schema(LANDING_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -87,6 +105,7 @@ def start_folder_ingest_stream(spark: SparkSession, landing_folder: str,
     path, time and size (no content is read); each micro-batch reads its
     files' headers and lines with the CSV landing reader and runs the load.
     """
+    ensure_base_summary(warehouse)
     reader = spark.readStream.format("binaryFile").schema(
         "path string, modificationTime timestamp, length long, content binary")
     if max_files_per_trigger:
@@ -122,17 +141,23 @@ def streaming_dq_rows(warehouse: Warehouse) -> DataFrame:
         "rows_autocorrected")
 
 
-def live_monthly_volume(warehouse: Warehouse, base_fact: DataFrame) -> DataFrame:
+def live_monthly_volume(warehouse: Warehouse) -> DataFrame:
     """monthly_summary over the committed base fact plus every committed stream run."""
     spark = warehouse.spark
-    base = reports.monthly_summary(base_fact)
-    try:
-        deltas = spark.read.parquet(warehouse.path(MONTHLY_DELTA))
-    except AnalysisException:
-        return base
-    ledger_runs = warehouse.read_written("load_ledger").select(RUN_COL).distinct()
-    committed = deltas.join(ledger_runs, RUN_COL, "left_semi").drop(RUN_COL)
-    both = base.unionByName(committed)
+    parts = []
+    for table in (MONTHLY_BASE, MONTHLY_DELTA):
+        try:
+            parts.append((table, spark.read.parquet(warehouse.path(table))))
+        except AnalysisException:
+            continue
+    if not parts:
+        return reports.monthly_summary(warehouse.fact())
+    both = None
+    for table, df in parts:
+        if table == MONTHLY_DELTA:
+            ledger_runs = warehouse.read_written("load_ledger").select(RUN_COL).distinct()
+            df = df.join(ledger_runs, RUN_COL, "left_semi").drop(RUN_COL)
+        both = df if both is None else both.unionByName(df)
     return (both.groupBy("shipment_month")
             .agg(F.sum("current_month_volume").cast("bigint").alias("current_month_volume"),
                  F.sum("current_month_cost").cast(reports.SUM_TYPE).alias("current_month_cost")))

@@ -145,7 +145,7 @@ def test_stream_in_arrival_order_matches_sql(spark, sf001):
     assert runs == 3
     assert_same_rows(ingest.streamed_fact(wh), duck(sf001),
                      quality_sql.INCREMENTAL_INGEST_STREAM_SQL)
-    assert_same_rows(ingest.live_monthly_volume(wh, ingest.committed_base_fact(wh)),
+    assert_same_rows(ingest.live_monthly_volume(wh),
                      duck(sf001), quality_sql.STREAMING_MONTHLY_VOLUME_SQL)
 
 
