@@ -160,45 +160,57 @@ def mark_value_checks(df: DataFrame) -> DataFrame:
 CANDIDATE_BROADCAST_ROWS = 1_000_000
 
 
-def mark_id_conflicts(df: DataFrame, committed_fact: DataFrame,
+def id_conflict_table(df: DataFrame, committed_fact: DataFrame,
                       arrival_order: bool = False,
-                      broadcast_rows: int = CANDIDATE_BROADCAST_ROWS) -> DataFrame:
-    """Add ``conflict_file`` for candidates whose id is already taken.
-
-    An id is taken when a committed fact row holds it (the stored file is
-    reported), or else when a candidate of an earlier pending file carries it
-    (the earliest such file is reported). Earlier means smaller file name, or
-    with ``arrival_order`` earlier (landed_at, file_name).
-
-    The run's candidate ids are counted first. When they are at most
-    ``broadcast_rows`` they are broadcast into the fact scan, so the (large)
-    fact is filtered where it is read and never shuffled; the per-id
-    results, no larger than the candidates, are broadcast back to the lines.
-    Above the bound the same joins run as shuffle joins. ``df`` should be
-    pinned (staged or checkpointed): it is read for the count and the joins.
+                      broadcast_rows: int = CANDIDATE_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Per candidate id: the stored file holding it and the first file carrying it.
+
+    Returns the table (shipment_id, _stored_file, _first) and whether it is
+    small enough to broadcast. The run's candidate ids are counted first;
+    when they are at most ``broadcast_rows`` they are broadcast into the
+    fact scan, so the (large) fact is filtered where it is read and never
+    shuffled. Above the bound the same joins run as shuffle joins. ``df``
+    should be pinned (staged or checkpointed): it is read for the count and
+    the joins.
     """
     cand = df.filter(F.col("is_candidate")).select("shipment_id", "source_file", "_landed_at")
     small = cand.count() <= broadcast_rows
-
-    def maybe_broadcast(frame: DataFrame) -> DataFrame:
-        return F.broadcast(frame) if small else frame
-
+    ids = cand.select("shipment_id").distinct()
     stored = (committed_fact.select("shipment_id", F.col("source_file").alias("_stored_file"))
-              .join(maybe_broadcast(cand.select("shipment_id").distinct()), "shipment_id",
-                    "left_semi")
+              .join(F.broadcast(ids) if small else ids, "shipment_id", "left_semi")
               .groupBy("shipment_id").agg(F.min("_stored_file").alias("_stored_file")))
     rank = (F.struct(F.col("_landed_at"), F.col("source_file")) if arrival_order
             else F.struct(F.col("source_file")))
     first = cand.groupBy("shipment_id").agg(F.min(rank).alias("_first"))
-    out = (df.join(maybe_broadcast(stored), "shipment_id", "left")
-           .join(maybe_broadcast(first), "shipment_id", "left"))
-    earlier = F.col("_first.source_file") != F.col("source_file")
+    table = first.join(F.broadcast(stored) if small else stored, "shipment_id", "left").select(
+        "shipment_id", "_stored_file", F.col("_first.source_file").alias("_first_file"))
+    return table, small
+
+
+def apply_id_conflicts(df: DataFrame, table: DataFrame, small: bool) -> DataFrame:
+    """Add ``stored_conflict`` and ``conflict_file`` from a per-id conflict table."""
+    out = df.join(F.broadcast(table) if small else table, "shipment_id", "left")
+    earlier = F.col("_first_file") != F.col("source_file")
     conflict = F.when(F.col("is_candidate"),
-                      F.coalesce(F.col("_stored_file"),
-                                 F.when(earlier, F.col("_first.source_file"))))
-    return (out.withColumn("stored_conflict", F.col("is_candidate") & F.col("_stored_file").isNotNull())
+                      F.coalesce(F.col("_stored_file"), F.when(earlier, F.col("_first_file"))))
+    return (out.withColumn("stored_conflict",
+                           F.col("is_candidate") & F.col("_stored_file").isNotNull())
             .withColumn("conflict_file", conflict)
-            .drop("_stored_file", "_first"))
+            .drop("_stored_file", "_first_file"))
+
+
+def mark_id_conflicts(df: DataFrame, committed_fact: DataFrame,
+                      arrival_order: bool = False,
+                      broadcast_rows: int = CANDIDATE_BROADCAST_ROWS) -> DataFrame:
+    """Add ``conflict_file`` for candidates whose id is already taken.
+
+    An id is taken when a committed fact row holds it (the stored file is
+    reported), or else when a candidate of an earlier pending file carries it
+    (the earliest such file is reported). Earlier means smaller file name, or
+    with ``arrival_order`` earlier (landed_at, file_name).
+    """
+    table, small = id_conflict_table(df, committed_fact, arrival_order, broadcast_rows)
+    return apply_id_conflicts(df, table, small)
 
 
 def assign_outcome(df: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ Order of work for one run:
 1. Skip files already in the ledger; reject files whose header lacks a
    required column (no audit rows for them).
 2. Flag every line of the accepted files by the per-file rules and stage the
-   result as a Parquet table of the run; then resolve cross-file id
-   conflicts from the staged lines and stage the classified lines too. Each
-   stage is read from storage by the steps after it, so the landing scan and
-   the dedup join run once, and a lost executor recomputes from the staged
-   files rather than from the landing scan.
+   result as a Parquet table of the run; then stage the small per-id table
+   of cross-file conflicts (no larger than the run's candidate ids). Every
+   output reads the staged lines and joins the staged conflicts back, so the
+   landing scan, the dedup join and the fact lookup run once, and a lost
+   executor recomputes from staged files rather than from the landing scan.
 3. Append fact rows (by batch), quarantined lines, and one dq row per file.
 4. Append the ledger rows last: this is the commit. Until it happens none of
    the run's rows are visible through the warehouse's committed views, so a
@@ -79,12 +79,12 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     flagged = quality.flag_lines(scanned, warehouse.warehouse_dim(), warehouse.carrier_dim())
     flagged_path = warehouse.run_path(run_id, "flagged_lines")
     flagged.write.mode("errorifexists").parquet(flagged_path)
-    classified = quality.resolve_outcomes(spark.read.parquet(flagged_path), warehouse.fact(),
-                                          arrival_order)
-
-    staged_path = warehouse.run_path(run_id, "classified_lines")
-    classified.select(*_STAGED).write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    flagged = spark.read.parquet(flagged_path)
+    conflicts, small = quality.id_conflict_table(flagged, warehouse.fact(), arrival_order)
+    conflicts_path = warehouse.run_path(run_id, "id_conflicts")
+    conflicts.write.mode("errorifexists").parquet(conflicts_path)
+    staged = quality.assign_outcome(quality.apply_id_conflicts(
+        flagged, spark.read.parquet(conflicts_path), small)).select(*_STAGED)
     # The accepted file list is tiny; pin it with the staged lines so every
     # output below refers to the same set of files.
     accepted_path = warehouse.run_path(run_id, "accepted_files")
