@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from hublake.functions.ordering import with_sequence
 from hublake.operators import audit, enrich, files, quality
+from hublake.plans import id_index
 from hublake.plans.warehouse import RUN_COL, Warehouse, new_run_id
 from hublake.sources.tables import LandingSource
 
@@ -37,7 +38,7 @@ _STAGED = ["shipment_id", "order_id", "customer_id", "shipment_date", "warehouse
            "distance_km", "shipping_cost", "status", "currency_code", "exception_flag",
            "source_file", "line_no", "_header", "outcome", "reason", "conflict_file"]
 
-STEPS = ("stage", "fact", "quarantine", "summary", "ledger")
+STEPS = ("stage", "fact", "quarantine", "summary", "ids", "ledger")
 
 
 class LoadStopped(RuntimeError):
@@ -80,7 +81,7 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     flagged_path = warehouse.run_path(run_id, "flagged_lines")
     flagged.write.mode("errorifexists").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
-    conflicts, small = quality.id_conflict_table(flagged, warehouse.fact(), arrival_order)
+    conflicts, small = quality.id_conflict_table(flagged, warehouse.stored_ids(), arrival_order)
     conflicts_path = warehouse.run_path(run_id, "id_conflicts")
     conflicts.write.mode("errorifexists").parquet(conflicts_path)
     staged = quality.assign_outcome(quality.apply_id_conflicts(
@@ -112,6 +113,9 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
 
     written = (warehouse.read_written("shipment_fact")
                .filter(F.col(RUN_COL) == run_id).drop(RUN_COL))
+    if warehouse.id_index:
+        id_index.append_ids(written, run_id, warehouse.id_index, warehouse.id_index_buckets)
+    _maybe_stop(stop_after, "ids")
     if before_commit is not None:
         before_commit(written, run_id)
 

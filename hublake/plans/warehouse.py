@@ -15,6 +15,9 @@ so output of a run that stopped before its ledger append is invisible, never
 blocks its own reload and never needs deleting; ``uncommitted_runs`` lists it
 for clean-up by an operator.
 
+With ``id_index`` set (a catalog table built by ``plans.id_index``), the
+load checks new ids against that bucketed index instead of the fact.
+
 A warehouse may also have ``base`` tables: read-only tables kept elsewhere
 (for example loaded by an older system). Their rows are committed when
 their source file is in the base ledger.
@@ -64,6 +67,8 @@ class Warehouse:
     base: StoredTables | None = None
     carrier_dim_path: str | None = None
     warehouse_dim_path: str | None = None
+    id_index: str | None = None
+    id_index_buckets: int = 256
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -104,6 +109,13 @@ class Warehouse:
         base = self.base.fact.join(base_names, "source_file", "left_semi").select(*FACT_COLUMNS)
         return base.unionByName(own)
 
+    def stored_ids(self) -> DataFrame:
+        """(shipment_id, source_file) of committed fact rows, from the id index if set."""
+        if self.id_index:
+            from hublake.plans.id_index import committed_ids
+            return committed_ids(self, self.id_index)
+        return self.fact().select("shipment_id", "source_file")
+
     def fact_with_unfinished(self) -> DataFrame:
         """Every stored fact row, committed or not (for finding unfinished batches)."""
         own = self.read_written("shipment_fact").select(*FACT_COLUMNS)
