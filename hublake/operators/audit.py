@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from hublake.operators.quality import AUTOCORRECTED, LOADED, QUARANTINED, REJECTED
 from hublake.schemas import FACT_COLUMNS, FACT_TEXT_LIMITS, LANDING_COLUMNS
+from hublake.session import ensure_checkpoint_dir
 
 
 def run_time_literal(run_time: dt.datetime) -> Column:
-    """The run's clock reading as a timestamp_ntz literal."""
-    return F.lit(run_time.replace(tzinfo=None)).cast("timestamp_ntz")
+    """The run's clock reading as a timestamp_ntz literal.
+
+    Built from text so neither the Python process's nor the session's time
+    zone can shift the wall-clock value.
+    """
+    text = run_time.replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def dq_counts(classified: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -114,12 +120,28 @@ def reconcile_loads(ledger: DataFrame, dq_runs: DataFrame, fact: DataFrame) -> D
                       consistent.alias("consistent"))
 
 
-def conform_to_schema(fact: DataFrame) -> DataFrame:
-    """One row per (fact row, violated rule): nulls, repeated ids, over-long text."""
+# Repeated ids up to this many are broadcast back to the fact; beyond it the
+# check joins by shuffle.
+REPEATED_BROADCAST_ROWS = 1_000_000
+
+
+def conform_to_schema(fact: DataFrame,
+                      broadcast_rows: int = REPEATED_BROADCAST_ROWS) -> DataFrame:
+    """One row per (fact row, violated rule): nulls, repeated ids, over-long text.
+
+    Repeated ids are found by a map-side reduced count per id. They should be
+    rare, so they are counted and, when within ``broadcast_rows``, broadcast
+    back to the fact scan: the fact itself is then never shuffled.
+    """
     repeated = (fact.where(F.col("shipment_id").isNotNull())
                 .groupBy(F.col("shipment_id").alias("_rid"))
                 .agg(F.count(F.lit(1)).alias("_copies"))
                 .where(F.col("_copies") > 1))
+    # Pinned once: the count and the join then read the same small result.
+    ensure_checkpoint_dir(fact.sparkSession)
+    repeated = repeated.checkpoint(eager=True)
+    if repeated.count() <= broadcast_rows:
+        repeated = F.broadcast(repeated)
     checked = fact.join(repeated, F.col("shipment_id") == F.col("_rid"), "left")
     rules = [F.when(F.col("shipment_id").isNull(), F.lit("id_null")),
              F.when(F.col("_copies").isNotNull(), F.lit("id_repeated")),
