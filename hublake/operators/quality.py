@@ -165,8 +165,10 @@ def id_conflict_table(df: DataFrame, committed_fact: DataFrame,
                       broadcast_rows: int = CANDIDATE_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Per candidate id: the stored file holding it and the first file carrying it.
 
-    Returns the table (shipment_id, _stored_file, _first) and whether it is
-    small enough to broadcast. The run's candidate ids are counted first;
+    ``committed_fact`` is any frame with the committed (shipment_id,
+    source_file) pairs: the fact itself or the bucketed id index. Returns the
+    table (shipment_id, _stored_file, _first_file) and whether it is small
+    enough to broadcast. The run's candidate ids are counted first;
     when they are at most ``broadcast_rows`` they are broadcast into the
     fact scan, so the (large) fact is filtered where it is read and never
     shuffled. Above the bound the same joins run as shuffle joins. ``df``
