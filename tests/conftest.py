@@ -28,7 +28,7 @@ def scale_folder(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]", 4, app_name="hublake-tests",
+        "local[*]", 8, app_name="hublake-tests",
         extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="hublake-test-catalog-")})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hublake-test-ckpt-"))
