@@ -175,3 +175,38 @@ def test_report_set_and_catalog_tables(spark, small):
     assert "hublake_test.shipment_fact" in tables
     stored = spark.sql("SELECT count(*) FROM hublake_test.shipment_fact").first()[0]
     assert stored == result.fact_rows.count()
+
+
+def test_stream_batch_stopped_mid_load_then_restarted(spark, small, monkeypatch):
+    """The first micro-batch stops after its fact write; the restart must still load it all."""
+    files = spark.read.parquet(f"{small}/landing_files.parquet")
+    lines = spark.read.parquet(f"{small}/shipment_landing.parquet")
+    wh = Warehouse(spark, scratch_folder(spark, "test-stream-crash"),
+                   base=stored_from_tables(spark, small))
+    manifest = wh.path("manifest")
+    files.write.parquet(manifest)
+    real_load = ingest.load_shipments
+    calls = {"n": 0}
+
+    def stop_first(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            kwargs["stop_after"] = "fact"
+        return real_load(*args, **kwargs)
+
+    monkeypatch.setattr(ingest, "load_shipments", stop_first)
+    first = ingest.start_ingest_stream(spark, manifest, lines, wh, wh.path("checkpoint"),
+                                       clock=lambda: RUN_TIME)
+    with pytest.raises(Exception):
+        first.awaitTermination()
+    assert ingest.streamed_fact(wh).count() == 0
+    assert wh.uncommitted_runs().count() > 0
+
+    again = ingest.start_ingest_stream(spark, manifest, lines, wh, wh.path("checkpoint"),
+                                       clock=lambda: RUN_TIME)
+    again.awaitTermination()
+    assert again.exception() is None
+    assert_same_rows(ingest.streamed_fact(wh), duck(small),
+                     quality_sql.INCREMENTAL_INGEST_STREAM_SQL)
+    assert_same_rows(ingest.live_monthly_volume(wh), duck(small),
+                     quality_sql.STREAMING_MONTHLY_VOLUME_SQL)
