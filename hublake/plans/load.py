@@ -119,13 +119,17 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     if before_commit is not None:
         before_commit(written, run_id)
 
-    ledger = audit.ledger_rows(counts, run_time)
+    # The ledger rows come from this run's dq rows as written, so the staged
+    # lines are not counted a second time.
+    run_summary = (warehouse.read_written("dq_runs").filter(F.col(RUN_COL) == run_id)
+                   .drop(RUN_COL))
+    ledger = audit.ledger_rows(run_summary, run_time)
     warehouse.append("load_ledger", ledger.select("*", run_col))
 
     return LoadResult(
         run_id=run_id,
         fact_rows=written,
-        summary=warehouse.read_written("dq_runs").filter(F.col(RUN_COL) == run_id).drop(RUN_COL),
+        summary=run_summary,
         ledger_rows=warehouse.read_written("load_ledger")
         .filter(F.col(RUN_COL) == run_id).drop(RUN_COL),
         rejected_files=rejected,
