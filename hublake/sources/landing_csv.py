@@ -62,6 +62,8 @@ def _first_lines(batches):
                         break
                     chunk += more
             first = chunk.split(b"\n", 1)[0].decode("utf-8", errors="replace").rstrip("\r")
+            # A byte-order mark belongs to the encoding, not to the first name.
+            first = first.removeprefix("\ufeff")
             row = next(csv.reader(io.StringIO(first)), []) if first else []
             headers.append(row)
         yield pd.DataFrame({"path": pdf["path"], "header": headers})

@@ -59,3 +59,13 @@ def test_line_numbers_across_splits(spark):
     kept = {r["shipment_id"]: r["kept_line_no"] for r in
             dedup.filter(~F.col("is_duplicate")).collect()}
     assert kept["S5"] == 5 and kept["S0"] == 997
+
+
+def test_byte_order_mark_and_windows_line_ends(spark):
+    folder = tempfile.mkdtemp(prefix="hublake-csv-bom-")
+    with open(os.path.join(folder, "shipments_2026_07_04.csv"), "wb") as fh:
+        fh.write("\ufeffshipment_id,customer_id\r\nS1,C1\r\nS2,\r\n".encode("utf-8"))
+    src = landing_from_csv_folder(spark, folder)
+    assert list(src.files.first()["header"]) == ["shipment_id", "customer_id"]
+    got = {r["line_no"]: (r["shipment_id"], r["customer_id"]) for r in src.lines.collect()}
+    assert got == {1: ("S1", "C1"), 2: ("S2", None)}
