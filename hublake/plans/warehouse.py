@@ -34,12 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from hublake.plans.id_index import committed_ids
 from hublake.schemas import (
-    DQ_RUN_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, LEDGER_SCHEMA, QUARANTINE_SCHEMA)
+    DQ_RUN_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, LEDGER_SCHEMA, QUARANTINE_SCHEMA, RUN_COL)
 from hublake.sources.tables import StoredTables
 
-RUN_COL = "load_run_id"
-
 
 def _with_run(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(RUN_COL, T.StringType())])
@@ -112,7 +111,6 @@ class Warehouse:
     def stored_ids(self) -> DataFrame:
         """(shipment_id, source_file) of committed fact rows, from the id index if set."""
         if self.id_index:
-            from hublake.plans.id_index import committed_ids
             return committed_ids(self, self.id_index)
         return self.fact().select("shipment_id", "source_file")
 

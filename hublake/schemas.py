@@ -28,6 +28,9 @@ MISSING_VALUE_TOKENS = [
 SHIPMENT_FILE_PREFIX = "shipments_"
 SHIPMENT_FILE_SUFFIX = ".csv"
 
+# Column that tags every row the load writes with the run that wrote it.
+RUN_COL = "load_run_id"
+
 # Character limits of the fact's text columns.
 FACT_TEXT_LIMITS = {
     "shipment_id": 30,
