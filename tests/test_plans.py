@@ -46,3 +46,22 @@ def test_landing_scan_prunes_to_used_columns(spark, sf001):
     landing = [line for line in text.splitlines()
                if "ReadSchema" in line and "line_no" in line]
     assert landing and "weight_kg" not in landing[0], text
+
+
+def test_stored_id_check_does_not_shuffle_the_fact(spark, sf001):
+    from hublake.operators import audit, files, quality
+    from hublake.sources.tables import landing_from_tables, stored_from_tables
+
+    src = landing_from_tables(spark, sf001)
+    stored = stored_from_tables(spark, sf001)
+    pending = files.pending_files_detail(src.files, None, stored.ledger)
+    flagged = quality.flag_lines(quality.scan_lines_detail(src.lines, files.accepted_files(pending)),
+                                 stored.warehouse_dim, stored.carrier_dim).checkpoint()
+    committed = audit.committed_shipments(stored.fact, stored.ledger)
+    table, small = quality.id_conflict_table(flagged, committed)
+    assert small
+    text = plan_text(table)
+    assert "shipment_fact.parquet" in text
+    # The fact is filtered by broadcast semi-joins; no shuffle sits on its side.
+    assert "BroadcastHashJoin LeftSemi" in text
+    assert "SortMergeJoin LeftSemi" not in text
