@@ -92,7 +92,7 @@ def add_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of accepted pending files, by column name, missing tokens as null."""
-    return _scanned(spark, folder).drop("_header", "_landed_at")
+    return _scanned(spark, folder).drop("_landed_at")
 
 
 def dedup_shipments(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +129,8 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined lines with their reason and their raw values as a JSON object, as the load stores them."""
-    return audit.quarantine_rows(_classified(spark, folder), DEFAULT_RUN_TIME)
+    accepted = files.accepted_files(_pending_detail(spark, folder))
+    return audit.quarantine_rows(_classified(spark, folder), accepted, DEFAULT_RUN_TIME)
 
 
 def dq_summary(spark: SparkSession, folder: str) -> DataFrame:

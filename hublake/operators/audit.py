@@ -66,9 +66,17 @@ def raw_row_json(header: Column) -> Column:
     return F.to_json(F.map_from_arrays(names, F.transform(names, lambda h: F.element_at(values, h))))
 
 
-def quarantine_rows(classified: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """Quarantined lines with their reason and raw values as JSON."""
+def quarantine_rows(classified: DataFrame, accepted: DataFrame,
+                    run_time: dt.datetime) -> DataFrame:
+    """Quarantined lines with their reason and raw values as JSON.
+
+    The header of each line's file comes from the accepted-file list (one
+    row per file), joined to the quarantined lines only.
+    """
+    headers = accepted.select(F.col("file_name").alias("source_file"),
+                              F.col("header").alias("_header"))
     return (classified.filter(F.col("outcome") == QUARANTINED)
+            .join(headers, "source_file", "left")
             .select("shipment_id", "reason", raw_row_json(F.col("_header")).alias("raw_row"),
                     "source_file", run_time_literal(run_time).alias("quarantined_at")))
 

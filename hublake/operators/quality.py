@@ -39,18 +39,19 @@ LINE_KEY = ["source_file", "line_no"]
 
 
 def scan_lines_detail(lines: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Lines of accepted files with tokens nulled, plus the file's header and arrival.
+    """Lines of accepted files with tokens nulled, plus the file's arrival time.
 
-    ``accepted`` holds one row per accepted file (file_name, header,
-    landed_at); it is small next to the lines, and adaptive execution turns
-    the join into a broadcast once its measured size allows.
+    ``accepted`` holds one row per accepted file (file_name, landed_at, ...);
+    it is small next to the lines, and adaptive execution turns the join
+    into a broadcast once its measured size allows. The file's header is not
+    carried on every line: only quarantined lines need it, and they get it
+    back from the file list.
     """
     files = accepted.select(F.col("file_name").alias("source_file"),
-                            F.col("header").alias("_header"),
                             F.col("landed_at").alias("_landed_at"))
     return lines.join(files, "source_file", "inner").select(
         *[null_missing_tokens(F.col(c)).alias(c) for c in LANDING_COLUMNS],
-        "source_file", "line_no", "_header", "_landed_at")
+        "source_file", "line_no", "_landed_at")
 
 
 def scan_landing_csv(lines: DataFrame, accepted: DataFrame) -> DataFrame:

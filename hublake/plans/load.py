@@ -36,7 +36,7 @@ from hublake.sources.tables import LandingSource
 _STAGED = ["shipment_id", "order_id", "customer_id", "shipment_date", "warehouse",
            "origin_city", "destination_city", "carrier", "vehicle_type", "weight_kg",
            "distance_km", "shipping_cost", "status", "currency_code", "exception_flag",
-           "source_file", "line_no", "_header", "outcome", "reason", "conflict_file"]
+           "source_file", "line_no", "outcome", "reason", "conflict_file"]
 
 STEPS = ("stage", "fact", "quarantine", "summary", "ids", "ledger")
 
@@ -99,7 +99,7 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     warehouse.append("shipment_fact", fact.select("*", run_col), partition_by="load_batch_id")
     _maybe_stop(stop_after, "fact")
 
-    quarantined = audit.quarantine_rows(staged, run_time).select(
+    quarantined = audit.quarantine_rows(staged, accepted, run_time).select(
         "*", enrich.batch_id(F.col("source_file")).alias("load_batch_id"), run_col)
     warehouse.append("shipment_quarantine", quarantined, partition_by="load_batch_id")
     _maybe_stop(stop_after, "quarantine")

@@ -55,7 +55,7 @@ def test_line_numbers_across_splits(spark):
     for r in rows:
         assert r["customer_id"] == f"C{r['line_no']}"
     # Repeats of an id spread over several splits keep the earliest line.
-    dedup = quality.mark_duplicates(src.lines.withColumn("_header", F.lit(None)))
+    dedup = quality.mark_duplicates(src.lines)
     kept = {r["shipment_id"]: r["kept_line_no"] for r in
             dedup.filter(~F.col("is_duplicate")).collect()}
     assert kept["S5"] == 5 and kept["S0"] == 997

@@ -17,10 +17,12 @@ def test_raw_rows_rebuilt_by_hand(spark, scale):
     folder = scale_folder(scale)
     classified = jobs._classified(spark, folder)
     quarantined = [r for r in classified.collect() if r["outcome"] == "quarantined"]
+    headers = {r["file_name"]: list(r["header"]) for r in
+               spark.read.parquet(f"{folder}/landing_files.parquet").collect()}
     want = []
     for r in quarantined:
         names = []
-        for h in r["_header"]:
+        for h in headers[r["source_file"]]:
             if h in LANDING_COLUMNS and h not in names:
                 names.append(h)
         want.append((r["source_file"], r["shipment_id"], r["reason"],
