@@ -210,3 +210,23 @@ def test_stream_batch_stopped_mid_load_then_restarted(spark, small, monkeypatch)
                      quality_sql.INCREMENTAL_INGEST_STREAM_SQL)
     assert_same_rows(ingest.live_monthly_volume(wh), duck(small),
                      quality_sql.STREAMING_MONTHLY_VOLUME_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dimension_merge_laws_on_given_changes(spark, scale):
+    from hublake.operators import dimensions
+
+    folder = scale_folder(scale)
+    for dim_name, changes_name, id_col, key_col, merge in [
+        ("carrier_dim", "carrier_changes", "carrier_id", "carrier_key",
+         dimensions.apply_carrier_changes),
+        ("warehouse_dim", "warehouse_changes", "warehouse_id", "warehouse_key",
+         dimensions.apply_warehouse_changes),
+    ]:
+        dim = spark.read.parquet(f"{folder}/{dim_name}.parquet")
+        changes = spark.read.parquet(f"{folder}/{changes_name}.parquet")
+        merged = merge(dim, changes).checkpoint()
+        assert dimensions.dimension_history_problems(merged, "d", id_col, key_col).count() == 0
+        again = merge(merged, changes)
+        assert rows_of_spark(again) == rows_of_spark(merged)
+        assert merged.select(key_col).distinct().count() == merged.count()
