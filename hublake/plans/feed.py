@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hublake.operators.synthetic import feed_day_number, file_header
-from hublake.session import local_path
+from hublake.session import local_path, ship_package
 
 WRITTEN_SCHEMA = "file_name string, lines long"
 
@@ -73,6 +73,7 @@ def write_feed_csv(feed: DataFrame, folder: str, first_day: dt.date = dt.date(20
     written exactly once even if the result is read again.
     """
     spark = feed.sparkSession
+    ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     prepared = (feed.withColumn("header", file_header(feed_day_number(F.col("file_name"),
                                                                        first_day)))

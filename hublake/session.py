@@ -80,3 +80,30 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+_SHIPPED_TO: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, once per application.
+
+    Steps that run Python inside tasks (reading file headers, writing feed
+    files) need the package on the executors. Installations that already
+    provide it there (a wheel on every node, ``--py-files``) lose nothing;
+    otherwise the package is zipped on the driver and added with
+    ``addPyFile``, which Spark copies to every executor.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="hublake-pyfiles-")) / "hublake.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for source in sorted(package.rglob("*.py")):
+            zf.write(source, source.relative_to(package.parent).as_posix())
+    sc.addPyFile(str(archive))
+    _SHIPPED_TO.add(sc.applicationId)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hublake.schemas import LANDING_COLUMNS
-from hublake.session import local_path
+from hublake.session import local_path, ship_package
 from hublake.sources.tables import LandingSource
 
 
@@ -71,6 +71,7 @@ def _first_lines(batches):
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Add ``header`` (column names in file order) to a file listing."""
+    ship_package(files.sparkSession)
     n = max(1, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     headers = files.select("path").repartition(n).mapInPandas(
         _first_lines, "path string, header array<string>")

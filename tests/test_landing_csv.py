@@ -69,3 +69,47 @@ def test_byte_order_mark_and_windows_line_ends(spark):
     assert list(src.files.first()["header"]) == ["shipment_id", "customer_id"]
     got = {r["line_no"]: (r["shipment_id"], r["customer_id"]) for r in src.lines.collect()}
     assert got == {1: ("S1", "C1"), 2: ("S2", None)}
+
+
+def test_given_landing_round_trips_through_csv_files(spark, small):
+    """Write the small landing tables as real CSV files and read them back."""
+    import csv as csv_module
+    import datetime as dt
+
+    from hublake.plans.load import load_shipments
+    from hublake.plans.warehouse import Warehouse
+    from hublake.schemas import LANDING_COLUMNS
+    from hublake.session import scratch_folder
+    from hublake.sources.tables import landing_from_tables, stored_from_tables
+
+    tables = landing_from_tables(spark, small)
+    folder = tempfile.mkdtemp(prefix="hublake-csv-given-")
+    by_file = {}
+    for r in tables.lines.collect():
+        by_file.setdefault(r["source_file"], []).append(r)
+    for f in tables.files.collect():
+        header = list(f["header"])
+        with open(os.path.join(folder, f["file_name"]), "w", newline="", encoding="utf-8") as fh:
+            writer = csv_module.writer(fh, lineterminator="\n")
+            writer.writerow(header)
+            for r in sorted(by_file.get(f["file_name"], []), key=lambda r: r["line_no"]):
+                writer.writerow(["" if h not in LANDING_COLUMNS or r[h] is None else r[h]
+                                 for h in header])
+    from_csv = landing_from_csv_folder(spark, folder)
+    cols = LANDING_COLUMNS + ["source_file", "line_no"]
+    # Lines of the files the loader considers; stray names are never read.
+    considered = files.is_shipment_file(F.col("source_file"))
+    got = from_csv.lines.select(*cols).filter(considered)
+    want = tables.lines.select(*cols).filter(considered)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert {r[0] for r in from_csv.files.select("file_name").collect()} == \
+        {r[0] for r in tables.files.select("file_name").collect()}
+
+    run = dt.datetime(2027, 1, 1, 6, 0, 0)
+    a = load_shipments(tables, Warehouse(spark, scratch_folder(spark, "t-a"),
+                                         base=stored_from_tables(spark, small)), run)
+    b = load_shipments(from_csv, Warehouse(spark, scratch_folder(spark, "t-b"),
+                                           base=stored_from_tables(spark, small)), run)
+    assert a.fact_rows.exceptAll(b.fact_rows).count() == 0
+    assert b.fact_rows.exceptAll(a.fact_rows).count() == 0
+    assert a.summary.drop("run_id").exceptAll(b.summary.drop("run_id")).count() == 0
