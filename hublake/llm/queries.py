@@ -7,11 +7,15 @@ url, html) and ``labels`` (doc_id, quality, toxic).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hublake.llm import mixing, packing, quality, sharding, simhash
+from hublake.llm import (
+    class_model, mixing, packing, quality, sharding, simhash, vector_search, warc)
 from hublake.llm.text import word_count
+from hublake.llm.token_files import read_token_files, write_token_files
 from hublake.llm.url_reputation import Rule, judge_urls
 from hublake.sources.tables import read_table
 
@@ -76,3 +80,31 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document, by words, in training sequences of 512 to 4096 words."""
     docs = read_table(spark, folder, "documents").select("doc_id", word_count(F.col("text")).alias("size"))
     return packing.pack_documents(docs)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every text as token ids to binary files and list its documents as read back."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    written, manifest = write_token_files(docs, tokenizer, end_id=2)
+    return read_token_files(spark, written, manifest)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and list the records as read back."""
+    archives, index = warc.write_archives(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return warc.read_records(archives, index, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), vector_search.scaled(F.col("embedding"), 256).alias("v"))
+    found = vector_search.top_k(vectors, vectors.filter("id % 50 = 0"), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-model score of every document, trained on four fifths of them."""
+    return class_model.score_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
