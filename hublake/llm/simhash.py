@@ -120,11 +120,11 @@ def links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     if not 0 <= max_bits <= 5:
         raise ValueError("three segments find fingerprints up to 5 bits apart")
     keyed = marks.select("fp", F.explode(_variants(F.col("fp"))).alias("key"))
-    shared = keyed.groupBy("key").count().filter("count > 1")
     # A very common variant is dealt out as pairs of chunks, each a group of its own.
-    chunks = F.ceil(F.col("count") / CHUNK).cast("int")
+    common = stage(keyed.groupBy("key").count().filter(F.col("count") > CHUNK), "common-variants")
+    chunks = F.coalesce(F.ceil(F.col("count") / CHUNK), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("fp"), F.col("chunks")).cast("int")
-    grouped = (keyed.join(shared, "key").withColumn("chunks", chunks).withColumn("own", own)
+    grouped = (keyed.join(common, "key", "left").withColumn("chunks", chunks).withColumn("own", own)
                .select("fp", "key", "own", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
                .select("fp", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("grp"))
                .repartition("grp").sortWithinPartitions("grp", "fp"))
