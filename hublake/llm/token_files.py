@@ -34,10 +34,13 @@ from hublake.session import scratch_folder, ship_package
 
 NULL_ID = np.iinfo(np.int64).min
 # Chunks of text whose ids one process remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
+# Documents encoded at a time.
+_AT_ONCE = 128
 _READ_TOKENS = 1 << 22
 # White space in front of a space that no word follows: only there does a split at spaces change ids.
 _LOOSE_SPACE = re.compile(r"\s (?!\S)")
+_SPACE = re.compile(r"\s")
 
 
 class ChunkEncoder:
@@ -51,26 +54,33 @@ class ChunkEncoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.dtype).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.line_end, = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.known: dict[str, bytes] = {}  # ids of a chunk with the space before it
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks together, a line each: a line's end is a token of its own before a space."""
+        plain = [c for c in chunks if c and not _SPACE.search(c)]
+        if plain:
+            ids = np.frombuffer(self._whole(" " + "\n ".join(plain) + "\n"), self.dtype)
+            ends = np.flatnonzero(ids == self.line_end)
+            packed, width = ids.tobytes(), self.dtype.itemsize
+            starts = np.concatenate(([0], ends[:-1] + 1)) * width
+            self.known.update((c, packed[a:b]) for c, a, b in
+                              zip(plain, starts.tolist(), (ends * width).tolist(), strict=True))
+        self.known.update((c, self._whole(" " + c)) for c in chunks if not c or _SPACE.search(c))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, packed as ``dtype``."""
-        chunked = []
-        for text in texts:
-            if _LOOSE_SPACE.search(text):
-                chunked.append([text])
-            else:
-                first, *rest = text.split(" ")
-                chunked.append([first, *[" " + chunk for chunk in rest]])
+        split = [None if _LOOSE_SPACE.search(text) else text.split(" ") for text in texts]
+        firsts = [self._whole(text if chunks is None else chunks.pop(0)) for text, chunks in zip(texts, split)]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set().union(*chunked) - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
+        new = set().union(*filter(None, split)).difference(self.known)
+        self._learn(list(new))
+        return [first + b"".join(map(self.known.__getitem__, chunks or ())) for first, chunks in zip(firsts, split)]
 
 
 _ENCODERS: dict[str, ChunkEncoder] = {}
@@ -111,9 +121,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int) -> tupl
         out = None
         for batch in batches:
             out = out or fs.open_output_stream(f"{path}/{name}.ids")
-            for packed in encoder.encode([t or "" for t in batch.column("text").to_pylist()]):
-                out.write(packed + end)
-                lengths.append((len(packed) + len(end)) // encoder.dtype.itemsize)
+            for start in range(0, batch.num_rows, _AT_ONCE):
+                texts = batch.column("text").slice(start, _AT_ONCE).to_pylist()
+                for packed in encoder.encode([t or "" for t in texts]):
+                    out.write(packed + end)
+                    lengths.append((len(packed) + len(end)) // encoder.dtype.itemsize)
             ids.append(batch.column("doc_id").fill_null(NULL_ID).to_numpy(zero_copy_only=False))
         if out is None:
             return
