@@ -18,8 +18,13 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+from itertools import chain
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hublake.operators import synthetic
+from hublake.operators.files import is_shipment_file
 from hublake.plans.feed import write_feed_csv
 from hublake.plans.load import load_shipments
 from hublake.plans.reports import run_reports
@@ -36,6 +41,12 @@ def _warehouse(spark, args) -> Warehouse:
                      warehouse_dim_path=f"{dims}/warehouse_dim")
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row, fetched a partition at a time."""
+    for row in chain([df.columns], df.toLocalIterator()):
+        print("|" + "|".join(f"{value} " for value in row) + "|")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hublake")
     parser.add_argument("--master", default=None, help="Spark master (default: spark-submit's)")
@@ -64,24 +75,26 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master) if args.master else build_session()
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if args.command == "load":
-        result = load_shipments(landing_from_csv_folder(spark, args.landing),
-                                _warehouse(spark, args), now)
-        result.summary.show(truncate=False)
-        result.rejected_files.show(truncate=False)
+        warehouse = _warehouse(spark, args)
+        landing = landing_from_csv_folder(spark, args.landing, is_shipment_file(F.col("file_name")),
+                                          loaded=warehouse.ledger())
+        result = load_shipments(landing, warehouse, now)
+        print_rows(result.summary)
+        print_rows(result.rejected_files)
     elif args.command == "stream":
         query = ingest.start_folder_ingest_stream(
             spark, args.landing, _warehouse(spark, args), args.checkpoint,
             available_now=not args.continuous)
         query.awaitTermination()
     elif args.command == "report":
-        run_reports(_warehouse(spark, args))[args.name].show(100, truncate=False)
+        print_rows(run_reports(_warehouse(spark, args))[args.name])
     elif args.command == "generate-feed":
         dims = args.dims.rstrip("/")
         feed = synthetic.generate_shipment_feed(
             spark, spark.read.parquet(f"{dims}/warehouse_dim"),
             spark.read.parquet(f"{dims}/carrier_dim"), days=args.days,
             lines_per_day=args.lines)
-        write_feed_csv(feed, args.out).show(truncate=False)
+        print_rows(write_feed_csv(feed, args.out))
 
 
 if __name__ == "__main__":

@@ -416,3 +416,19 @@ def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 customers with most shipments and their share of all shipments."""
     return reports.top_customers(_fact(spark, folder))
+
+
+def carrier_on_time_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of delivered shipments per carrier name and ship month."""
+    return reports.carrier_on_time_rate(_fact(spark, folder), read_table(spark, folder, "carrier_dim"))
+
+
+def quarantine_by_reason_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines per reason and month, to see which defects grow."""
+    return reports.quarantine_by_reason_month(read_table(spark, folder, "shipment_quarantine"))
+
+
+def uncommitted_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows left by stopped load runs, per run and file, for clean-up."""
+    return audit.uncommitted_runs(read_table(spark, folder, "fact_writes"),
+                                  read_table(spark, folder, "load_ledger"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hublake.operators.quality import AUTOCORRECTED, LOADED, QUARANTINED, REJECTED
 from hublake.schemas import FACT_COLUMNS, FACT_TEXT_LIMITS, LANDING_COLUMNS
-from hublake.session import ensure_checkpoint_dir
+from hublake.session import scratch_folder
 
 
 def run_time_literal(run_time: dt.datetime) -> Column:
@@ -128,28 +128,20 @@ def reconcile_loads(ledger: DataFrame, dq_runs: DataFrame, fact: DataFrame) -> D
                       consistent.alias("consistent"))
 
 
-# Repeated ids up to this many are broadcast back to the fact; beyond it the
-# check joins by shuffle.
-REPEATED_BROADCAST_ROWS = 1_000_000
-
-
-def conform_to_schema(fact: DataFrame,
-                      broadcast_rows: int = REPEATED_BROADCAST_ROWS) -> DataFrame:
+def conform_to_schema(fact: DataFrame) -> DataFrame:
     """One row per (fact row, violated rule): nulls, repeated ids, over-long text.
 
-    Repeated ids are found by a map-side reduced count per id. They should be
-    rare, so they are counted and, when within ``broadcast_rows``, broadcast
-    back to the fact scan: the fact itself is then never shuffled.
+    Repeated ids are found by a map-side reduced count per id and written once.
+    The planner then knows their size in bytes: while it is small, they are
+    broadcast to the fact scan and the fact itself is never shuffled.
     """
-    repeated = (fact.where(F.col("shipment_id").isNotNull())
-                .groupBy(F.col("shipment_id").alias("_rid"))
-                .agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > 1))
-    # Pinned once: the count and the join then read the same small result.
-    ensure_checkpoint_dir(fact.sparkSession)
-    repeated = repeated.checkpoint(eager=True)
-    if repeated.count() <= broadcast_rows:
-        repeated = F.broadcast(repeated)
+    spark = fact.sparkSession
+    path = scratch_folder(spark, "repeated-ids")
+    (fact.where(F.col("shipment_id").isNotNull())
+     .groupBy(F.col("shipment_id").alias("_rid"))
+     .agg(F.count(F.lit(1)).alias("_copies"))
+     .where(F.col("_copies") > 1).write.parquet(path))
+    repeated = spark.read.schema("_rid string, _copies bigint").parquet(path)
     checked = fact.join(repeated, F.col("shipment_id") == F.col("_rid"), "left")
     rules = [F.when(F.col("shipment_id").isNull(), F.lit("id_null")),
              F.when(F.col("_copies").isNotNull(), F.lit("id_repeated")),
@@ -162,14 +154,33 @@ def conform_to_schema(fact: DataFrame,
 
 def check_foreign_keys(fact: DataFrame, warehouse_dim: DataFrame, carrier_dim: DataFrame,
                        calendar: DataFrame) -> DataFrame:
-    """Fact rows whose non-null warehouse, carrier or date key matches nothing."""
-    def orphans(key: str, dim_keys: DataFrame, as_text: Column) -> DataFrame:
-        keys = dim_keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
-        return (fact.where(F.col(key).isNotNull())
-                .join(keys, F.col(key) == F.col("_k"), "left_anti")
-                .select("shipment_id", F.lit(key).alias("key_column"), as_text.alias("key_value")))
-
-    return (orphans("warehouse_key", warehouse_dim, F.col("warehouse_key").cast("string"))
-            .unionByName(orphans("carrier_key", carrier_dim, F.col("carrier_key").cast("string")))
-            .unionByName(orphans("date_key", calendar,
-                                 F.date_format(F.col("date_key"), "yyyy-MM-dd"))))
+    """Fact rows whose non-null warehouse, carrier or date key matches nothing.
+
+    One scan of the fact joins all three key tables; a row gives one result row
+    for each key that is missing.
+    """
+    checked, missing = fact, []
+    for key, table, text in (
+            ("warehouse_key", warehouse_dim, F.col("warehouse_key").cast("string")),
+            ("carrier_key", carrier_dim, F.col("carrier_key").cast("string")),
+            ("date_key", calendar, F.date_format("date_key", "yyyy-MM-dd"))):
+        known = table.select(F.col(key).alias(f"_{key}")).distinct()
+        checked = checked.join(known, F.col(key) == F.col(f"_{key}"), "left")
+        missing.append(F.when(F.col(key).isNotNull() & F.col(f"_{key}").isNull(),
+                              F.struct(F.lit(key).alias("key_column"), text.alias("key_value"))))
+    return (checked.select("shipment_id", F.explode(F.array_compact(F.array(*missing))).alias("_missing"))
+            .select("shipment_id", "_missing.key_column", "_missing.key_value"))
+
+
+def uncommitted_runs(writes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Fact rows per run and file that the ledger never committed.
+
+    Runs are numbered in time order and never write a file that is in the ledger,
+    so only a listed file's last run counts.
+    """
+    parts = writes.groupBy("load_run", "source_file").agg(
+        F.min("load_batch_id").alias("load_batch_id"), F.count(F.lit(1)).alias("fact_rows"))
+    last = parts.groupBy("source_file").agg(F.max("load_run").alias("load_run"))
+    committed = last.join(ledger.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+    return (parts.join(committed, ["source_file", "load_run"], "left_anti")
+            .select("load_run", "source_file", "load_batch_id", "fact_rows"))

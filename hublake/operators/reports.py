@@ -69,6 +69,22 @@ def exception_rate_by_carrier(fact: DataFrame, carrier_dim: DataFrame) -> DataFr
                              _rate(F.col("exception_count"), F.col("total_shipments")))
 
 
+def carrier_on_time_rate(fact: DataFrame, carrier_dim: DataFrame) -> DataFrame:
+    """Delivered shipments and their share in percent per carrier name and ship month."""
+    joined = _with_dim(fact, carrier_dim, "carrier_key", ["carrier_name"])
+    counts = (joined.groupBy("carrier_name", month_start(F.col("date_key")).alias("month"))
+              .agg(F.count(F.lit(1)).alias("total_shipments"),
+                   F.count_if(~F.col("exception_flag")).alias("delivered_count")))
+    return counts.withColumn("on_time_percentage",
+                             _rate(F.col("delivered_count"), F.col("total_shipments")))
+
+
+def quarantine_by_reason_month(quarantine: DataFrame) -> DataFrame:
+    """Quarantined lines per reason and month in which they were set aside."""
+    return (quarantine.groupBy("reason", month_start(F.col("quarantined_at")).alias("load_month"))
+            .agg(F.count(F.lit(1)).alias("quarantined_lines")))
+
+
 def exception_rate_by_warehouse_month(fact: DataFrame, warehouse_dim: DataFrame) -> DataFrame:
     """Exception count and rate per warehouse name and ship month."""
     joined = _with_dim(fact, warehouse_dim, "warehouse_key", ["warehouse_name"])

@@ -81,7 +81,7 @@ def read_headers(files: DataFrame) -> DataFrame:
 def _scan_group(spark: SparkSession, header: list[str], paths: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
     raw = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-           .csv(paths))
+           .option("escape", '"').option("multiLine", True).csv(paths))
     named = {}
     for i, name in enumerate(header):
         if name in LANDING_COLUMNS and name not in named:
@@ -134,7 +134,14 @@ def landing_from_file_list(spark: SparkSession, listing: DataFrame,
                          lines=lines.select(*LANDING_COLUMNS, "source_file", "line_no"))
 
 
-def landing_from_csv_folder(spark: SparkSession, folder: str,
-                            name_filter=None) -> LandingSource:
-    """Landing source over every file directly in ``folder``."""
-    return landing_from_file_list(spark, list_landing_files(spark, folder), name_filter)
+def landing_from_csv_folder(spark: SparkSession, folder: str, name_filter=None,
+                            loaded: DataFrame | None = None) -> LandingSource:
+    """Landing source over the files directly in ``folder``.
+
+    Files named in ``loaded`` (file_name), such as the load ledger, are left out
+    before any of them is opened.
+    """
+    listing = list_landing_files(spark, folder)
+    if loaded is not None:
+        listing = listing.join(loaded.select("file_name"), "file_name", "left_anti")
+    return landing_from_file_list(spark, listing, name_filter)

@@ -68,7 +68,8 @@ def ensure_base_summary(warehouse: Warehouse) -> None:
         pass
     if warehouse.base is None:
         return
-    reports.monthly_summary(committed_base_fact(warehouse)).write.mode("errorifexists") \
+    # One file, so it is there whole or not at all; a stopped write's folder may be left.
+    reports.monthly_summary(committed_base_fact(warehouse)).coalesce(1).write.mode("append") \
         .parquet(warehouse.path(MONTHLY_BASE))
 
 
@@ -115,7 +116,7 @@ def start_folder_ingest_stream(spark: SparkSession, landing_folder: str,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         listing = batch.select(
             "path",
-            F.url_decode(F.regexp_extract("path", r"([^/]+)$", 1)).alias("file_name"),
+            F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
             F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
             F.col("length").alias("size_bytes"))
         landing = landing_from_file_list(spark, listing,
