@@ -128,23 +128,25 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined lines with their reason and their raw values as a JSON object, as the load stores them."""
-    accepted = files.accepted_files(_pending_detail(spark, folder))
-    return audit.quarantine_rows(_classified(spark, folder), accepted, DEFAULT_RUN_TIME)
+    """Run the load; return the lines it put in quarantine, with reason and raw values as JSON."""
+    wh = _warehouse_over(spark, folder, "quarantine")
+    load_plan.load_shipments(_landing(spark, folder), wh, DEFAULT_RUN_TIME)
+    return wh.quarantine()
 
 
 def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per accepted pending file: lines read, loaded, quarantined, rejected and autocorrected."""
-    pending = _pending_detail(spark, folder)
-    counts = audit.dq_counts(_classified(spark, folder), files.accepted_files(pending))
-    return audit.dq_summary(counts, DEFAULT_RUN_TIME)
+    """Run the load; return the summary rows it appended.
+
+    Per accepted pending file: lines read, loaded, quarantined, rejected and autocorrected.
+    """
+    wh = _warehouse_over(spark, folder, "dq-summary")
+    return load_plan.load_shipments(_landing(spark, folder), wh, DEFAULT_RUN_TIME).summary.drop("run_id")
 
 
 def record_processed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger rows the load appends last: one per accepted file with the number of lines loaded."""
-    pending = _pending_detail(spark, folder)
-    counts = audit.dq_counts(_classified(spark, folder), files.accepted_files(pending))
-    return audit.ledger_rows(counts, DEFAULT_RUN_TIME)
+    """Run the load; return the ledger rows it appended last, one per accepted file."""
+    wh = _warehouse_over(spark, folder, "ledger")
+    return load_plan.load_shipments(_landing(spark, folder), wh, DEFAULT_RUN_TIME).ledger_rows
 
 
 # -- per-line enrichment --------------------------------------------------------

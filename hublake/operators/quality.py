@@ -25,10 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hublake.functions.dates import parse_ship_timestamp
+from hublake.functions.money import apply_fuel_surcharge, cost_as_decimal
 from hublake.functions.text import (
     char_length, is_plain_decimal, null_missing_tokens, plain_decimal_is_negative)
 from hublake.operators.enrich import normalize_currency
-from hublake.schemas import LANDING_COLUMNS
+from hublake.schemas import FACT_SCHEMA, LANDING_COLUMNS
 
 AUTOCORRECTED = "autocorrected"
 REJECTED = "rejected"
@@ -126,7 +127,8 @@ def value_problem() -> Column:
 
     These are the values the fact cannot hold: a missing or over-long id,
     over-long customer, destination or vehicle text, a currency code longer
-    than three letters, and a ship date or cost that is present but unreadable.
+    than three letters, a ship date or cost that is present but unreadable, and a
+    weight or cost with too many digits, the fuel surcharge included.
     """
     date_text = F.col("shipment_date")
     cost_text = F.col("shipping_cost")
@@ -140,6 +142,9 @@ def value_problem() -> Column:
         (date_text.isNotNull() & parse_ship_timestamp(date_text).isNull(), "bad_shipment_date"),
         (cost_text.isNotNull() & ~F.coalesce(is_plain_decimal(cost_text), F.lit(False)),
          "bad_shipping_cost"),
+        (cost_text.isNotNull() & apply_fuel_surcharge(cost_as_decimal(cost_text)).isNull(),
+         "shipping_cost_too_large"),
+        (F.col("weight_kg").try_cast(FACT_SCHEMA["weight_kg"].dataType).isNull(), "weight_too_large"),
     ]
     expr = None
     for cond, name in checks:

@@ -92,6 +92,10 @@ r5 AS (
            WHEN shipment_date IS NOT NULL AND ship_ts IS NULL THEN 'bad_shipment_date'
            WHEN shipping_cost IS NOT NULL
                 AND NOT regexp_full_match(shipping_cost, {_PLAIN}) THEN 'bad_shipping_cost'
+           WHEN shipping_cost IS NOT NULL
+                AND coalesce(abs(TRY_CAST(shipping_cost AS DECIMAL(12, 2))) * 1.08
+                             >= 9999999999.995, true) THEN 'shipping_cost_too_large'
+           WHEN TRY_CAST(weight_kg AS DECIMAL(10, 2)) IS NULL THEN 'weight_too_large'
       END
     END AS value_problem
   FROM r4

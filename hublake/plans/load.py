@@ -20,16 +20,15 @@ Order of work for one run:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hublake.functions.ordering import with_sequence
-from hublake.operators import audit, enrich, files, quality
+from hublake.operators import audit, enrich, files, quality, reports
 from hublake.plans import id_index
-from hublake.plans.warehouse import RUN_COL, Warehouse, new_run_id
+from hublake.plans.warehouse import MONTHLY_DELTA, RUN_COL, Warehouse, new_run_id
 from hublake.sources.tables import LandingSource
 
 # Columns of a classified line kept in the run's staging table.
@@ -56,8 +55,7 @@ class LoadResult:
 
 def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.datetime,
                    arrival_order: bool = False, as_of: bool = False,
-                   rates: dict | None = None, stop_after: str | None = None,
-                   before_commit: Callable[[DataFrame, str], None] | None = None) -> LoadResult:
+                   rates: dict | None = None, stop_after: str | None = None) -> LoadResult:
     """Load every new, complete landing file once.
 
     ``arrival_order`` resolves an id repeated across new files in favour of
@@ -65,9 +63,6 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     ingest uses it). ``as_of`` picks dimension versions valid on the ship
     date instead of each entity's first version. ``stop_after`` names a step
     after which the run stops with ``LoadStopped``, to rehearse recovery.
-    ``before_commit(fact_rows, run_id)`` runs after every output is written
-    and before the ledger append, for derived tables that must be in place
-    when the run becomes visible.
     """
     spark = warehouse.spark
     run_id = new_run_id(run_time)
@@ -116,8 +111,9 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     if warehouse.id_index:
         id_index.append_ids(written, run_id, warehouse.id_index, warehouse.id_index_buckets)
     _maybe_stop(stop_after, "ids")
-    if before_commit is not None:
-        before_commit(written, run_id)
+    # A few rows per run, from which the live monthly report is added up.
+    (reports.monthly_summary(written).withColumn(RUN_COL, F.lit(run_id))
+     .write.mode("append").parquet(warehouse.path(MONTHLY_DELTA)))
 
     # The ledger rows come from this run's dq rows as written, so the staged
     # lines are not counted a second time.

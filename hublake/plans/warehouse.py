@@ -40,6 +40,10 @@ from hublake.schemas import (
 from hublake.sources.tables import StoredTables
 
 
+# Monthly volume and cost of each run, written before the run commits.
+MONTHLY_DELTA = "monthly_volume_delta"
+
+
 def _with_run(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(RUN_COL, T.StringType())])
 

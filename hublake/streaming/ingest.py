@@ -13,7 +13,7 @@ folder with a checkpoint and hands every micro-batch to the batch load
   (landed_at, then file_name);
 * there is no watermark: a late file is simply loaded when it arrives.
 
-Alongside each run the stream appends that run's monthly volume and cost
+Every load, batch or stream, appends its run's monthly volume and cost
 (a handful of rows), tagged with the run id. The base fact's committed
 monthly summary is written once, when the stream first starts. The live
 monthly report adds the committed deltas to that summary, so it reads a few
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,11 @@ from pyspark.errors import AnalysisException
 from hublake.operators import audit, reports
 from hublake.operators import files as files_op
 from hublake.plans.load import load_shipments
-from hublake.plans.warehouse import RUN_COL, Warehouse
+from hublake.plans.warehouse import MONTHLY_DELTA, RUN_COL, Warehouse
 from hublake.schemas import FACT_COLUMNS, LANDING_FILE_SCHEMA
 from hublake.sources.landing_csv import landing_from_file_list
 from hublake.sources.tables import LandingSource
 
-MONTHLY_DELTA = "monthly_volume_delta"
 MONTHLY_BASE = "monthly_volume_base"
 
 
@@ -49,24 +49,14 @@ def _utc_now() -> dt.datetime:
 
 def process_arrivals(batch: DataFrame, lines: DataFrame, warehouse: Warehouse,
                      run_time: dt.datetime) -> None:
-    """Load the files of one micro-batch; its monthly delta is written before the commit."""
-    def record_delta(fact_rows: DataFrame, run_id: str) -> None:
-        (reports.monthly_summary(fact_rows).withColumn(RUN_COL, F.lit(run_id))
-         .write.mode("append").parquet(warehouse.path(MONTHLY_DELTA)))
-
+    """Load the files of one micro-batch."""
     load_shipments(LandingSource(files=batch, lines=lines), warehouse, run_time,
-                   arrival_order=True, before_commit=record_delta)
+                   arrival_order=True)
 
 
 def ensure_base_summary(warehouse: Warehouse) -> None:
     """Write the monthly summary of the committed base fact once, if not yet written."""
-    spark = warehouse.spark
-    try:
-        spark.read.parquet(warehouse.path(MONTHLY_BASE))
-        return
-    except AnalysisException:
-        pass
-    if warehouse.base is None:
+    if warehouse.base is None or _written_summary(warehouse, MONTHLY_BASE) is not None:
         return
     # One file, so it is there whole or not at all; a stopped write's folder may be left.
     reports.monthly_summary(committed_base_fact(warehouse)).coalesce(1).write.mode("append") \
@@ -142,24 +132,27 @@ def streaming_dq_rows(warehouse: Warehouse) -> DataFrame:
         "rows_autocorrected")
 
 
+def _written_summary(warehouse: Warehouse, table: str) -> DataFrame | None:
+    """A stored monthly summary, or None before its first write."""
+    try:
+        return warehouse.spark.read.parquet(warehouse.path(table))
+    except AnalysisException:
+        return None
+
+
 def live_monthly_volume(warehouse: Warehouse) -> DataFrame:
-    """monthly_summary over the committed base fact plus every committed stream run."""
-    spark = warehouse.spark
-    parts = []
-    for table in (MONTHLY_BASE, MONTHLY_DELTA):
-        try:
-            parts.append((table, spark.read.parquet(warehouse.path(table))))
-        except AnalysisException:
-            continue
+    """monthly_summary over the committed base fact plus every committed run, batch or stream."""
+    base = _written_summary(warehouse, MONTHLY_BASE)
+    if base is None and warehouse.base is not None:
+        base = reports.monthly_summary(committed_base_fact(warehouse))
+    runs = _written_summary(warehouse, MONTHLY_DELTA)
+    if runs is not None:
+        committed = warehouse.read_written("load_ledger").select(RUN_COL)
+        runs = runs.join(committed, RUN_COL, "left_semi").drop(RUN_COL)
+    parts = [part for part in (base, runs) if part is not None]
     if not parts:
         return reports.monthly_summary(warehouse.fact())
-    both = None
-    for table, df in parts:
-        if table == MONTHLY_DELTA:
-            ledger_runs = warehouse.read_written("load_ledger").select(RUN_COL).distinct()
-            df = df.join(ledger_runs, RUN_COL, "left_semi").drop(RUN_COL)
-        both = df if both is None else both.unionByName(df)
-    return (both.groupBy("shipment_month")
+    return (reduce(DataFrame.unionByName, parts).groupBy("shipment_month")
             .agg(F.sum("current_month_volume").cast("bigint").alias("current_month_volume"),
                  F.sum("current_month_cost").cast(reports.SUM_TYPE).alias("current_month_cost")))
 

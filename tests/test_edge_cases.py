@@ -20,6 +20,7 @@ from hublake.schemas import (
     WAREHOUSE_DIM_SCHEMA)
 from hublake.session import scratch_folder
 from hublake.sources.tables import LandingSource, StoredTables
+from hublake.streaming import ingest
 
 D = dt.date
 RUN = dt.datetime(2027, 1, 1, 6, 0, 0)
@@ -276,3 +277,31 @@ def test_exception_rate_and_null_costs(spark):
     monthly = reports.monthly_summary(fact).first()
     assert monthly["current_month_volume"] == 801
     assert monthly["current_month_cost"] == Decimal("1600.00")
+
+
+def test_numbers_too_large_for_the_fact_are_quarantined(spark):
+    name = "shipments_2026_07_05.csv"
+    src = landing(spark, [
+        line(name, 1, "A", weight_kg="99999999.99", shipping_cost="9259259259.25"),
+        line(name, 2, "B", weight_kg="100000000"),
+        line(name, 3, "C", shipping_cost="99999999999.00"),
+        line(name, 4, "D", shipping_cost="9999999999.00"),  # too large only with the surcharge
+        line(name, 5, "E", shipping_cost=None)], {name: FULL_HEADER})
+    wh = Warehouse(spark, scratch_folder(spark, "large"), base=empty_tables(spark))
+    loaded = {r["shipment_id"]: r for r in load_shipments(src, wh, RUN).fact_rows.collect()}
+    assert sorted(loaded) == ["A", "E"]
+    assert loaded["A"]["weight_kg"] == Decimal("99999999.99")
+    assert loaded["A"]["freight_cost_usd"] is not None
+    assert {r["shipment_id"]: r["reason"] for r in wh.quarantine().collect()} == {
+        "B": "weight_too_large", "C": "shipping_cost_too_large", "D": "shipping_cost_too_large"}
+
+
+def test_live_monthly_report_counts_batch_loads(spark):
+    wh = Warehouse(spark, scratch_folder(spark, "live"), base=empty_tables(spark))
+    july, august = "shipments_2026_07_05.csv", "shipments_2026_08_05.csv"
+    load_shipments(landing(spark, [line(july, 1, "A")], {july: FULL_HEADER}), wh, RUN)
+    src = landing(spark, [line(august, 1, "B", shipment_date="2026-08-05")], {august: FULL_HEADER})
+    ingest.process_arrivals(src.files, src.lines, wh, RUN)
+    live = sorted(map(tuple, ingest.live_monthly_volume(wh).collect()))
+    assert live == sorted(map(tuple, reports.monthly_summary(wh.fact()).collect()))
+    assert [row[0] for row in live] == [D(2026, 7, 1), D(2026, 8, 1)]
