@@ -15,6 +15,7 @@ Files of one part, all little-endian:
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
@@ -34,13 +35,12 @@ from hublake.session import scratch_folder, ship_package
 
 NULL_ID = np.iinfo(np.int64).min
 # Chunks of text whose ids one process remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 # Documents encoded at a time.
 _AT_ONCE = 128
 _READ_TOKENS = 1 << 22
 # White space in front of a space that no word follows: only there does a split at spaces change ids.
 _LOOSE_SPACE = re.compile(r"\s (?!\S)")
-_SPACE = re.compile(r"\s")
 
 
 class ChunkEncoder:
@@ -56,30 +56,36 @@ class ChunkEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.line_end, = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}  # ids of a chunk with the space before it
+        self.earlier: dict[str, bytes] = {}  # those known before; chunks still in use move on from here
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, dtype=self.dtype).tobytes()
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks together, a line each: a line's end is a token of its own before a space."""
-        plain = [c for c in chunks if c and not _SPACE.search(c)]
+        plain, spaced = [], []
+        for c in chunks:
+            (plain if c.split() == [c] else spaced).append(c)
         if plain:
-            ids = np.frombuffer(self._whole(" " + "\n ".join(plain) + "\n"), self.dtype)
-            ends = np.flatnonzero(ids == self.line_end)
-            packed, width = ids.tobytes(), self.dtype.itemsize
+            packed, = self._whole([" " + "\n ".join(plain) + "\n"])
+            ends = np.flatnonzero(np.frombuffer(packed, self.dtype) == self.line_end)
+            width = self.dtype.itemsize
             starts = np.concatenate(([0], ends[:-1] + 1)) * width
             self.known.update((c, packed[a:b]) for c, a, b in
                               zip(plain, starts.tolist(), (ends * width).tolist(), strict=True))
-        self.known.update((c, self._whole(" " + c)) for c in chunks if not c or _SPACE.search(c))
+        self.known.update(zip(spaced, self._whole([" " + c for c in spaced])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, packed as ``dtype``."""
         split = [None if _LOOSE_SPACE.search(text) else text.split(" ") for text in texts]
-        firsts = [self._whole(text if chunks is None else chunks.pop(0)) for text, chunks in zip(texts, split)]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        firsts = self._whole([text if chunks is None else chunks.pop(0) for text, chunks in zip(texts, split)])
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.earlier = {}, self.known
         new = set().union(*filter(None, split)).difference(self.known)
-        self._learn(list(new))
+        again = [c for c in new if c in self.earlier]
+        self.known.update(zip(again, map(self.earlier.__getitem__, again)))
+        self._learn(list(new.difference(again)))
         return [first + b"".join(map(self.known.__getitem__, chunks or ())) for first, chunks in zip(firsts, split)]
 
 
@@ -89,6 +95,7 @@ _ENCODERS: dict[str, ChunkEncoder] = {}
 def _encoder(definition: str) -> ChunkEncoder:
     """This process's encoder, kept for its next tasks."""
     if definition not in _ENCODERS:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         _ENCODERS.clear()
         _ENCODERS[definition] = ChunkEncoder(definition)
     return _ENCODERS[definition]
