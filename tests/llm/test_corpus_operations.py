@@ -190,7 +190,8 @@ def test_chunks_encode_like_whole_texts():
     pieces = [" ", " ", "  ", "\n", "\t", "a", "B1", "'s", "!", "é", "日本", "\x1c", "\x85", "<|endoftext|>", "\r\n"]
     for _ in range(3000):
         text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 9)))
-        assert encoder.encode([text])[0] == encoder._whole(text), repr(text)
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == whole, repr(text)
 
 
 def test_archives_round_trip(spark):
