@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hublake.operators.quality import AUTOCORRECTED, LOADED, QUARANTINED, REJECTED
 from hublake.schemas import FACT_COLUMNS, FACT_TEXT_LIMITS, LANDING_COLUMNS
-from hublake.session import scratch_folder
+from hublake.session import write_once
 
 
 def run_time_literal(run_time: dt.datetime) -> Column:
@@ -135,13 +135,10 @@ def conform_to_schema(fact: DataFrame) -> DataFrame:
     The planner then knows their size in bytes: while it is small, they are
     broadcast to the fact scan and the fact itself is never shuffled.
     """
-    spark = fact.sparkSession
-    path = scratch_folder(spark, "repeated-ids")
-    (fact.where(F.col("shipment_id").isNotNull())
-     .groupBy(F.col("shipment_id").alias("_rid"))
-     .agg(F.count(F.lit(1)).alias("_copies"))
-     .where(F.col("_copies") > 1).write.parquet(path))
-    repeated = spark.read.schema("_rid string, _copies bigint").parquet(path)
+    repeated = write_once(fact.where(F.col("shipment_id").isNotNull())
+                          .groupBy(F.col("shipment_id").alias("_rid"))
+                          .agg(F.count(F.lit(1)).alias("_copies"))
+                          .where(F.col("_copies") > 1), "repeated-ids")
     checked = fact.join(repeated, F.col("shipment_id") == F.col("_rid"), "left")
     rules = [F.when(F.col("shipment_id").isNull(), F.lit("id_null")),
              F.when(F.col("_copies").isNotNull(), F.lit("id_repeated")),

@@ -30,6 +30,7 @@ from hublake.functions.text import (
     char_length, is_plain_decimal, null_missing_tokens, plain_decimal_is_negative)
 from hublake.operators.enrich import normalize_currency
 from hublake.schemas import FACT_SCHEMA, LANDING_COLUMNS
+from hublake.session import write_once
 
 AUTOCORRECTED = "autocorrected"
 REJECTED = "rejected"
@@ -161,55 +162,58 @@ def mark_value_checks(df: DataFrame) -> DataFrame:
             .withColumn("is_candidate", alive & F.col("value_problem").isNull()))
 
 
-# Candidate ids of one run up to this many rows are broadcast (a few tens of
-# MB); beyond it the id checks fall back to shuffle joins.
-CANDIDATE_BROADCAST_ROWS = 1_000_000
+def stored_files(ids: DataFrame, committed_fact: DataFrame) -> DataFrame:
+    """The stored file of each of ``ids`` (shipment_id) that a committed fact row holds.
+
+    While ``ids`` is small, the planner broadcasts it to the fact scan, so the fact is
+    filtered where it is read and not shuffled.
+    """
+    return (committed_fact.select("shipment_id", F.col("source_file").alias("_stored_file"))
+            .join(ids, "shipment_id", "left_semi")
+            .groupBy("shipment_id").agg(F.min("_stored_file").alias("_stored_file")))
 
 
 def id_conflict_table(df: DataFrame, committed_fact: DataFrame,
-                      arrival_order: bool = False,
-                      broadcast_rows: int = CANDIDATE_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Per candidate id: the stored file holding it and the first file carrying it.
+                      arrival_order: bool = False) -> DataFrame:
+    """Candidate ids that are stored already or that several files carry.
 
     ``committed_fact`` is any frame with the committed (shipment_id,
-    source_file) pairs: the fact itself or the bucketed id index. Returns the
-    table (shipment_id, _stored_file, _first_file) and whether it is small
-    enough to broadcast. The run's candidate ids are counted first;
-    when they are at most ``broadcast_rows`` they are broadcast into the
-    fact scan, so the (large) fact is filtered where it is read and never
-    shuffled. Above the bound the same joins run as shuffle joins. ``df``
-    should be pinned (staged or checkpointed): it is read for the count and
-    the joins.
+    source_file) pairs: the fact itself or the bucketed id index. Returns
+    shipment_id, _stored_file and _first_file (the first file carrying the id).
+
+    The candidate ids, and then the conflicts, are written to the shared scratch
+    folder, so the planner knows their size in bytes when it picks each join.
     """
     cand = df.filter(F.col("is_candidate")).select("shipment_id", "source_file", "_landed_at")
-    small = cand.count() <= broadcast_rows
-    ids = cand.select("shipment_id").distinct()
-    stored = (committed_fact.select("shipment_id", F.col("source_file").alias("_stored_file"))
-              .join(F.broadcast(ids) if small else ids, "shipment_id", "left_semi")
-              .groupBy("shipment_id").agg(F.min("_stored_file").alias("_stored_file")))
     rank = (F.struct(F.col("_landed_at"), F.col("source_file")) if arrival_order
             else F.struct(F.col("source_file")))
-    first = cand.groupBy("shipment_id").agg(F.min(rank).alias("_first"))
-    table = first.join(F.broadcast(stored) if small else stored, "shipment_id", "left").select(
-        "shipment_id", "_stored_file", F.col("_first.source_file").alias("_first_file"))
-    return table, small
+    first = write_once(cand.groupBy("shipment_id").agg(
+        F.min(rank).getField("source_file").alias("_first_file"),
+        (F.min("source_file") != F.max("source_file")).alias("_shared")), "candidate-ids")
+    stored = stored_files(first.select("shipment_id"), committed_fact)
+    return write_once(first.join(stored, "shipment_id", "left")
+                      .filter(F.col("_shared") | F.col("_stored_file").isNotNull())
+                      .select("shipment_id", "_stored_file", "_first_file"), "id-conflicts")
 
 
-def apply_id_conflicts(df: DataFrame, table: DataFrame, small: bool) -> DataFrame:
+def apply_id_conflicts(df: DataFrame, table: DataFrame) -> DataFrame:
     """Add ``stored_conflict`` and ``conflict_file`` from a per-id conflict table."""
-    out = df.join(F.broadcast(table) if small else table, "shipment_id", "left")
+    # Other lines match nothing that counts; a key of their own spreads those without an id.
+    key = F.coalesce(F.when(F.col("is_candidate"), F.col("shipment_id")),
+                     F.concat_ws(":", "source_file", "line_no"))
+    out = df.join(table.withColumnRenamed("shipment_id", "_conflict_id"),
+                  key == F.col("_conflict_id"), "left")
     earlier = F.col("_first_file") != F.col("source_file")
     conflict = F.when(F.col("is_candidate"),
                       F.coalesce(F.col("_stored_file"), F.when(earlier, F.col("_first_file"))))
     return (out.withColumn("stored_conflict",
                            F.col("is_candidate") & F.col("_stored_file").isNotNull())
             .withColumn("conflict_file", conflict)
-            .drop("_stored_file", "_first_file"))
+            .drop("_conflict_id", "_stored_file", "_first_file"))
 
 
 def mark_id_conflicts(df: DataFrame, committed_fact: DataFrame,
-                      arrival_order: bool = False,
-                      broadcast_rows: int = CANDIDATE_BROADCAST_ROWS) -> DataFrame:
+                      arrival_order: bool = False) -> DataFrame:
     """Add ``conflict_file`` for candidates whose id is already taken.
 
     An id is taken when a committed fact row holds it (the stored file is
@@ -217,8 +221,7 @@ def mark_id_conflicts(df: DataFrame, committed_fact: DataFrame,
     (the earliest such file is reported). Earlier means smaller file name, or
     with ``arrival_order`` earlier (landed_at, file_name).
     """
-    table, small = id_conflict_table(df, committed_fact, arrival_order, broadcast_rows)
-    return apply_id_conflicts(df, table, small)
+    return apply_id_conflicts(df, id_conflict_table(df, committed_fact, arrival_order))
 
 
 def assign_outcome(df: DataFrame) -> DataFrame:

@@ -76,11 +76,7 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     flagged_path = warehouse.run_path(run_id, "flagged_lines")
     flagged.write.mode("errorifexists").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
-    conflicts, small = quality.id_conflict_table(flagged, warehouse.stored_ids(), arrival_order)
-    conflicts_path = warehouse.run_path(run_id, "id_conflicts")
-    conflicts.write.mode("errorifexists").parquet(conflicts_path)
-    staged = quality.assign_outcome(quality.apply_id_conflicts(
-        flagged, spark.read.parquet(conflicts_path), small)).select(*_STAGED)
+    staged = quality.resolve_outcomes(flagged, warehouse.stored_ids(), arrival_order).select(*_STAGED)
     # The accepted file list is tiny; pin it with the staged lines so every
     # output below refers to the same set of files.
     accepted_path = warehouse.run_path(run_id, "accepted_files")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins from
 # measured sizes (broadcast only when the side is really small) and splits
@@ -73,6 +73,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/hublake-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new scratch folder and read it back, so its size in bytes is known."""
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if path.startswith("file://"):

@@ -50,6 +50,7 @@ def test_landing_scan_prunes_to_used_columns(spark, sf001):
 
 def test_stored_id_check_does_not_shuffle_the_fact(spark, sf001):
     from hublake.operators import audit, files, quality
+    from hublake.session import write_once
     from hublake.sources.tables import landing_from_tables, stored_from_tables
 
     src = landing_from_tables(spark, sf001)
@@ -58,10 +59,25 @@ def test_stored_id_check_does_not_shuffle_the_fact(spark, sf001):
     flagged = quality.flag_lines(quality.scan_lines_detail(src.lines, files.accepted_files(pending)),
                                  stored.warehouse_dim, stored.carrier_dim).checkpoint()
     committed = audit.committed_shipments(stored.fact, stored.ledger)
-    table, small = quality.id_conflict_table(flagged, committed)
-    assert small
-    text = plan_text(table)
+    ids = write_once(flagged.filter("is_candidate").select("shipment_id").distinct(), "test-ids")
+    text = plan_text(quality.stored_files(ids, committed))
     assert "shipment_fact.parquet" in text
     # The fact is filtered by broadcast semi-joins; no shuffle sits on its side.
     assert "BroadcastHashJoin LeftSemi" in text
     assert "SortMergeJoin LeftSemi" not in text
+
+
+def test_outcomes_do_not_depend_on_broadcasts(spark, sf001):
+    def outcomes():
+        return sorted(map(repr, jobs.classify_rows(spark, sf001).collect()))
+
+    expected = outcomes()
+    previous = {k: spark.conf.get(k, None) for k in (
+        "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for k in previous:
+            spark.conf.set(k, "-1")
+        assert outcomes() == expected
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
