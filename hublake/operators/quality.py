@@ -15,8 +15,7 @@ fails:
 The rules are stages that add flag columns, so a job needing only the first
 rules never reads the dimensions or the fact. Repeated-id detection is a
 pre-aggregation (min line per id) joined back, not a window: a hot id group
-is reduced map-side and adaptive skew-join handling splits its lines, so no
-single task has to hold one group.
+is reduced map-side, and no single task has to hold one group.
 """
 
 from __future__ import annotations
@@ -64,16 +63,19 @@ def scan_landing_csv(lines: DataFrame, accepted: DataFrame) -> DataFrame:
 def mark_duplicates(scanned: DataFrame) -> DataFrame:
     """Add ``kept_line_no`` (first line of the id in its file) and ``is_duplicate``.
 
-    Null ids of one file form a single group (null-safe join key).
+    Null ids of one file form a single group (null-safe join key). Only ids that
+    repeat are written and joined back; while they are few, the planner broadcasts
+    them and no full line is shuffled.
     """
-    first = scanned.groupBy("source_file", "shipment_id").agg(
-        F.min("line_no").alias("kept_line_no"))
-    first = first.select(F.col("source_file").alias("_d_file"),
-                         F.col("shipment_id").alias("_d_id"), "kept_line_no")
+    repeated = write_once(
+        scanned.groupBy(F.col("source_file").alias("_d_file"), F.col("shipment_id").alias("_d_id"))
+        .agg(F.min("line_no").alias("_first_line"), F.max("line_no").alias("_last_line"))
+        .filter(F.col("_first_line") < F.col("_last_line")).drop("_last_line"), "repeated-ids")
     cond = ((F.col("source_file") == F.col("_d_file"))
             & F.col("shipment_id").eqNullSafe(F.col("_d_id")))
-    return (scanned.join(first, cond, "left")
-            .drop("_d_file", "_d_id")
+    return (scanned.join(repeated, cond, "left")
+            .withColumn("kept_line_no", F.coalesce("_first_line", "line_no"))
+            .drop("_d_file", "_d_id", "_first_line")
             .withColumn("is_duplicate", F.col("line_no") > F.col("kept_line_no")))
 
 

@@ -81,3 +81,15 @@ def test_outcomes_do_not_depend_on_broadcasts(spark, sf001):
     finally:
         for k, v in previous.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_few_repeated_ids_shuffle_no_full_lines(spark, sf001):
+    from hublake.operators import files, quality
+    from hublake.sources.tables import landing_from_tables, stored_from_tables
+
+    src = landing_from_tables(spark, sf001)
+    pending = files.pending_files_detail(src.files, None, stored_from_tables(spark, sf001).ledger)
+    scanned = quality.scan_lines_detail(src.lines, files.accepted_files(pending))
+    text = plan_text(quality.mark_duplicates(scanned))
+    assert sum("ReadSchema" in line and "weight_kg" in line for line in text.splitlines()) == 1
+    assert "SortMergeJoin" not in text
