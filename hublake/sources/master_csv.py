@@ -34,6 +34,7 @@ def read_master_csv(spark: SparkSession, folder: str, pattern: str,
                     schema: T.StructType) -> DataFrame:
     """Rows of the master files in ``folder`` whose names match ``pattern`` (a glob)."""
     raw = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+           .option("escape", '"').option("multiLine", True)
            .option("pathGlobFilter", pattern).csv(folder))
     rows = raw.select("*", F.col("_metadata.file_name").alias("source_file"),
                       F.col("_metadata.file_block_start").alias("_split"),

@@ -10,7 +10,7 @@ import os
 import tempfile
 
 from hublake.operators import dimensions
-from hublake.sources.master_csv import read_carrier_changes
+from hublake.sources.master_csv import read_carrier_changes, read_warehouse_changes
 
 
 def test_master_changes_from_csv_merge(spark):
@@ -36,3 +36,13 @@ def test_master_changes_from_csv_merge(spark):
               dimensions.apply_carrier_changes(empty, changes).collect()}
     assert [merged[k]["carrier_id"] for k in sorted(merged)] == ["C001", "C003", "C003"]
     assert merged[2]["valid_to"] == dt.date(2026, 7, 7) and merged[3]["is_current"]
+
+
+def test_quoted_names_are_read_whole(spark, tmp_path):
+    # Made up for the test: a doubled quote, a comma and a line break inside quotes.
+    (tmp_path / "warehouse_master_1.csv").write_text(
+        "warehouse_id,warehouse_name,region,valid_from,is_current\n"
+        'W1,"The ""Old"" Dock, East\nGate 2",North,2026-01-05,true\n'
+        "W2,Plain,South,2026-01-06,true\n")
+    rows = read_warehouse_changes(spark, str(tmp_path)).orderBy("warehouse_id").collect()
+    assert [r.warehouse_name for r in rows] == ['The "Old" Dock, East\nGate 2', "Plain"]
