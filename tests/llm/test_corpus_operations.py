@@ -266,3 +266,20 @@ def test_empty_tables_give_empty_results(docs, spark):
         warc.write_archives(pages)[1], class_model.score_documents(none),
         url_reputation.judge_urls(pages, pages.selectExpr("url", "cast(page_id as int) bad"), [])]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_rarer_words_are_classed_by_their_neighbours(spark, monkeypatch):
+    rng = random.Random(9)
+    # Two common made-up words of either kind come before a rarer one of the same kind; endings say nothing.
+    common = [[f"{k}{i}en" for i in range(20)] for k in "fg"]
+    rarer = [[f"{k}{i}{e}" for i in range(200) for e in ("um", "ir")] for k in "kz"]
+    rows = [(i, " ".join(f"{' '.join(rng.choices(common[k], k=2))} {rng.choice(rarer[k])}"
+                         for k in rng.choices((0, 1), k=40))) for i in range(400)]
+    monkeypatch.setattr(class_model, "KEPT_COUNTS", 300)
+    monkeypatch.setattr(class_model, "CLUSTERED_WORDS", 41)
+    found = class_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    out = [r for r in found if r.held_out]
+    # Of three words the first has 40 choices, the others 20 and 400 of their kind; whether a second or a
+    # rarer word follows a common one is open. Not knowing the rarer words' kind would cost 0.1 a word.
+    best = -(math.log10(40 * 20 * 400) + 2 * math.log10(2)) / 3
+    assert sum(r.score for r in out) / sum(r.n_tokens for r in out) > best - 0.05
