@@ -52,18 +52,18 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``fp``, the fingerprint as a signed long, for every row of ``docs`` (doc_id, text)."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``fp``, the fingerprint as a signed long, and the numbers ``ids`` for every row of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = np.array([fingerprint(t, words) for t in
                               (x.as_py() for x in batch.column("text"))], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(marks.view(np.int64))], ["doc_id", "fp"])
+                [*(batch.column(i) for i in ids), pa.array(marks.view(np.int64))], [*ids, "fp"])
 
     ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id long, fp long")
+    return docs.select(*(F.col(i).cast("long") for i in ids), F.col("text").cast("binary")).mapInArrow(
+        run, ", ".join(f"{i} long" for i in (*ids, "fp")))
 
 
 def _variants(fp: Column) -> Column:
@@ -150,6 +150,14 @@ def links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return grouped.mapInArrow(run, "a long, b long").distinct()
 
 
+def _grouped(marked: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Every distinct ``fp`` of ``marked`` with its ``component`` and ``first``, the smallest such value of its rows."""
+    distinct = stage(marked.groupBy("fp").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    parts = connected_components(links(distinct.select("fp"), max_bits))
+    return distinct.join(parts, distinct["fp"] == parts["node"], "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """doc_id, ``fp`` and ``component_id`` for every row of ``docs`` (doc_id, text).
 
@@ -159,24 +167,23 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     has no other.
     """
     marked = stage(fingerprints(docs, words), "fingerprints")
-    distinct = stage(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    parts = connected_components(links(distinct.select("fp"), max_bits))
-    joined = distinct.join(parts, distinct["fp"] == parts["node"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component"))
+    joined = _grouped(marked, F.col("doc_id"), max_bits)
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
     names = joined.join(smallest, "component").select("fp", "component_id")
     return marked.join(names, "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without near duplicates: of each component, the document with the smallest doc_id.
+    """``docs`` without near duplicates: of each component, the row with the smallest doc_id.
 
-    Columns stay as they are. Where that doc_id is repeated, one of its rows stays.
+    Columns stay as they are. Rows are told apart by a number of their own, so different
+    texts under one doc_id all stay, and of equal ids in a component one row does. A row
+    with a null id stays only where its component has no other.
     """
-    found = near_duplicates(docs.select("doc_id", "text"), words, max_bits)
-    chosen = (found.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .groupBy("doc_id").count().select(F.col("doc_id").alias("_id"), F.col("count").alias("_rows")))
-    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")))
-    once = kept.filter("_rows = 1").select(*docs.columns)
-    repeated = kept.filter("_rows > 1").select(*docs.columns).dropDuplicates(["doc_id"])
-    return once.unionByName(repeated)
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    numbered = stage(docs.select(own, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    marked = stage(fingerprints(numbered.select("row", "doc.doc_id", "doc.text"), words, ("doc_id", "row")),
+                   "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    chosen = _grouped(marked, first, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    return numbered.join(chosen.select("first.row"), "row").select("doc.*")

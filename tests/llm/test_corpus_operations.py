@@ -101,6 +101,14 @@ def test_near_duplicates_are_all_pairs_within_the_bit_distance(spark, docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    rng = random.Random(10)
+    a, b, c, d, e = (" ".join(str(rng.random()) for _ in range(60)) for _ in range(5))
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, c), (None, c), (None, d), (None, a), (3, e), (None, e)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (None, c), (None, d), (3, e)])
+
+
 def test_large_groups_link_into_one_component():
     marks = np.array([1 << b for b in range(64)] + [0], dtype=np.uint64)
     left, right = simhash._verified(np.zeros(65, np.int64), np.sort(marks), 4)
