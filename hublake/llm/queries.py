@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hublake.llm import (
-    class_model, mixing, packing, quality, sharding, simhash, vector_search, warc)
+    class_model, fill_in_middle, mixing, packing, quality, sharding, simhash, vector_search, warc)
+from hublake.llm.repeated_passages import remove_repeats
 from hublake.llm.text import word_count
 from hublake.llm.token_files import read_token_files, write_token_files
 from hublake.llm.url_reputation import Rule, judge_urls
@@ -108,3 +109,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Class-model score of every document, trained on four fifths of them."""
     return class_model.score_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one holds."""
+    left = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), length=50)
+    return left.select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document with its middle moved to the end, and of the text restored from that."""
+    return fill_in_middle.digests(fill_in_middle.rearranged_pieces(
+        read_table(spark, folder, "documents").select("doc_id", "text")))
