@@ -16,6 +16,7 @@ from hublake.llm import (
     class_model, fill_in_middle, mixing, packing, quality, sharding, simhash, vector_search, warc)
 from hublake.llm.repeated_passages import remove_repeats
 from hublake.llm.text import word_count
+from hublake.llm.token_alignment import align_documents
 from hublake.llm.token_files import read_token_files, write_token_files
 from hublake.llm.url_reputation import Rule, judge_urls
 from hublake.sources.tables import read_table
@@ -124,3 +125,14 @@ def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document with its middle moved to the end, and of the text restored from that."""
     return fill_in_middle.digests(fill_in_middle.rearranged_pieces(
         read_table(spark, folder, "documents").select("doc_id", "text")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer's tokens align in every document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    aligned = align_documents(read_table(spark, folder, "documents").select("doc_id", "text"),
+                              os.path.join(tokenizers, "byte_bpe_50k.json"),
+                              os.path.join(tokenizers, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          digest.alias("groups_sha256"))

@@ -22,12 +22,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.dataset as pads
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hublake.llm.shared_files import open_file_system
+from hublake.llm.run_length_index import RunLengthIndex
+from hublake.llm.shared_files import read_by_value, write_by_value
 from hublake.session import scratch_folder, ship_package
 
 ANCHOR = 16
@@ -151,25 +150,15 @@ def _shares(place: np.ndarray, shares: int) -> Iterator[tuple[int, np.ndarray]]:
         yield s, order[edges[s]:edges[s + 1]]
 
 
-def _by_block(found: DataFrame, purpose: str) -> str:
-    """Write the rows of every block to a folder of its own, where its tasks look them up."""
-    folder = scratch_folder(found.sparkSession, purpose)
-    found.repartition("block").write.partitionBy("block").parquet(folder)
-    return folder
-
-
 def _of_block(folder: str, dtype: np.dtype) -> Callable[[int], np.ndarray]:
-    """Reader of what ``_by_block`` wrote; it keeps the last block."""
+    """Reader of the arrays found for a block; it keeps those of the last one."""
     last: dict[int, np.ndarray] = {}
 
     def read(block: int) -> np.ndarray:
         if block not in last:
             last.clear()
-            fs, path = open_file_system(f"{folder}/block={block}")
-            parts = []
-            if fs.get_file_info(path).type == pafs.FileType.Directory:
-                table = pads.dataset(path, filesystem=fs, format="parquet").to_table(columns=["found"])
-                parts = [np.frombuffer(p, dtype) for p in table.column("found").to_pylist()]
+            table = read_by_value(folder, "block", block, ["found"])
+            parts = [np.frombuffer(p, dtype) for p in table.column("found").to_pylist()] if table else []
             last[block] = np.sort(np.concatenate([np.zeros(0, dtype), *parts]),
                                   order="key" if dtype.names else None)
         return last[block]
@@ -200,13 +189,11 @@ def _meet_anchors(docs: DataFrame, length: int, shares: int, crowded: int) -> st
 
     met = (docs.mapInArrow(send, "share long, block long, anchors binary")
            .groupBy("share").applyInArrow(meet, "block long, found binary"))
-    return _by_block(met.filter(F.octet_length("found") > 0), "repeated-anchors")
+    return write_by_value(met.filter(F.octet_length("found") > 0), "block", "repeated-anchors")
 
 
 def _index_segments(docs: DataFrame, length: int, shares: int, anchors: str) -> str:
     """Strings around repeated anchors with the smallest document that holds them, per block."""
-    from hublake.llm.run_length_index import RunLengthIndex
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = _of_block(anchors, np.dtype("<u8"))
         for batch in batches:
@@ -262,7 +249,7 @@ def _index_segments(docs: DataFrame, length: int, shares: int, anchors: str) ->
 
     held = (docs.mapInArrow(send, "share long, block long, segments binary, content binary")
             .groupBy("share").applyInArrow(index, "block long, found binary"))
-    return _by_block(held.filter(F.octet_length("found") > 0), "held-strings")
+    return write_by_value(held.filter(F.octet_length("found") > 0), "block", "held-strings")
 
 
 def _mark(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int, repeated: np.ndarray,

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.dataset as pads
 import pyarrow.fs as pafs
+from pyspark.sql import DataFrame
 
-from hublake.session import local_path
+from hublake.session import local_path, scratch_folder
 
 
 def open_file_system(folder: str) -> tuple[pafs.FileSystem, str]:
@@ -22,3 +24,18 @@ def open_for_reading(folder: str, name: str) -> pa.NativeFile:
     if isinstance(fs, pafs.LocalFileSystem):
         return pa.memory_map(f"{path}/{name}")
     return fs.open_input_file(f"{path}/{name}")
+
+
+def write_by_value(rows: DataFrame, column: str, purpose: str) -> str:
+    """Write the rows of each value of ``column`` to a folder of its own, where tasks look them up."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.repartition(column).write.partitionBy(column).parquet(folder)
+    return folder
+
+
+def read_by_value(folder: str, column: str, value: int, columns: list[str]) -> pa.Table | None:
+    """The rows that ``write_by_value`` wrote for one value, inside a task; None without any."""
+    fs, path = open_file_system(f"{folder}/{column}={value}")
+    if fs.get_file_info(path).type != pafs.FileType.Directory:
+        return None
+    return pads.dataset(path, filesystem=fs, format="parquet").to_table(columns=columns)
