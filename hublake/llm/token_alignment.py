@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -35,10 +36,15 @@ from hublake.session import ship_package
 # Chunks whose alignment one process remembers, and their longest.
 REMEMBERED = 400_000
 _SHORT = 64
+# Chunks encoded together.
+_TOGETHER = 2000
+# How byte-level tokenizers split a text before they merge bytes.
+BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPECIAL = b"<|endoftext|>"
 # Distinct pairs in one hash table.
 PAIRS_PER_TABLE = 2_000_000
 # Texts aligned at a time, by characters.
-_CHARS = 1 << 20
+_CHARS = 1 << 21
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
@@ -66,74 +72,118 @@ def piece_tokens(pieces: SentencePieceProcessor) -> list[bytes]:
     return found
 
 
+class _Vocabulary:
+    """Bytes of all ids of one tokenizer, for whole arrays of ids."""
+
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.content = np.frombuffer(b"".join(tokens), np.uint8)
+        self.names = [str(i) for i in range(len(tokens))]
+
+    def bytes_of(self, ids: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[ids]
+        return self.content[np.arange(sizes.sum()) + np.repeat(self.starts[ids] - np.cumsum(sizes) + sizes, sizes)]
+
+
 class Aligner:
     """Aligns chunks of text; a chunk counts with the space before it.
 
     A chunk's result is (number of tokens of each kind, linked pairs as packed 64-bit
-    numbers, groups as text), or None where tokens don't give back the chunk's bytes.
-    A pair is the first tokenizer's id times 2 ** 32 plus the second's.
+    numbers, groups as text if ``with_groups``), or None where tokens don't give back
+    the chunk's bytes. A pair is the first tokenizer's id times 2 ** 32 plus the second's.
     """
 
-    def __init__(self, definition: str, model: bytes) -> None:
-        self.first = Tokenizer.from_str(definition)
-        self.first.encode_special_tokens = True  # their strings are ordinary text
+    def __init__(self, definition: str, model: bytes, with_groups: bool = True) -> None:
+        tokens = byte_level_tokens(Tokenizer.from_str(definition))
+        self.first = tiktoken.Encoding(  # the same merges, as ranks; it has no special tokens
+            "aligned", pat_str=BYTE_LEVEL_PATTERN, special_tokens={},
+            mergeable_ranks={t: i for i, t in enumerate(tokens) if t != SPECIAL})
         self.second = SentencePieceProcessor(model_proto=model)
-        self.first_bytes, self.second_bytes = byte_level_tokens(self.first), piece_tokens(self.second)
+        self.a, self.b = _Vocabulary(tokens), _Vocabulary(piece_tokens(self.second))
+        self.with_groups = with_groups
         self.known: dict[str, tuple | None] = {}
         self.earlier: dict[str, tuple | None] = {}  # those known before; chunks still in use move on from here
 
-    def _align(self, chunk: str, a: list[int], b: list[int]) -> tuple | None:
-        raw = b" " + chunk.encode()
-        first = [self.first_bytes[i] for i in a]
-        second = [self.second_bytes[i] for i in b]
-        if b"".join(first) != raw or b"".join(second) != raw:
-            return None
-        pairs, groups = [], []
-        i = j = done_i = done_j = 0
-        end_a, end_b = len(first[0]), len(second[0])
-        while True:
-            if end_a == end_b:
-                pairs.append(a[i] << 32 | b[j])
-                groups.append(f"{','.join(map(str, a[done_i:i + 1]))}|{','.join(map(str, b[done_j:j + 1]))}")
-                done_i = i = i + 1
-                done_j = j = j + 1
-                if i == len(a):
-                    return len(a), len(b), np.array(pairs, np.uint64).tobytes(), ";".join(groups)
-                end_a += len(first[i])
-                end_b += len(second[j])
-            elif end_a < end_b:
-                i += 1
-                end_a += len(first[i])
-            else:
-                j += 1
-                end_b += len(second[j])
+    def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all chunks and their number for each, by both tokenizers."""
+        # Chunks go together, a line each: a line's end is a token of its own before a space.
+        plain = all(c.split() == [c] for c in chunks)
+        if plain:
+            lines = "\n ".join(chunks) + "\n"
+            a, b = self.first.encode_to_numpy(" " + lines).astype(np.int64), np.array(self.second.encode(lines))
+            found = []
+            for ids, end in ((a, self.first.encode_single_token("\n")), (b, self.second.piece_to_id("<0x0A>"))):
+                ends = np.flatnonzero(ids == end)
+                found += [ids[ids != end], np.diff(ends, prepend=-1) - 1]
+            return tuple(found)
+        first = [self.first.encode_ordinary(" " + c) for c in chunks]
+        second = self.second.encode(chunks, num_threads=1)
+        return tuple(np.fromiter(values, np.int64) for ids in (first, second)
+                     for values in (chain.from_iterable(ids), map(len, ids)))
+
+    def _align(self, chunks: list[str]) -> Iterator[tuple | None]:
+        a, n_a, b, n_b = self._encode(chunks)
+        raw = [b" " + c.encode() for c in chunks]
+        sizes = np.array([len(r) for r in raw])
+        whole = np.ones(len(chunks), bool)
+        for ids, count, tokens in ((a, n_a, self.a), (b, n_b, self.b)):
+            whole &= _sums(tokens.sizes[ids], count) == sizes
+        a, b = a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)]
+        n_a, n_b, sizes = n_a[whole], n_b[whole], sizes[whole]
+        text = np.frombuffer(b"".join([r for r, w in zip(raw, whole.tolist()) if w]), np.uint8)
+        wrong = (self.a.bytes_of(a) != text) | (self.b.bytes_of(b) != text)
+        same = _sums(wrong, sizes) == 0
+
+        ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
+        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        pairs = (a[last_a].astype(np.uint64) << np.uint64(32) | b[last_b].astype(np.uint64)).tobytes()
+        # Every chunk ends where both have a token's end.
+        edges = np.searchsorted(ends_a[last_a], np.cumsum(sizes), "right").tolist()
+        groups = self._groups(a, b, last_a, last_b) if self.with_groups else None
+        found = zip(same.tolist(), n_a.tolist(), n_b.tolist(), [0, *edges], edges)
+        for w in whole.tolist():
+            if not w:
+                yield None
+                continue
+            same_bytes, count_a, count_b, start, end = next(found)
+            yield (count_a, count_b, pairs[8 * start:8 * end],
+                   ";".join(groups[start:end]) if groups else "") if same_bytes else None
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> list[str]:
+        names = []
+        for ids, last, known in ((a, last_a, self.a.names), (b, last_b, self.b.names)):
+            text = [known[i] for i in ids.tolist()]
+            ends = (last + 1).tolist()
+            names.append([text[i] if j - i == 1 else ",".join(text[i:j]) for i, j in zip([0, *ends], ends)])
+        return [f"{x}|{y}" for x, y in zip(*names)]
 
     def align(self, chunks: set[str]) -> dict[str, tuple | None]:
         """Results of all ``chunks``, and of others known before."""
         if len(self.known) > REMEMBERED // 2:
             self.known, self.earlier = {}, self.known
-        new = []
-        for c in chunks.difference(self.known):
-            if c in self.earlier:
-                self.known[c] = self.earlier[c]
-            else:
-                new.append(c)
-        encoded = self.first.encode_batch_fast([" " + c for c in new], add_special_tokens=False)
-        pieces = self.second.encode(new, num_threads=1)
-        found = {c: self._align(c, a.ids, b) for c, a, b in zip(new, encoded, pieces)}
-        self.known.update((c, r) for c, r in found.items() if len(c) <= _SHORT)
-        return self.known | found if any(len(c) > _SHORT for c in new) else self.known
+        new = chunks.difference(self.known)
+        again = new.intersection(self.earlier)
+        self.known.update((c, self.earlier[c]) for c in again)
+        odd, plain = [], []
+        for c in new.difference(again):
+            (plain if len(c) <= _SHORT and c.split() == [c] else odd).append(c)
+        for start in range(0, len(plain), _TOGETHER):
+            part = plain[start:start + _TOGETHER]
+            self.known.update(zip(part, self._align(part)))
+        found = dict(zip(odd, self._align(odd))) if odd else {}
+        return self.known | found if found else self.known
 
 
 _ALIGNERS: dict[str, Aligner] = {}
 
 
-def _aligner(definition: str, model: bytes) -> Aligner:
+def _aligner(definition: str, model: bytes, with_groups: bool) -> Aligner:
     """This process's aligner, kept for its next tasks."""
-    name = hashlib.sha256(definition.encode() + model).hexdigest()
+    name = f"{hashlib.sha256(definition.encode() + model).hexdigest()} {with_groups}"
     if name not in _ALIGNERS:
         _ALIGNERS.clear()
-        _ALIGNERS[name] = Aligner(definition, model)
+        _ALIGNERS[name] = Aligner(definition, model, with_groups)
     return _ALIGNERS[name]
 
 
@@ -141,21 +191,27 @@ class AlignedTexts:
     """Alignment of several texts: what every distinct chunk gives, and each text's chunks."""
 
     def __init__(self, aligner: Aligner, texts: list[str | None]) -> None:
-        split = [_BETWEEN_WORDS.split(t) if t else [] for t in texts]
+        split = [t.split(" ") if t else [] for t in texts]
         distinct = set().union(*split)
+        loose = {c for c in distinct if not c or c[0].isspace() or c[-1].isspace()}
+        if loose:  # only a single space between two words parts chunks
+            split = [s if loose.isdisjoint(s) else _BETWEEN_WORDS.split(t) for s, t in zip(split, texts)]
+            distinct = set().union(*split)
         known = aligner.align(distinct)
         # Texts with a chunk that doesn't come back whole have no tokens.
         broken = {c for c in distinct if known[c] is None}
         self.chunks = [[] if broken and not broken.isdisjoint(s) else s for s in split]
-        self.results = {c: (i, known[c]) for i, c in enumerate(distinct.difference(broken))}
+        self.names = list(distinct.difference(broken))
+        self.results = [known[c] for c in self.names]
+        number = dict(zip(self.names, range(len(self.names))))
         self.sizes = np.array([len(s) for s in self.chunks])
-        self.places = np.fromiter((self.results[c][0] for c in chain.from_iterable(self.chunks)), np.int64)
-        links = [r[2] for _, r in self.results.values()]
+        self.places = np.fromiter(map(number.__getitem__, chain.from_iterable(self.chunks)), np.int64)
+        links = [r[2] for r in self.results]
         self.pairs = np.frombuffer(b"".join(links), np.uint64)
         self.n_links = np.array([len(p) // 8 for p in links], np.int64)
 
     def per_chunk(self, field: int) -> np.ndarray:
-        return np.array([r[field] for _, r in self.results.values()], np.int64)
+        return np.array([r[field] for r in self.results], np.int64)
 
     def per_link(self, values: np.ndarray) -> np.ndarray:
         """Sums of ``values``, one a link, for each chunk."""
@@ -171,8 +227,9 @@ class AlignedTexts:
         return _summed(self.pairs, times)
 
     def groups(self) -> Iterator[str]:
+        groups = {c: r[3] for c, r in zip(self.names, self.results)}
         for chunks in self.chunks:
-            yield ";".join([self.results[c][1][3] for c in chunks])
+            yield ";".join(map(groups.__getitem__, chunks))
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -353,7 +410,7 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(*tokenizers.value)
+        aligner = _aligner(*tokenizers.value, with_groups=False)
         for batch in batches:
             found = [part.counted() for _, part in _aligned(aligner, batch)]
             if found:
@@ -371,7 +428,7 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
     best = spark.sparkContext.broadcast(highest_counts(spark, numbered, counts))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, known = _aligner(*tokenizers.value), PairCounts(numbered, counts, shares)
+        aligner, known = _aligner(*tokenizers.value, with_groups=True), PairCounts(numbered, counts, shares)
         for batch in batches:
             for start, part in _aligned(aligner, batch):
                 count = known.of(part.pairs)
