@@ -14,6 +14,7 @@ really belongs to a pair.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 import re
@@ -182,6 +183,7 @@ def _aligner(definition: str, model: bytes, with_groups: bool) -> Aligner:
     """This process's aligner, kept for its next tasks."""
     name = f"{hashlib.sha256(definition.encode() + model).hexdigest()} {with_groups}"
     if name not in _ALIGNERS:
+        gc.disable()  # results are in no cycles, and looking for some takes a tenth of the time
         _ALIGNERS.clear()
         _ALIGNERS[name] = Aligner(definition, model, with_groups)
     return _ALIGNERS[name]
