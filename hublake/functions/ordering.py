@@ -38,3 +38,20 @@ def with_sequence(df: DataFrame, order: list[Column | str], name: str = "seq",
     return (pinned.join(F.broadcast(offsets), "_seq_part")
             .withColumn(name, (F.col("_seq_offset") + F.col("_seq_pos") + start_col))
             .drop("_seq_id", "_seq_part", "_seq_pos", "_seq_offset"))
+
+
+def with_running_total(df: DataFrame, key: str, part: str, order: str, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over earlier rows of the same ``key``.
+
+    Rows are ordered by ``part``, then ``order``. Only rows of one part are sorted
+    together; sums of whole parts, one row each, carry the total across them.
+    """
+    valued = df.withColumn("_value", value)
+    before = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (valued.groupBy(key, part).agg(F.sum("_value").alias("_sum"))
+               .select(key, part, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
+    inside = Window.partitionBy(key, part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (valued.withColumn("_inside", F.coalesce(F.sum("_value").over(inside), F.lit(0)))
+            .join(offsets, [key, part])
+            .withColumn(name, F.col("_offset") + F.col("_inside"))
+            .drop("_value", "_inside", "_offset"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hublake.schemas import MISSING_VALUE_TOKENS
 
 # Optional sign, digits, then optionally a point and more digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def null_missing_tokens(c: Column) -> Column:

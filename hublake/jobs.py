@@ -17,15 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hublake.functions.dates import parse_ship_timestamp
-from hublake.operators import audit, dimensions, enrich, files, quality, reports, synthetic
+from hublake.functions.text import null_missing_tokens
+from hublake.operators import (
+    audit, dimensions, enrich, files, quality, reports, restate, synthetic)
+from hublake.plans import corrections, star_schema
 from hublake.plans import feed as feed_plan
 from hublake.plans import dimensions as dim_plan
 from hublake.plans import load as load_plan
 from hublake.plans.warehouse import Warehouse
+from hublake.schemas import LANDING_COLUMNS
 from hublake.session import ensure_checkpoint_dir, scratch_folder
+from hublake.sources.landing_csv import landing_from_csv_folder
+from hublake.sources.text_files import write_text_files
 from hublake.streaming import ingest
 from hublake.sources.tables import (
-    LandingSource, landing_from_tables, read_table, stored_from_tables)
+    MALFORMED, LandingSource, landing_from_tables, read_table, stored_from_tables)
 
 # Clock reading stamped on audit rows by the jobs below, so reruns compare
 # equal; a production run passes its own start time.
@@ -88,11 +94,21 @@ def add_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.add_lineage(files.accepted_files(_pending_detail(spark, folder)))
 
 
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the depots' CSV texts as files of their names and read the folder's lines back."""
+    landing = scratch_folder(spark, "depot-files")
+    write_text_files(read_table(spark, folder, "landing_csv"), landing)
+    lines = landing_from_csv_folder(spark, landing).lines
+    return lines.select("source_file", "line_no",
+                        *[null_missing_tokens(F.col(c)).alias(c) for c in LANDING_COLUMNS],
+                        F.col(MALFORMED).isNotNull().alias("malformed"))
+
+
 # -- line rules ----------------------------------------------------------------
 
 def scan_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of accepted pending files, by column name, missing tokens as null."""
-    return _scanned(spark, folder).drop("_landed_at")
+    return _scanned(spark, folder).drop("_landed_at", MALFORMED)
 
 
 def dedup_shipments(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,9 +334,9 @@ def region_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- jobs that write --------------------------------------------------------------
 
-def _warehouse_over(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
+def _warehouse_over(spark: SparkSession, folder: str, purpose: str, with_quarantine: bool = False) -> Warehouse:
     """A warehouse writing under a new shared scratch folder, over the stored tables."""
-    return Warehouse(spark, scratch_folder(spark, purpose), base=stored_from_tables(spark, folder))
+    return Warehouse(spark, scratch_folder(spark, purpose), base=stored_from_tables(spark, folder, with_quarantine))
 
 
 def load_shipments(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,6 +356,54 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     return wh.fact()
 
 
+def _merged_dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Warehouse and carrier dimension with their change rows merged in."""
+    return apply_warehouse_changes(spark, folder), apply_carrier_changes(spark, folder)
+
+
+def restate_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Point stored shipments at the dimension versions valid on their ship dates; return the changes."""
+    return corrections.restate_fact_keys(_warehouse_over(spark, folder, "keys"), *_merged_dimensions(spark, folder))
+
+
+def restate_usd_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct stored US dollar costs by the present rates; return the changes."""
+    return corrections.restate_usd_costs(_warehouse_over(spark, folder, "costs"))
+
+
+def release_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load quarantined lines that merged master data makes good; return their fact rows."""
+    wh = _warehouse_over(spark, folder, "release", with_quarantine=True)
+    return corrections.release_quarantine(wh, *_merged_dimensions(spark, folder))
+
+
+def create_star_schema(spark: SparkSession, folder: str, namespace: str = "hublake_star") -> DataFrame:
+    """Publish the warehouse as catalog tables; return what each column of each table holds."""
+    wh = _warehouse_over(spark, folder, "star", with_quarantine=True)
+    star_schema.publish(wh, namespace)
+    return star_schema.contents(spark, namespace)
+
+
+def verify_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments of loaded files whose landing line no longer agrees with the stored fact."""
+    stored, landing = stored_from_tables(spark, folder), _landing(spark, folder)
+    loaded = files.shipment_files(landing.files).join(stored.ledger.select("file_name"), "file_name", "left_semi")
+    complete = loaded.filter(F.size(files.missing_required(F.col("header"))) == 0)
+    return restate.verify_loaded_files(landing.lines, complete, stored.fact, stored.warehouse_dim, stored.carrier_dim)
+
+
+def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the depots' CSV texts to a folder, load it as a stream and return the loaded fact rows."""
+    wh = _warehouse_over(spark, folder, "depots")
+    landing = wh.path("depot_files")
+    write_text_files(read_table(spark, folder, "landing_csv"), landing)
+    query = ingest.start_folder_ingest_stream(
+        spark, landing, wh, checkpoint=wh.path("_stream_checkpoint"), clock=lambda: DEFAULT_RUN_TIME,
+        arrival_order=False)
+    query.awaitTermination()
+    return ingest.streamed_fact(wh)
+
+
 def apply_carrier_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge carrier change rows into the carrier dimension; write and return it."""
     path = scratch_folder(spark, "carrier-dim")

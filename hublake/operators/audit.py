@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hublake.operators.quality import AUTOCORRECTED, LOADED, QUARANTINED, REJECTED
 from hublake.schemas import FACT_COLUMNS, FACT_TEXT_LIMITS, LANDING_COLUMNS
 from hublake.session import write_once
+from hublake.sources.tables import MALFORMED
 
 
 def run_time_literal(run_time: dt.datetime) -> Column:
@@ -68,7 +69,7 @@ def raw_row_json(header: Column) -> Column:
 
 def quarantine_rows(classified: DataFrame, accepted: DataFrame,
                     run_time: dt.datetime) -> DataFrame:
-    """Quarantined lines with their reason and raw values as JSON.
+    """Quarantined lines with their reason and raw values as JSON; malformed ones as their text.
 
     The header of each line's file comes from the accepted-file list (one
     row per file), joined to the quarantined lines only.
@@ -77,7 +78,8 @@ def quarantine_rows(classified: DataFrame, accepted: DataFrame,
                               F.col("header").alias("_header"))
     return (classified.filter(F.col("outcome") == QUARANTINED)
             .join(headers, "source_file", "left")
-            .select("shipment_id", "reason", raw_row_json(F.col("_header")).alias("raw_row"),
+            .select("shipment_id", "reason",
+                    F.coalesce(F.col(MALFORMED), raw_row_json(F.col("_header"))).alias("raw_row"),
                     "source_file", run_time_literal(run_time).alias("quarantined_at")))
 
 

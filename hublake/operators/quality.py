@@ -30,6 +30,7 @@ from hublake.functions.text import (
 from hublake.operators.enrich import normalize_currency
 from hublake.schemas import FACT_SCHEMA, LANDING_COLUMNS
 from hublake.session import write_once
+from hublake.sources.tables import MALFORMED
 
 AUTOCORRECTED = "autocorrected"
 REJECTED = "rejected"
@@ -50,9 +51,10 @@ def scan_lines_detail(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     files = accepted.select(F.col("file_name").alias("source_file"),
                             F.col("landed_at").alias("_landed_at"))
+    malformed = F.col(MALFORMED) if MALFORMED in lines.columns else F.lit(None).cast("string").alias(MALFORMED)
     return lines.join(files, "source_file", "inner").select(
         *[null_missing_tokens(F.col(c)).alias(c) for c in LANDING_COLUMNS],
-        "source_file", "line_no", "_landed_at")
+        "source_file", "line_no", malformed, "_landed_at")
 
 
 def scan_landing_csv(lines: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -262,6 +264,13 @@ def resolve_outcomes(flagged: DataFrame, committed_fact: DataFrame,
     return assign_outcome(mark_id_conflicts(flagged, committed_fact, arrival_order))
 
 
+def malformed_lines(scanned_detail: DataFrame) -> DataFrame:
+    """Lines with more fields than their header: quarantined, and part of no other rule."""
+    return (scanned_detail.filter(F.col(MALFORMED).isNotNull())
+            .select("*", F.lit(QUARANTINED).alias("outcome"), F.lit("malformed_line").alias("reason"),
+                    F.lit(None).cast("string").alias("conflict_file")))
+
+
 def classify_lines(scanned_detail: DataFrame, warehouse_dim: DataFrame,
                    carrier_dim: DataFrame, committed_fact: DataFrame,
                    arrival_order: bool = False) -> DataFrame:

@@ -29,13 +29,13 @@ from hublake.functions.ordering import with_sequence
 from hublake.operators import audit, enrich, files, quality, reports
 from hublake.plans import id_index
 from hublake.plans.warehouse import MONTHLY_DELTA, RUN_COL, Warehouse, new_run_id
-from hublake.sources.tables import LandingSource
+from hublake.sources.tables import MALFORMED, LandingSource
 
 # Columns of a classified line kept in the run's staging table.
 _STAGED = ["shipment_id", "order_id", "customer_id", "shipment_date", "warehouse",
            "origin_city", "destination_city", "carrier", "vehicle_type", "weight_kg",
            "distance_km", "shipping_cost", "status", "currency_code", "exception_flag",
-           "source_file", "line_no", "outcome", "reason", "conflict_file"]
+           "source_file", "line_no", MALFORMED, "outcome", "reason", "conflict_file"]
 
 STEPS = ("stage", "fact", "quarantine", "summary", "ids", "ledger")
 
@@ -65,18 +65,21 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     after which the run stops with ``LoadStopped``, to rehearse recovery.
     """
     spark = warehouse.spark
-    run_id = new_run_id(run_time)
+    run_id = new_run_id()
     run_col = F.lit(run_id).alias(RUN_COL)
 
     pending = files.pending_files_detail(landing.files, None, warehouse.ledger())
     accepted = files.accepted_files(pending)
     rejected = files.reject_incomplete_files(pending)
     scanned = quality.scan_lines_detail(landing.lines, accepted)
-    flagged = quality.flag_lines(scanned, warehouse.warehouse_dim(), warehouse.carrier_dim())
+    whole = scanned.filter(F.col(MALFORMED).isNull())
+    flagged = quality.flag_lines(whole, warehouse.warehouse_dim(), warehouse.carrier_dim())
     flagged_path = warehouse.run_path(run_id, "flagged_lines")
     flagged.write.mode("errorifexists").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
     staged = quality.resolve_outcomes(flagged, warehouse.stored_ids(), arrival_order).select(*_STAGED)
+    if MALFORMED in landing.lines.columns:
+        staged = staged.unionByName(quality.malformed_lines(scanned).select(*_STAGED))
     # The accepted file list is tiny; pin it with the staged lines so every
     # output below refers to the same set of files.
     accepted_path = warehouse.run_path(run_id, "accepted_files")

@@ -6,6 +6,7 @@ Tables written by this library live under ``root`` as Parquet folders:
 * ``shipment_quarantine/``  quarantined lines, partitioned by ``load_batch_id``;
 * ``dq_runs/``              one data-quality row per loaded file and run;
 * ``load_ledger/``          one row per loaded file: the commit record;
+* ``file_versions/``        which run's rows of a file count, after a replacement;
 * ``runs/<run>/``           per-run staging (classified lines).
 
 Every written row carries the ``load_run_id`` of the run that wrote it, and
@@ -15,6 +16,11 @@ so output of a run that stopped before its ledger append is invisible, never
 blocks its own reload and never needs deleting; ``uncommitted_runs`` lists it
 for clean-up by an operator.
 
+Stored rows can be replaced, a file at a time (``replace_files``): its new rows are
+written under a new run, and one append to ``file_versions`` then makes that run's
+rows of the file the ones that count, in all tables it names at once. Files that
+nothing replaces keep their rows as they lie. Old rows stay on disk, out of sight.
+
 With ``id_index`` set (a catalog table built by ``plans.id_index``), the
 load checks new ids against that bucketed index instead of the fact.
 
@@ -26,14 +32,17 @@ their source file is in the base ledger.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from hublake.operators.audit import committed_shipments
+from hublake.operators.enrich import batch_id
 from hublake.plans.id_index import committed_ids
 from hublake.schemas import (
     DQ_RUN_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, LEDGER_SCHEMA, QUARANTINE_SCHEMA, RUN_COL)
@@ -58,9 +67,22 @@ STORED_SCHEMAS = {
 }
 
 
-def new_run_id(run_time: dt.datetime) -> str:
-    """Unique id of one load attempt (time-ordered, then random)."""
-    return f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+# Column that names a row's file, by table.
+FILE_COLUMNS = {"shipment_fact": "source_file", "shipment_quarantine": "source_file",
+                "dq_runs": "source_file", "load_ledger": "file_name"}
+PARTITIONED = {"shipment_fact", "shipment_quarantine"}
+
+VERSION_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("table_name", "file_key", RUN_COL)])
+
+
+def new_run_id() -> str:
+    """Unique id of one run; later runs have greater ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def file_key(name: str | Column) -> Column:
+    """A file name as versions list it; rows without a file share one key."""
+    return F.coalesce(F.col(name) if isinstance(name, str) else name, F.lit(""))
 
 
 @dataclass
@@ -91,6 +113,31 @@ class Warehouse:
     def _ledger_written(self) -> DataFrame:
         return self.read_written("load_ledger")
 
+    def versions(self, table: str) -> DataFrame | None:
+        """The run whose rows count for each replaced file of ``table``: file_key, load_run_id."""
+        try:
+            stored = self.spark.read.schema(VERSION_SCHEMA).parquet(self.path("file_versions"))
+        except AnalysisException:
+            return None
+        return stored.filter(F.col("table_name") == table).groupBy("file_key").agg(F.max(RUN_COL).alias(RUN_COL))
+
+    def _current(self, table: str, own: DataFrame, base: DataFrame | None) -> DataFrame:
+        """``own`` and ``base`` rows with replaced files reduced to the rows that replaced them."""
+        columns = [f.name for f in STORED_SCHEMAS[table].fields if f.name != RUN_COL]
+        versions = self.versions(table)
+        if versions is not None:
+            key = file_key(FILE_COLUMNS[table])
+            replaced = versions.select("file_key")
+            own = own.withColumn("file_key", key).join(replaced, "file_key", "left_anti").unionByName(
+                self.read_written(table).withColumn("file_key", key).join(versions, ["file_key", RUN_COL], "left_semi"))
+            if base is not None:
+                base = base.withColumn("file_key", key).join(replaced, "file_key", "left_anti")
+        if base is None:
+            return own.select(*columns)
+        if "load_batch_id" in columns and "load_batch_id" not in base.columns:
+            base = base.withColumn("load_batch_id", batch_id(F.col("source_file")))
+        return base.select(*columns).unionByName(own.select(*columns))
+
     def committed_written(self, table: str, file_col: str = "source_file") -> DataFrame:
         """Rows this library wrote to ``table`` whose (file, run) the ledger commits."""
         keys = self._ledger_written().select(
@@ -99,34 +146,44 @@ class Warehouse:
 
     # -- committed views ------------------------------------------------------
     def ledger(self) -> DataFrame:
-        cols = [f.name for f in LEDGER_SCHEMA.fields]
-        own = self._ledger_written().select(*cols)
-        return own if self.base is None else self.base.ledger.select(*cols).unionByName(own)
+        return self._current("load_ledger", self._ledger_written(), self.base and self.base.ledger)
 
     def fact(self) -> DataFrame:
         """Committed fact rows, base and written."""
-        own = self.committed_written("shipment_fact", "source_file").select(*FACT_COLUMNS)
+        if self.versions("shipment_fact") is not None:
+            return committed_shipments(self.fact_with_unfinished(), self.ledger())
+        own = self.committed_written("shipment_fact").select(*FACT_COLUMNS)
         if self.base is None:
             return own
-        base_names = self.base.ledger.select(F.col("file_name").alias("source_file"))
-        base = self.base.fact.join(base_names, "source_file", "left_semi").select(*FACT_COLUMNS)
-        return base.unionByName(own)
+        return committed_shipments(self.base.fact, self.base.ledger).unionByName(own)
 
     def stored_ids(self) -> DataFrame:
         """(shipment_id, source_file) of committed fact rows, from the id index if set."""
-        if self.id_index:
+        if self.id_index and self.versions("shipment_fact") is None:
             return committed_ids(self, self.id_index)
         return self.fact().select("shipment_id", "source_file")
 
     def fact_with_unfinished(self) -> DataFrame:
-        """Every stored fact row, committed or not (for finding unfinished batches)."""
-        own = self.read_written("shipment_fact").select(*FACT_COLUMNS)
-        return own if self.base is None else self.base.fact.select(*FACT_COLUMNS).unionByName(own)
+        """Every stored fact row, but those of runs that a later one made up for.
+
+        A file that a stopped run left half written counts with its last run's rows, and a
+        committed file with those that the ledger commits.
+        """
+        written = self.read_written("shipment_fact")
+        ledger = self._ledger_written().select(F.col("file_name").alias("source_file"), RUN_COL)
+        last = (written.select("source_file", RUN_COL).distinct()
+                .join(ledger.select("source_file"), "source_file", "left_anti")
+                .groupBy("source_file").agg(F.max(RUN_COL).alias(RUN_COL)))
+        own = written.join(ledger.unionByName(last), ["source_file", RUN_COL], "left_semi")
+        base = self.base and self.base.fact
+        if base is not None:  # loading a file makes up for what an older run left of it
+            base = base.withColumn("_key", file_key("source_file")).join(
+                ledger.select(F.col("source_file").alias("_key")), "_key", "left_anti")
+        return self._current("shipment_fact", own, base).select(*FACT_COLUMNS)
 
     def dq_runs(self) -> DataFrame:
         cols = [f.name for f in DQ_RUN_SCHEMA.fields]
-        own = self.committed_written("dq_runs", "source_file").select(*cols)
-        return own if self.base is None else self.base.dq_runs.select(*cols).unionByName(own)
+        return self._current("dq_runs", self.committed_written("dq_runs"), self.base and self.base.dq_runs).select(*cols)
 
     def dq_runs_any(self) -> DataFrame:
         """All dq rows ever written (run ids are never reused, committed or not)."""
@@ -136,7 +193,11 @@ class Warehouse:
 
     def quarantine(self) -> DataFrame:
         cols = [f.name for f in QUARANTINE_SCHEMA.fields]
-        return self.committed_written("shipment_quarantine", "source_file").select(*cols)
+        base = self.base and self.base.quarantine
+        if base is not None:
+            names = self.base.ledger.select(F.col("file_name").alias("source_file"))
+            base = base.join(names, "source_file", "left_semi")
+        return self._current("shipment_quarantine", self.committed_written("shipment_quarantine"), base).select(*cols)
 
     def carrier_dim(self) -> DataFrame:
         if self.carrier_dim_path:
@@ -183,3 +244,17 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(table))
+
+    def replace_files(self, files: DataFrame, tables: dict[str, DataFrame]) -> None:
+        """Make ``tables`` (name to rows) all that these tables hold of ``files`` (file_key).
+
+        The rows are written first. A single small file then switches readers over, so a
+        stop at any point leaves either the old rows or the new ones, in all tables.
+        """
+        run_id = new_run_id()
+        for table, rows in tables.items():
+            self.append(table, rows.withColumn(RUN_COL, F.lit(run_id)),
+                        partition_by="load_batch_id" if table in PARTITIONED else None)
+        names = F.explode(F.array(*[F.lit(t) for t in tables])).alias("table_name")
+        (files.select("file_key").distinct().select(names, "file_key", F.lit(run_id).alias(RUN_COL))
+         .coalesce(1).write.mode("append").parquet(self.path("file_versions")))

@@ -23,13 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
             raise first
 
 
+# Text of a line that has more fields than its file's header; null for all others.
+MALFORMED = "malformed"
+
+
 @dataclass(frozen=True)
 class LandingSource:
     """The landing folder as one run sees it.
 
     ``files``: one row per file (file_name, header, landed_at, size_bytes).
     ``lines``: one row per data line, all values as text, aligned by column
-    name, plus ``source_file`` and 1-based ``line_no``.
+    name, plus ``source_file`` and 1-based ``line_no``. It may have ``malformed``.
     """
 
     files: DataFrame
@@ -51,10 +55,12 @@ class StoredTables:
     dq_runs: DataFrame
     carrier_dim: DataFrame
     warehouse_dim: DataFrame
+    quarantine: DataFrame | None = None
 
 
-def stored_from_tables(spark: SparkSession, folder: str) -> StoredTables:
+def stored_from_tables(spark: SparkSession, folder: str, with_quarantine: bool = False) -> StoredTables:
     return StoredTables(
+        quarantine=read_table(spark, folder, "shipment_quarantine") if with_quarantine else None,
         fact=read_table(spark, folder, "shipment_fact"),
         ledger=read_table(spark, folder, "load_ledger"),
         dq_runs=read_table(spark, folder, "dq_runs"),

@@ -37,7 +37,7 @@ from hublake.operators import files as files_op
 from hublake.plans.load import load_shipments
 from hublake.plans.warehouse import MONTHLY_DELTA, RUN_COL, Warehouse
 from hublake.schemas import FACT_COLUMNS, LANDING_FILE_SCHEMA
-from hublake.sources.landing_csv import landing_from_file_list
+from hublake.sources.landing_csv import file_name_of_path, landing_from_file_list
 from hublake.sources.tables import LandingSource
 
 MONTHLY_BASE = "monthly_volume_base"
@@ -48,10 +48,10 @@ def _utc_now() -> dt.datetime:
 
 
 def process_arrivals(batch: DataFrame, lines: DataFrame, warehouse: Warehouse,
-                     run_time: dt.datetime) -> None:
+                     run_time: dt.datetime, arrival_order: bool = True) -> None:
     """Load the files of one micro-batch."""
     load_shipments(LandingSource(files=batch, lines=lines), warehouse, run_time,
-                   arrival_order=True)
+                   arrival_order=arrival_order)
 
 
 def ensure_base_summary(warehouse: Warehouse) -> None:
@@ -89,12 +89,15 @@ def start_folder_ingest_stream(spark: SparkSession, landing_folder: str,
                                warehouse: Warehouse, checkpoint: str,
                                available_now: bool = True,
                                clock: Callable[[], dt.datetime] = _utc_now,
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None,
+                               arrival_order: bool = True) -> StreamingQuery:
     """Start the ingest stream directly over a folder of landing CSV files.
 
     New files are picked up with the ``binaryFile`` stream selecting only
     path, time and size (no content is read); each micro-batch reads its
-    files' headers and lines with the CSV landing reader and runs the load.
+    files' headers and lines with the CSV landing reader and runs the load. Files that
+    arrive in the order of their names can go without ``arrival_order``: of files that
+    share an id in one micro-batch, the first by name then loads it.
     """
     ensure_base_summary(warehouse)
     reader = spark.readStream.format("binaryFile").schema(
@@ -106,12 +109,12 @@ def start_folder_ingest_stream(spark: SparkSession, landing_folder: str,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         listing = batch.select(
             "path",
-            F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+            file_name_of_path(F.col("path")).alias("file_name"),
             F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
             F.col("length").alias("size_bytes"))
         landing = landing_from_file_list(spark, listing,
                                          name_filter=files_op.is_shipment_file(F.col("file_name")))
-        process_arrivals(landing.files, landing.lines, warehouse, clock())
+        process_arrivals(landing.files, landing.lines, warehouse, clock(), arrival_order)
 
     writer = (arrivals.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -142,6 +145,8 @@ def _written_summary(warehouse: Warehouse, table: str) -> DataFrame | None:
 
 def live_monthly_volume(warehouse: Warehouse) -> DataFrame:
     """monthly_summary over the committed base fact plus every committed run, batch or stream."""
+    if warehouse.versions("shipment_fact") is not None:  # some stored rows were replaced
+        return reports.monthly_summary(warehouse.fact())
     base = _written_summary(warehouse, MONTHLY_BASE)
     if base is None and warehouse.base is not None:
         base = reports.monthly_summary(committed_base_fact(warehouse))
