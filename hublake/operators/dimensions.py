@@ -19,13 +19,18 @@ from hublake.functions.ordering import with_sequence
 CALENDAR_START = dt.date(2026, 7, 1)
 CALENDAR_END = dt.date(2026, 7, 31)
 
+# Columns a change row needs. A warehouse may go without a name or region for a while.
+CARRIER_REQUIRED = ["carrier_id", "carrier_name", "service_tier", "valid_from"]
+WAREHOUSE_REQUIRED = ["warehouse_id", "valid_from"]
+
 
 def apply_dimension_changes(dim: DataFrame, changes: DataFrame, id_col: str,
-                            key_col: str, attr_cols: list[str]) -> DataFrame:
+                            key_col: str, attr_cols: list[str],
+                            required: list[str]) -> DataFrame:
     """Merge master change rows into a versioned dimension.
 
-    * A change without an id or a valid_from cannot form a version and is
-      skipped.
+    * A change without a value in one of the ``required`` columns cannot
+      form a version and is left out (``incomplete_changes`` lists those).
     * A change whose (id, valid_from) already exists is ignored, whatever its
       other values, so replaying changes adds nothing.
     * Among the remaining rows for one (id, valid_from) the greatest
@@ -36,7 +41,7 @@ def apply_dimension_changes(dim: DataFrame, changes: DataFrame, id_col: str,
       starts; the last is open and current. Incoming is_current is ignored.
     """
     stored_keys = dim.select(F.col(id_col).alias("_sid"), F.col("valid_from").alias("_sfrom")).distinct()
-    usable = changes.where(F.col(id_col).isNotNull() & F.col("valid_from").isNotNull())
+    usable = changes.dropna(subset=required)
     fresh = usable.join(
         stored_keys,
         (F.col(id_col) == F.col("_sid")) & (F.col("valid_from") == F.col("_sfrom")),
@@ -57,14 +62,20 @@ def apply_dimension_changes(dim: DataFrame, changes: DataFrame, id_col: str,
             .select(key_col, id_col, *attr_cols, "valid_from", "valid_to", "is_current"))
 
 
+def incomplete_changes(changes: DataFrame, required: list[str]) -> DataFrame:
+    """Change rows that lack a value every version needs, with the names of the ``missing`` columns."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
+    return changes.withColumn("missing", missing).filter(F.size("missing") > 0)
+
+
 def apply_carrier_changes(carrier_dim: DataFrame, carrier_changes: DataFrame) -> DataFrame:
     return apply_dimension_changes(carrier_dim, carrier_changes, "carrier_id", "carrier_key",
-                                   ["carrier_name", "service_tier"])
+                                   ["carrier_name", "service_tier"], CARRIER_REQUIRED)
 
 
 def apply_warehouse_changes(warehouse_dim: DataFrame, warehouse_changes: DataFrame) -> DataFrame:
     return apply_dimension_changes(warehouse_dim, warehouse_changes, "warehouse_id",
-                                   "warehouse_key", ["warehouse_name", "region"])
+                                   "warehouse_key", ["warehouse_name", "region"], WAREHOUSE_REQUIRED)
 
 
 def dimension_history_problems(dim: DataFrame, dimension: str, id_col: str,

@@ -34,13 +34,15 @@ VALIDATE_DIMENSION_HISTORY_SQL = (
     + _history_sql("warehouse", "warehouse_id", "warehouse_key", "warehouse_dim"))
 
 
-def _merge_sql(dim: str, changes: str, id_col: str, key_col: str, attrs: list[str]) -> str:
+def _merge_sql(dim: str, changes: str, id_col: str, key_col: str, attrs: list[str],
+                         required: list[str]) -> str:
     a = ", ".join(attrs)
+    complete = " AND ".join(f"c.{c} IS NOT NULL" for c in required)
     picks = ", ".join(f"arg_max({c}, (source_file, line_no)) AS {c}" for c in attrs)
     return f"""
     WITH fresh AS (
       SELECT * FROM {changes} c
-      WHERE c.{id_col} IS NOT NULL AND c.valid_from IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d
+      WHERE {complete} AND NOT EXISTS (SELECT 1 FROM {dim} d
                         WHERE d.{id_col} = c.{id_col} AND d.valid_from = c.valid_from)
     ),
     winners AS (
@@ -67,6 +69,8 @@ def _merge_sql(dim: str, changes: str, id_col: str, key_col: str, attrs: list[st
 
 
 APPLY_CARRIER_CHANGES_SQL = _merge_sql("carrier_dim", "carrier_changes", "carrier_id",
-                                       "carrier_key", ["carrier_name", "service_tier"])
+                                       "carrier_key", ["carrier_name", "service_tier"],
+                                                 ["carrier_id", "carrier_name", "service_tier", "valid_from"])
 APPLY_WAREHOUSE_CHANGES_SQL = _merge_sql("warehouse_dim", "warehouse_changes", "warehouse_id",
-                                         "warehouse_key", ["warehouse_name", "region"])
+                                         "warehouse_key", ["warehouse_name", "region"],
+                                                   ["warehouse_id", "valid_from"])

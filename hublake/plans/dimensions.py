@@ -19,11 +19,19 @@ def write_merged_dimension(merged: DataFrame, path: str) -> DataFrame:
     return merged.sparkSession.read.parquet(path)
 
 
+def _report_incomplete(changes: DataFrame, required: list[str], path: str) -> None:
+    """Write the change rows left out for missing values beside the dimension."""
+    (dimensions.incomplete_changes(changes, required)
+     .write.mode("errorifexists").parquet(f"{path.rstrip('/')}_changes_left_out"))
+
+
 def merge_carrier_changes(carrier_dim: DataFrame, changes: DataFrame, path: str) -> DataFrame:
+    _report_incomplete(changes, dimensions.CARRIER_REQUIRED, path)
     return write_merged_dimension(dimensions.apply_carrier_changes(carrier_dim, changes), path)
 
 
 def merge_warehouse_changes(warehouse_dim: DataFrame, changes: DataFrame, path: str) -> DataFrame:
+    _report_incomplete(changes, dimensions.WAREHOUSE_REQUIRED, path)
     return write_merged_dimension(dimensions.apply_warehouse_changes(warehouse_dim, changes), path)
 
 

@@ -75,6 +75,10 @@ PARTITIONED = {"shipment_fact", "shipment_quarantine"}
 VERSION_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("table_name", "file_key", RUN_COL)])
 
 
+# End of the ids of runs that replace files; a version commits them, not the ledger.
+REPLACING = "-replacing"
+
+
 def new_run_id() -> str:
     """Unique id of one run; later runs have greater ones."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
@@ -111,7 +115,8 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
 
     def _ledger_written(self) -> DataFrame:
-        return self.read_written("load_ledger")
+        """Ledger rows that loads appended."""
+        return self.read_written("load_ledger").filter(~F.col(RUN_COL).endswith(REPLACING))
 
     def versions(self, table: str) -> DataFrame | None:
         """The run whose rows count for each replaced file of ``table``: file_key, load_run_id."""
@@ -119,7 +124,10 @@ class Warehouse:
             stored = self.spark.read.schema(VERSION_SCHEMA).parquet(self.path("file_versions"))
         except AnalysisException:
             return None
-        return stored.filter(F.col("table_name") == table).groupBy("file_key").agg(F.max(RUN_COL).alias(RUN_COL))
+        latest = stored.filter(F.col("table_name") == table).groupBy("file_key").agg(F.max(RUN_COL).alias(RUN_COL))
+        loads = self._ledger_written().select(file_key("file_name").alias("_file"), F.col(RUN_COL).alias("_load"))
+        later = (F.col("file_key") == F.col("_file")) & (F.col("_load") > F.col(RUN_COL))
+        return latest.join(loads, later, "left_anti")  # a load after the replacement counts again
 
     def _current(self, table: str, own: DataFrame, base: DataFrame | None) -> DataFrame:
         """``own`` and ``base`` rows with replaced files reduced to the rows that replaced them."""
@@ -213,6 +221,9 @@ class Warehouse:
         """(load_run_id, load_batch_id, rows) of fact output no ledger row commits."""
         keys = self._ledger_written().select(
             F.col("file_name").alias("source_file"), F.col(RUN_COL))
+        versions = self.versions("shipment_fact")
+        if versions is not None:
+            keys = keys.unionByName(versions.withColumnRenamed("file_key", "source_file"))
         return (self.read_written("shipment_fact")
                 .join(keys, ["source_file", RUN_COL], "left_anti")
                 .groupBy(RUN_COL, "load_batch_id").agg(F.count(F.lit(1)).alias("rows")))
@@ -251,7 +262,7 @@ class Warehouse:
         The rows are written first. A single small file then switches readers over, so a
         stop at any point leaves either the old rows or the new ones, in all tables.
         """
-        run_id = new_run_id()
+        run_id = new_run_id() + REPLACING
         for table, rows in tables.items():
             self.append(table, rows.withColumn(RUN_COL, F.lit(run_id)),
                         partition_by="load_batch_id" if table in PARTITIONED else None)

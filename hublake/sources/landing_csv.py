@@ -140,8 +140,8 @@ def landing_from_file_list(spark: SparkSession, listing: DataFrame,
 
     ``name_filter``, a condition on file_name, limits which files are opened; others
     are listed without a header. A line with more fields than its file's header is
-    malformed: its values are null and ``malformed`` holds its text. Fields missing
-    at a line's end are null, and so are columns that the header lacks.
+    malformed: its values are null and ``malformed`` holds its text. Empty fields and
+    those missing at a line's end are null, and so are columns that the header lacks.
     """
     read = listing if name_filter is None else listing.filter(name_filter)
     paths = [r["path"] for r in read.select("path").distinct().collect()]
@@ -157,8 +157,8 @@ def landing_from_file_list(spark: SparkSession, listing: DataFrame,
     parsed = (records.withColumn("_fields", split_fields(F.col("_text"))).join(places, "source_file")
               .withColumn("_extra", F.size("_fields") > F.col("_width")))
     lines = parsed.select(
-        *[F.when(~F.col("_extra") & (F.col(f"_at_{c}") > 0), F.get("_fields", F.col(f"_at_{c}") - 1)).alias(c)
-          for c in LANDING_COLUMNS],
+        *[F.when(~F.col("_extra") & (F.col(f"_at_{c}") > 0),
+                 F.nullif(F.get("_fields", F.col(f"_at_{c}") - 1), F.lit(""))).alias(c) for c in LANDING_COLUMNS],
         "source_file", "line_no", F.when(F.col("_extra"), F.col("_text")).alias(MALFORMED))
     files = (listing.join(headers.withColumnRenamed("source_file", "file_name"), "file_name", "left")
              .withColumn("header", F.coalesce("header", F.array().cast("array<string>"))))

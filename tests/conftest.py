@@ -14,7 +14,8 @@ import pytest
 from hublake.session import build_session
 
 TABLES = ["shipment_landing", "landing_files", "shipment_fact", "carrier_dim",
-          "warehouse_dim", "carrier_changes", "warehouse_changes", "load_ledger", "dq_runs"]
+          "warehouse_dim", "carrier_changes", "warehouse_changes", "load_ledger", "dq_runs",
+          "shipment_quarantine", "landing_csv"]
 
 
 def data_root() -> str:

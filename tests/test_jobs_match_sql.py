@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from hublake import jobs
-from hublake.operators import audit_sql, dimensions_sql, quality_sql, reports_sql
+from hublake.operators import audit_sql, dimensions_sql, quality_sql, reports_sql, restate_sql
 
 from conftest import assert_same_rows, duck
 
@@ -58,6 +58,11 @@ CASES = [
     ("rule_breakdown", quality_sql.RULE_BREAKDOWN_SQL, None),
     ("landing_delays", quality_sql.LANDING_DELAYS_SQL, None),
     ("top_customers", reports_sql.TOP_CUSTOMERS_SQL, None),
+    ("apply_carrier_changes", dimensions_sql.APPLY_CARRIER_CHANGES_SQL, None),
+    ("restate_fact_keys", restate_sql.RESTATE_FACT_KEYS_SQL, None),
+    ("restate_usd_costs", restate_sql.RESTATE_USD_COSTS_SQL, None),
+    ("verify_loaded_files", restate_sql.VERIFY_LOADED_FILES_SQL, None),
+    ("release_quarantine", restate_sql.RELEASE_QUARANTINE_SQL, None),
 ]
 
 
