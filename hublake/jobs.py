@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hublake.functions.dates import parse_ship_timestamp
 from hublake.functions.text import null_missing_tokens
 from hublake.operators import (
-    audit, dimensions, enrich, files, quality, reports, restate, synthetic)
+    audit, dimensions, enrich, files, forecast, quality, reports, restate, synthetic)
 from hublake.plans import corrections, star_schema
 from hublake.plans import feed as feed_plan
 from hublake.plans import dimensions as dim_plan
@@ -377,6 +377,11 @@ def release_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.release_quarantine(wh, *_merged_dimensions(spark, folder))
 
 
+def reload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every loaded file that is still in the landing folder again; return the rows that replace theirs."""
+    return corrections.reload_files(_warehouse_over(spark, folder, "reload"), _landing(spark, folder), DEFAULT_RUN_TIME)
+
+
 def create_star_schema(spark: SparkSession, folder: str, namespace: str = "hublake_star") -> DataFrame:
     """Publish the warehouse as catalog tables; return what each column of each table holds."""
     wh = _warehouse_over(spark, folder, "star", with_quarantine=True)
@@ -494,6 +499,12 @@ def quarantine_by_reason_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.quarantine_by_reason_month(read_table(spark, folder, "shipment_quarantine"))
 
 
+def forecast_warehouse_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected shipments per warehouse and day over four weeks."""
+    return forecast.forecast_warehouse_volume(committed_shipments(spark, folder),
+                                              read_table(spark, folder, "warehouse_dim"))
+
+
 def uncommitted_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows left by stopped load runs, per run and file, for clean-up."""
     return audit.uncommitted_runs(read_table(spark, folder, "fact_writes"),

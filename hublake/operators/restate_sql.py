@@ -104,3 +104,15 @@ SELECT {", ".join(f"r.{c}" for c in FACT_COLUMNS if c not in ("source_file", "lo
        h.source_file, replace(h.source_file, '.csv', '') AS load_batch_id
 FROM ({LOAD_SHIPMENTS_SQL}) r JOIN held h ON h.file_name = r.source_file
 """
+
+RELOAD_FILES_SQL = f"""
+WITH again AS (
+  SELECT file_name FROM main.landing_files WHERE file_name IN (SELECT file_name FROM main.load_ledger)
+    AND starts_with(file_name, 'shipments_') AND ends_with(file_name, '.csv')
+    AND list_has_all(header, {REQUIRED_COLUMNS})
+),
+landing_files AS (SELECT * FROM main.landing_files WHERE file_name IN (SELECT file_name FROM again)),
+load_ledger AS (SELECT * FROM main.load_ledger WHERE file_name NOT IN (SELECT file_name FROM again)),
+shipment_fact AS (SELECT * FROM main.shipment_fact WHERE source_file NOT IN (SELECT file_name FROM again))
+SELECT * FROM ({LOAD_SHIPMENTS_SQL})
+"""

@@ -63,6 +63,7 @@ CASES = [
     ("restate_usd_costs", restate_sql.RESTATE_USD_COSTS_SQL, None),
     ("verify_loaded_files", restate_sql.VERIFY_LOADED_FILES_SQL, None),
     ("release_quarantine", restate_sql.RELEASE_QUARANTINE_SQL, None),
+    ("reload_files", restate_sql.RELOAD_FILES_SQL, None),
 ]
 
 
