@@ -31,7 +31,6 @@ their source file is in the base ledger.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
 from dataclasses import dataclass
