@@ -20,7 +20,7 @@ from hublake.functions.dates import parse_ship_timestamp
 from hublake.functions.text import null_missing_tokens
 from hublake.operators import (
     audit, dimensions, enrich, files, forecast, quality, reports, restate, synthetic)
-from hublake.plans import corrections, star_schema
+from hublake.plans import corrections, daily_export, star_schema
 from hublake.plans import feed as feed_plan
 from hublake.plans import dimensions as dim_plan
 from hublake.plans import load as load_plan
@@ -509,3 +509,10 @@ def uncommitted_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows left by stopped load runs, per run and file, for clean-up."""
     return audit.uncommitted_runs(read_table(spark, folder, "fact_writes"),
                                   read_table(spark, folder, "load_ledger"))
+
+
+def write_daily_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the committed shipments as one CSV file per ship day; return them as read back."""
+    target = scratch_folder(spark, "daily-csv")
+    daily_export.write_daily_csv(committed_shipments(spark, folder), target)
+    return daily_export.read_daily_csv(spark, target)

@@ -75,3 +75,8 @@ SELECT shipment_id, 'date_key', strftime(date_key, '%Y-%m-%d')
 FROM shipment_fact f, b
 WHERE date_key IS NOT NULL AND (date_key < b.lo OR date_key > b.hi)
 """
+
+DAILY_CSV_SQL = f"""
+SELECT 'shipments_' || coalesce(strftime(date_key, '%Y_%m_%d'), 'undated') || '.csv' AS file_name, *
+FROM ({COMMITTED_SHIPMENTS_SQL})
+"""

@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from hublake.session import local_path, ship_package
 
 
+def file_system(folder: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path of a folder given as a path or URI."""
+    plain = local_path(folder)
+    return pafs.FileSystem.from_uri(plain) if "://" in plain else (pafs.LocalFileSystem(), plain)
+
+
 def write_text_files(texts: DataFrame, folder: str) -> int:
     """Write each ``content`` as a UTF-8 file named ``file_name`` in ``folder``; return how many.
 
@@ -21,8 +27,7 @@ def write_text_files(texts: DataFrame, folder: str) -> int:
     ship_package(texts.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        plain = local_path(folder)
-        fs, root = pafs.FileSystem.from_uri(plain) if "://" in plain else (pafs.LocalFileSystem(), plain)
+        fs, root = file_system(folder)
         fs.create_dir(root, recursive=True)
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
