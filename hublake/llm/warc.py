@@ -27,6 +27,8 @@ MIN_SHARED_BYTES = 1000
 # Reads join records with smaller gaps than this, up to a size.
 MAX_GAP = 1 << 16
 MAX_READ = 1 << 23
+# Bytes of archives that one task reads.
+TASK_BYTES = 1 << 25
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
 INDEX_SCHEMA = "page_id long, file string, offset long, length long, url string, digest string"
@@ -95,8 +97,11 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> tupl
     fs.create_dir(path, recursive=True)
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     facts = pages.select(F.col("page_id").cast("long"), "url", body.alias("payload"), F.sha1(body).alias("digest"))
-    holders = (facts.filter(F.octet_length("payload") >= MIN_SHARED_BYTES).groupBy("digest")
-               .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    # Written first, so that the planner knows their size: while they are small they go to
+    # the pages, and no payload is shuffled to find copies.
+    holders = stage(facts.filter(F.octet_length("payload") >= MIN_SHARED_BYTES).groupBy("digest")
+                    .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).filter("n > 1").drop("n"),
+                    "warc-copies")
     linked = facts.join(holders, "digest", "left").withColumn(
         "refers_to", F.when(~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder"))).drop("holder")
 
@@ -141,7 +146,7 @@ def read_records(folder: str, selected: DataFrame, with_payload: bool = True) ->
 
     Returns page_id, url, record_type, refers_to, payload_bytes, payload_digest and,
     unless left out, the payload, which is null for revisits. Payloads are checked
-    against their digests.
+    against their digests. Each task reads about ``TASK_BYTES`` of the archives.
     """
     fields = [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
               ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
@@ -159,5 +164,7 @@ def read_records(folder: str, selected: DataFrame, with_payload: bool = True) ->
             yield pa.RecordBatch.from_pylist(found, schema=pa.schema(fields))
 
     ship_package(selected.sparkSession)
-    return (selected.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # The index is small, so the number of tasks follows the bytes that it points at.
+    size = selected.agg(F.sum("length")).first()[0] or 0
+    return (selected.select("file", "offset", "length").repartitionByRange(1 + size // TASK_BYTES, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(run, schema))

@@ -216,6 +216,16 @@ def test_archives_round_trip(spark):
         assert row.payload == (None if revisit else payload)
 
 
+def test_reading_tasks_follow_the_bytes_of_the_archives(spark, monkeypatch):
+    pages = spark.createDataFrame([(i, None, f"{i} " * 500) for i in range(200)], "page_id long, url string, html string")
+    folder, index = warc.write_archives(pages)
+    size = sum(r.length for r in index.collect())
+    monkeypatch.setattr(warc, "TASK_BYTES", size // 5)
+    found = warc.read_records(folder, index)
+    assert found.rdd.getNumPartitions() >= 5
+    assert {r.page_id: r.payload.decode() for r in found.collect()} == {r.page_id: r.html for r in pages.collect()}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = random.Random(7)
     rows = [(i, [rng.randint(-99, 99) for _ in range(8)]) for i in range(600)]
