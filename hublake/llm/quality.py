@@ -1,7 +1,8 @@
 """Line-first quality rules.
 
-Rules judge each line of a document first: decorated words, navigation bars
-and boilerplate phrases. Lines that fail are removed, and a document that
+Rules judge each line of a document first: one for punctuation (decorated words),
+one for navigation (menus, in a line or with a line for each entry) and one for
+boilerplate (phrases of four languages). Lines that fail are removed, and a document that
 loses too much of its text this way is rejected. Word statistics of the whole
 text reject documents that are too short or mostly repeated phrases.
 
@@ -21,18 +22,40 @@ from hublake.llm.text import words
 # Characters counted as symbols.
 SYMBOLS = "#*$%&|<>"
 
-# Phrases that mark a line as site boilerplate, in lower case.
-BOILERPLATE = (
-    "all rights reserved", "accept cookies", "we use cookies", "privacy policy",
-    "terms of service", "terms of use", "enable javascript", "to our newsletter",
-    "skip to content", "back to top",
-)
-
-# Marks that decorate words (***, !!) or separate menu entries (|, »), and the
-# number of them per character, and per line, from which a line fails.
-MARKS = "#*$%&<>!?|»·"
-MARKS_PER_CHAR = 0.05
-MIN_MARKS = 3
+# Marks that decorate words when doubled at their end (SALE!! NOW***), or fill a line on their own.
+MARKS = r"#*$%&!?<>~_^|"
+RULES = MARKS + r"=+\-·•"
+# Marks that separate menu entries when they stand alone.
+SEPARATORS = "|»·›•>"
+# Entries have so many words at most, and so many in a row, or lines of one each, make a menu.
+ENTRY_WORDS = 3
+BAR_ENTRIES = 3
+MENU_LINES = 5
+
+# Labels of links that say nothing about a page, by language. A line made of them only is boilerplate.
+LINK_LABELS = {
+    "en": ("privacy policy", "terms of service", "terms of use", "cookie settings", "skip to content",
+           "back to top", "contact us", "read more"),
+    "de": ("datenschutz", "datenschutzerklärung", "impressum", "nutzungsbedingungen", "cookie-einstellungen",
+           "zum inhalt springen", "nach oben", "kontakt", "weiterlesen"),
+    "fr": ("mentions légales", "politique de confidentialité", "conditions d'utilisation", "gérer les cookies",
+           "aller au contenu", "haut de page", "nous contacter", "lire la suite"),
+    "es": ("aviso legal", "política de privacidad", "términos de uso", "condiciones de uso",
+           "configuración de cookies", "ir al contenido", "volver arriba", "leer más"),
+}
+# Statements that sites repeat on their pages, by language. A short line with one of them is boilerplate.
+SITE_STATEMENTS = {
+    "en": ("all rights reserved", "site uses cookies", "accept all cookies", "we use cookies to",
+           "enable javascript", "subscribe to our newsletter"),
+    "de": ("alle rechte vorbehalten", "website verwendet cookies", "alle cookies akzeptieren",
+           "wir verwenden cookies", "aktivieren sie javascript", "newsletter abonnieren"),
+    "fr": ("tous droits réservés", "site utilise des cookies", "accepter tous les cookies",
+           "nous utilisons des cookies", "activer javascript", "abonnez-vous à notre newsletter"),
+    "es": ("todos los derechos reservados", "sitio utiliza cookies", "sitio web utiliza cookies",
+           "aceptar todas las cookies", "utilizamos cookies", "activar javascript", "suscríbete a nuestro boletín"),
+}
+# Longer lines are text, whatever phrase they hold.
+BOILERPLATE_CHARS = 300
 
 # The largest share of its characters that a document may lose with its lines.
 MAX_LOST_TEXT = 0.5
@@ -42,24 +65,45 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 
-def passing_lines(lines: str) -> Column:
-    """The lines that punctuation, navigation and boilerplate rules leave, in order.
+def _decorated(line: Column) -> Column:
+    """Punctuation rule: marks alone, or at least two words, and half of all, that end in doubled marks."""
+    doubled = F.regexp_count(line, F.lit(rf"([{MARKS}])\1(?=[.,;:]?(?!\S))"))
+    return (((doubled >= 2) & (doubled * 2 >= F.size(words(line))))
+            | (line.rlike(rf"^[\s{RULES}]+$") & (F.length(F.trim(line)) >= 3)))
+
+
+def _menu_bar(line: Column) -> Column:
+    """Navigation rule for one line: short entries between separators. Table rows start with one and stay."""
+    between = F.regexp_count(line, F.lit(rf"(?<=\s)[{SEPARATORS}](?=\s)"))
+    return ((between >= BAR_ENTRIES - 1) & ~F.ltrim(line).startswith("|")
+            & (F.size(words(line)) - between <= (between + 1) * ENTRY_WORDS))
+
+
+def _in_menu(lines: Column) -> Column:
+    """Navigation rule over lines: 'x' for each line of a run of capitalised entries without end marks."""
+    entry = rf"^\s*\p{{Lu}}\S*(?:[ \t]+\S+){{0,{ENTRY_WORDS - 1}}}(?<=[\p{{L}}\p{{N}}])\s*$"
+    kinds = F.array_join(F.transform(lines, lambda line: F.when(line.rlike(entry), "m").otherwise(".")), "")
+    near = "|".join(f"(?<=m{{{i}}})m(?=m{{{MENU_LINES - 1 - i}}})" for i in range(MENU_LINES))
+    return F.split(F.regexp_replace(kinds, near, "x"), "")
+
+
+def _boilerplate(line: Column) -> Column:
+    """Boilerplate rule: a short line of link labels only, or with a statement that sites repeat."""
+    labels = "|".join(sorted((x for of in LINK_LABELS.values() for x in of), key=len, reverse=True))
+    gap = r"[^\p{L}\p{N}]"
+    lower = F.lower(line)
+    found = lower.rlike(rf"^{gap}*(?:(?:{labels})(?:{gap}+|$))+$")
+    for phrase in (x for of in SITE_STATEMENTS.values() for x in of):
+        found = found | lower.contains(phrase)
+    return (F.length(line) <= BOILERPLATE_CHARS) & found
 
-    Punctuation and navigation: a line fails by marks on or between its words,
-    three or more and at least one for every twenty characters. Boilerplate:
-    it fails by one of the fixed phrases.
-    """
-    def measured(line: Column) -> Column:
-        return F.struct(line.alias("line"), F.lower(line).alias("lower"),
-                        F.length(F.regexp_replace(line, f"[^{MARKS}]+", "")).alias("marks"))
 
-    def passes(m: Column) -> Column:
-        few = m["marks"] < F.greatest(F.lit(float(MIN_MARKS)), F.length(m["line"]) * MARKS_PER_CHAR)
-        for phrase in BOILERPLATE:
-            few = few & ~m["lower"].contains(phrase)
-        return few
+def passing_lines(lines: Column) -> Column:
+    """The lines that the punctuation, navigation and boilerplate rules leave, in order."""
+    def passing(line: Column, menu: Column) -> Column:
+        return F.when(~((menu == "x") | _decorated(line) | _menu_bar(line) | _boilerplate(line)), line)
 
-    return F.transform(F.filter(F.transform(lines, measured), passes), lambda m: m["line"])
+    return F.filter(F.zip_with(lines, _in_menu(lines), passing), lambda line: line.isNotNull())
 
 
 def _window_keys(hashes: str, high: str) -> Column:
@@ -109,7 +153,7 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     counted = sized.select(
         "doc", "t", "w", "lines", "n", "high", _window_keys("hashes", "high").alias("keys"),
         F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("filled"),
-        passing_lines("lines").alias("good"))
+        passing_lines(F.col("lines")).alias("good"))
     measured = counted.select(
         "doc", F.col("n").cast("long").alias("n_words"),
         F.length(F.array_join("w", "")).cast("long").alias("word_chars"),

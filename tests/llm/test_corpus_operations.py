@@ -65,6 +65,61 @@ def test_failing_lines_go_and_mostly_junk_documents_are_rejected(spark):
     assert {r.doc_id: r.text for r in quality.keep_clean_documents(made).collect()} == {1: prose, 2: prose}
 
 
+def _lines_left(text: str) -> list[str]:
+    """The line rules again, word by word in plain Python."""
+    lines, marks = text.split("\n"), "#*$%&!?<>~_^|"
+
+    def doubled(word):
+        return len(word) > 1 and word[-1] == word[-2] and word[-1] in marks
+
+    def entry(line):
+        line = line.strip(" \t\r\f\v")
+        return line[:1].isupper() and line[-1:].isalnum() and len(line.split()) <= 3
+
+    def bad(line):
+        line_words = WORD.findall(line)
+        decorated = sum(doubled(w) or (w[-1] in ".,;:" and doubled(w[:-1])) for w in line_words)
+        only_marks = len(line.strip()) >= 3 and not set("".join(line_words)) - set(marks + "=+-·•")
+        bars = sum(w in "|»·›•>" for w in line_words[1:-1])
+        lower = line.lower()
+        rest = lower
+        for label in sorted((x for of in quality.LINK_LABELS.values() for x in of), key=len, reverse=True):
+            rest = rest.replace(label, "")
+        links = rest != lower and not any(c.isalnum() for c in rest)
+        said = any(x in lower for of in quality.SITE_STATEMENTS.values() for x in of)
+        return (decorated >= 2 and 2 * decorated >= len(line_words) or only_marks
+                or bars >= 2 and line_words[0] != "|" and len(line_words) - bars <= 3 * (bars + 1)
+                or len(line) <= 300 and (links or said))
+
+    runs = [any(all(entry(x) for x in lines[s:s + 5]) and len(lines[s:s + 5]) == 5 for s in range(max(0, i - 4), i + 1))
+            for i in range(len(lines))]
+    return [line for line, menu in zip(lines, runs) if not menu and not bad(line)]
+
+
+# Lines made up for the test: text that must stay, then what sites put around it.
+GOOD_LINES = [
+    "Who? What? When? Where?", "The R&D, P&L and M&A teams met.", "if (a < b && c > d) return;", "x = a && b || c && d",
+    "The court found that the shop's privacy policy was too vague.", "| 2019 | 12 | 33 |", "**Note:** read this first",
+    "}", "", "  ", "Really?!", "He owns 3 | 4 of it.", "Die Datenschutzerklärung fehlt im Vertrag."]
+BAD_LINES = [
+    "Home | News | About", "Start » Sport » Fußball", "SALE!! NOW!! HERE!!", "that*** this&&& for,***", "*** SALE ***",
+    "-----", "* * *", "Privacy Policy | Terms of Use", "© 2024 Example. All rights reserved.", "Mentions légales",
+    "Diese Website verwendet Cookies.", "Volver arriba"]
+
+
+def test_each_line_rule_judges_like_plain_python(spark):
+    rng = random.Random(11)
+    menu = ["Home", "Latest news", "Über uns", "Sport", "Contact", "Jobs"]
+    assert [x for line in GOOD_LINES for x in _lines_left(line)] == GOOD_LINES
+    assert not any(_lines_left(line) for line in BAD_LINES)
+    assert _lines_left("\n".join(menu)) == [] and _lines_left("\n".join(menu[:4])) == menu[:4]
+    texts = GOOD_LINES + BAD_LINES + ["\n".join(menu), "\n".join(menu[:4]), "!" * 100_000 + "a", "* " * 50_000]
+    texts += ["\n".join(rng.choice([rng.choice(GOOD_LINES), rng.choice(BAD_LINES), *menu * 2]) for _ in range(30)) for _ in range(200)]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for row in quality.judge_documents(table).collect():
+        assert row.quality.clean_text == "\n".join(_lines_left(row.text)), repr(row.text[:300])
+
+
 def test_near_duplicates_are_all_pairs_within_the_bit_distance(spark, docs):
     rng = random.Random(2)
     marks = [rng.getrandbits(64) for _ in range(60)]
