@@ -75,7 +75,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...], share: float, block_words: in
     ``docs`` needs ``doc_id``, ``source``, ``size`` (words) and ``row``, a number of
     its own for each row. Added are ``source_size``, ``target``, ``taken`` (words taken, repeats
     counted), ``taken_first`` and ``taken_again`` (words taken in the first and the
-    second pass over the source, counted from the document's start).
+    second pass over the source, counted from the document's start), and ``slot_first``
+    and ``slot_again``: the schedule's slots at which either pass reaches the document,
+    null if it doesn't. Ordered by slot, the documents follow the schedule.
 
     A null source is a source of its own. Documents without words take part with
     nothing. Repeated rows are documents of their own. The order within a source
@@ -113,7 +115,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...], share: float, block_words: in
              .groupBy("row").agg(
                  F.sum("words").alias("taken"),
                  F.sum(F.when(F.col("epoch") == 0, F.col("words")).otherwise(0)).alias("taken_first"),
-                 F.sum(F.when(F.col("epoch") > 0, F.col("words")).otherwise(0)).alias("taken_again")))
+                 F.sum(F.when(F.col("epoch") > 0, F.col("words")).otherwise(0)).alias("taken_again"),
+                 F.min(F.when(F.col("epoch") == 0, F.col("slot"))).alias("slot_first"),
+                 F.min(F.when(F.col("epoch") > 0, F.col("slot"))).alias("slot_again")))
     none = {"taken": 0, "taken_first": 0, "taken_again": 0}
     return (streamed.join(taken, "row", "left").fillna(none)
             .drop("_hash", "_part", "_start", "source_no"))
@@ -127,14 +131,19 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...], share: float,
     words of it. Where a source's last block ends inside a document, its text ends
     there too, with single spaces between words, and ``n_chars``, where present,
     follows. Documents without words have nothing to give and are left out.
+
+    Rows come in the order of the schedule, so any stretch of them, too, is close to the
+    target weights, up to the length of a document of each source.
     """
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     numbered = stage(docs.select(own, F.monotonically_increasing_id().alias("row")), "mix-documents")
     sized = numbered.select("row", "doc.doc_id", "doc.source", word_count(F.col("doc.text")).alias("size"))
     passes = (mix(sized, weights, share, block_words)
-              .select("row", "size", F.explode(F.array("taken_first", "taken_again")).alias("take"))
+              .select("row", "size", F.inline(F.array(
+                  F.struct(F.col("taken_first").alias("take"), F.col("slot_first").alias("slot")),
+                  F.struct(F.col("taken_again").alias("take"), F.col("slot_again").alias("slot")))))
               .filter("take > 0"))
-    used = numbered.join(passes, "row")
+    used = numbered.join(passes, "row").orderBy("slot", "row")
     cut = F.col("take") < F.col("size")
     text = F.when(cut, F.array_join(F.slice(words(F.col("doc.text")), F.lit(1), F.col("take").cast("int")), " "))
     out = used.select("doc.*", text.alias("_cut")).withColumn("text", F.coalesce("_cut", "text"))

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hublake.llm.staging import stage, with_running_total
+from hublake.session import scratch_folder
 
 SLOTS = 4096
+MAP_SCHEMA = "version int, slot int, shard int"
 
 
 def slot_of(key: Column, slots: int = SLOTS) -> Column:
@@ -73,24 +76,42 @@ def rebalanced_map(current: dict[int, int], slot_bytes: dict[int, int], shards:
     return edited
 
 
-def map_table(spark: SparkSession, placed: dict[int, int], version: int) -> DataFrame:
-    """The slot-to-shard map as a stored table: version, slot, shard."""
-    rows = [(version, slot, shard) for slot, shard in sorted(placed.items())]
-    return stage(spark.createDataFrame(rows, "version int, slot int, shard int"), "slot-map")
+def stored_map(spark: SparkSession, maps: str) -> tuple[int, dict[int, int]]:
+    """Newest version of the slot-to-shard map stored in ``maps`` and its number; 0 and no slots without one."""
+    try:
+        versions = spark.read.schema(MAP_SCHEMA).parquet(maps)
+    except AnalysisException:
+        return 0, {}
+    newest = versions.agg(F.max("version")).first()[0] or 0
+    return newest, {r["slot"]: r["shard"] for r in versions.filter(F.col("version") == newest).collect()}
 
 
-def assign_shards(records: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+def assign_shards(records: DataFrame, shards: int, slots: int = SLOTS, maps: str | None = None) -> DataFrame:
     """Place every row of ``records`` (key, size, check) in a shard by near equal bytes.
 
     Adds ``slot``, ``shard`` and ``place``: the row's position in its shard,
     gapless from 0, by slot, then key, then check. Repeated rows count each time,
     in either order. An empty table gives an empty result.
+
+    ``maps`` is the folder of the versioned slot-to-shard map. The newest version there is
+    edited where the bytes of today's records ask for it, so most records stay where
+    they are; changes are stored as the next version. Without a stored map, the first
+    version is made; without a folder, it goes to a new one. A stored map keeps its number of slots.
     """
     spark = records.sparkSession
+    maps = maps or scratch_folder(spark, "slot-map")
+    version, current = stored_map(spark, maps)
+    slots = len(current) or slots
     slotted = stage(records.withColumn("slot", slot_of(F.col("key"), slots)), "slotted")
     # One row per slot, so at most ``slots`` rows reach the driver.
     slot_bytes = {r["slot"]: r["bytes"] for r in
                   slotted.groupBy("slot").agg(F.sum("size").alias("bytes")).collect()}
-    shard_of = map_table(spark, balanced_map(slot_bytes, shards, slots), version=1)
+    edited = rebalanced_map(current, slot_bytes, shards) if current else balanced_map(slot_bytes, shards, slots)
+    if edited != current:
+        version += 1
+        # One file, so a version is there whole or not at all.
+        (spark.createDataFrame([(version, slot, shard) for slot, shard in sorted(edited.items())], MAP_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(maps))
+    shard_of = spark.read.schema(MAP_SCHEMA).parquet(maps).filter(F.col("version") == version)
     placed = slotted.join(F.broadcast(shard_of.select("slot", "shard")), "slot")
     return with_running_total(placed, "shard", "slot", ["key", "check"], F.lit(1), "place")

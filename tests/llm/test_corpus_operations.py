@@ -21,6 +21,7 @@ from hublake.llm import (
     class_model, mixing, packing, quality, sharding, simhash, token_files, url_reputation,
     vector_search, warc)
 from hublake.llm.components import connected_components
+from hublake.session import scratch_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -192,6 +193,16 @@ def test_mixed_documents_keep_columns_and_whole_words(docs):
         assert words and words == source[row.doc_id][:len(words)]
 
 
+def test_any_stretch_of_the_mix_is_close_to_the_weights(spark):
+    rows = [(i, f"{i} " * 40, "abc"[i % 3]) for i in range(3000)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), (5, 2, 1), 1.0)
+    order = [r.source for r in mixed.collect()]
+    whole = Counter(order)
+    for start in range(0, len(order) - 300, 300):
+        part = Counter(order[start:start + 300])
+        assert all(abs(part[s] / 300 - whole[s] / len(order)) < 0.03 for s in "abc")
+
+
 def test_shards_hold_near_equal_bytes_and_gapless_places(spark):
     rng = random.Random(4)
     rows = [(i, rng.randint(1, 3000), i % 7) for i in range(3000)]
@@ -204,6 +215,31 @@ def test_shards_hold_near_equal_bytes_and_gapless_places(spark):
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
 
 
+def test_stored_map_is_edited_when_the_table_grows(spark):
+    rng = random.Random(12)
+    rows = [(i, rng.randint(1, 3000), i) for i in range(6000)]
+    grown = rows + [(i, rng.randint(1, 3000), i) for i in range(6000, 7000)]
+    maps = scratch_folder(spark, "maps-test")
+    schema = "key long, size long, check long"
+
+    def shards_of(of, shards):
+        found = sharding.assign_shards(spark.createDataFrame(of, schema), shards, maps=maps).collect()
+        load = Counter()
+        for r in found:
+            load[r.shard] += r["size"]
+        assert len(found) == len(of) and max(load.values()) <= 1.011 * sum(load.values()) / shards
+        return {r.key: r.shard for r in found}
+
+    first = shards_of(rows, 8)
+    assert shards_of(rows, 8) == first and sharding.stored_map(spark, maps)[0] == 1
+    second = shards_of(grown, 8)
+    assert sharding.stored_map(spark, maps)[0] == 2
+    assert sum(first[k] != second[k] for k in first) < 0.05 * len(first)
+    third = shards_of(grown, 9)
+    assert sharding.stored_map(spark, maps)[0] == 3
+    assert sum(second[k] != third[k] for k in second) < 1.3 / 9 * len(second)
+
+
 def test_rebalancing_moves_few_slots():
     sizes = {s: 10 + s % 5 for s in range(800)}
     old = sharding.balanced_map(sizes, 7, 800)
@@ -233,6 +269,21 @@ def test_packing_places_every_word_once(docs, spark):
         assert length == min(x for x in packing.LENGTHS if x >= parts[-1][1])
 
 
+def test_packed_texts_give_every_row_its_own_text_again(docs):
+    lengths = (64, 512)
+    found = packing.pack_texts(docs.select("doc_id", "text"), lengths).collect()
+    texts, filled = defaultdict(list), defaultdict(list)
+    for r in found:
+        assert r.n_words == len(WORD.findall(r.text)) <= r.length
+        texts[r.row, r.doc_id].append((r.first_word, r.text))
+        filled[r.sequence_id, r.length].append((r.position, r.position + r.n_words))
+    joined = Counter((doc_id, "".join(t for _, t in sorted(parts))) for (_, doc_id), parts in texts.items())
+    assert joined == Counter((r.doc_id, r.text or "") for r in docs.collect())
+    for (_, length), parts in filled.items():
+        parts.sort()
+        assert parts[-1][1] <= length and all(a[1] <= b[0] for a, b in zip(parts, parts[1:]))
+
+
 def test_token_files_round_trip(docs, spark):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -335,6 +386,7 @@ def test_empty_tables_give_empty_results(docs, spark):
     results = [
         quality.judge_documents(none), quality.keep_clean_documents(none), simhash.keep_one_of_each(none),
         mixing.mix(sized, (5, 2, 1), 1.5), mixing.mixed_documents(none, (5, 2, 1), 1.5), packing.pack_documents(sized),
+        packing.pack_texts(none),
         sharding.assign_shards(none.selectExpr("doc_id key", "n_chars size", "n_chars check"), 8),
         warc.write_archives(pages)[1], class_model.score_documents(none),
         url_reputation.judge_urls(pages, pages.selectExpr("url", "cast(page_id as int) bad"), [])]
