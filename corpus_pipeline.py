@@ -7,11 +7,9 @@ as Parquet and read again as the next stage's ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hublake.llm import mixing, packing, quality, simhash
 from hublake.llm.staging import stage
-from hublake.llm.text import word_count
 from hublake.sources.tables import read_table
 
 
@@ -31,8 +29,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in training sequences."""
-    return packing.pack_documents(docs.select("doc_id", word_count(F.col("text")).alias("size")))
+    """Place the documents, with their texts, in training sequences."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [
