@@ -124,7 +124,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...], share: float, block_words: in
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...], share: float,
-                    block_words: int = BLOCK_WORDS) -> DataFrame:
+                    block_words: int = BLOCK_WORDS, in_order: bool = True) -> DataFrame:
     """The mix itself: ``docs`` (doc_id, text, source) with documents repeated, cut or left out.
 
     Columns stay as they are. A document appears once for each pass that takes
@@ -133,7 +133,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...], share: float,
     follows. Documents without words have nothing to give and are left out.
 
     Rows come in the order of the schedule, so any stretch of them, too, is close to the
-    target weights, up to the length of a document of each source.
+    target weights, up to the length of a document of each source. Sorting moves every text
+    once more; without ``in_order`` that is saved, for readers that deal the rows anew.
     """
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     numbered = stage(docs.select(own, F.monotonically_increasing_id().alias("row")), "mix-documents")
@@ -143,7 +144,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...], share: float,
                   F.struct(F.col("taken_first").alias("take"), F.col("slot_first").alias("slot")),
                   F.struct(F.col("taken_again").alias("take"), F.col("slot_again").alias("slot")))))
               .filter("take > 0"))
-    used = numbered.join(passes, "row").orderBy("slot", "row")
+    used = numbered.join(passes, "row")
+    if in_order:
+        used = used.orderBy("slot", "row")
     cut = F.col("take") < F.col("size")
     text = F.when(cut, F.array_join(F.slice(words(F.col("doc.text")), F.lit(1), F.col("take").cast("int")), " "))
     out = used.select("doc.*", text.alias("_cut")).withColumn("text", F.coalesce("_cut", "text"))
