@@ -24,8 +24,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or leave out documents so that sources reach their target weights."""
-    return mixing.mixed_documents(docs, weights=(5, 2, 1), share=1.5)
+    """Repeat, cut or leave out documents so that sources reach their target weights.
+
+    Packing deals the documents anew by size, so they are not sorted here.
+    """
+    return mixing.mixed_documents(docs, weights=(5, 2, 1), share=1.5, in_order=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
