@@ -8,9 +8,21 @@ from pyspark.sql import functions as F
 from hublake.llm.staging import stage
 
 
-def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    """Each node ``a`` with the smallest of itself and its neighbours ``b``."""
-    return links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+# Parts that the links of one node are dealt into.
+PARTS = 256
+
+
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """``links`` with ``m``, the smallest of ``a`` and all its neighbours ``b``.
+
+    A node's links are dealt into parts by their other end. Only one row of each part
+    meets the others, so the centre of a large star fills no task of its own.
+    """
+    dealt = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    parts = dealt.groupBy("a", "part").agg(F.min("b").alias("m"))
+    smallest = (parts.groupBy("a").agg(F.min("m").alias("m"), F.collect_list("part").alias("parts"))
+                .select("a", F.explode("parts").alias("part"), F.least("a", "m").alias("m")))
+    return dealt.join(smallest, ["a", "part"]).drop("part")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,9 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     mark = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.join(_smallest_neighbour(both), "a").filter("b > a")
+        large = (_with_smallest(both).filter("b > a")
                  .select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b").distinct())
-        small = large.join(_smallest_neighbour(large), "a")
+        small = _with_smallest(large)
         edges = stage(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
                       .unionByName(small.select("a", F.col("m").alias("b")))
                       .filter("a <> b").distinct(), "links")

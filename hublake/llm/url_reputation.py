@@ -18,9 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Suffixes of two labels under which domains are registered.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in",
-                      "com.cn", "co.kr", "co.za", "com.mx", "com.tr", "com.ar")
+# Labels that registries of countries put before their own, as in co.uk, gov.uk or com.sg.
+COUNTRY_SECTORS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "govt", "mil", "ne", "net",
+                   "nom", "or", "org", "sch")
 
 
 @dataclass(frozen=True)
@@ -54,30 +54,43 @@ def _first_fitting(host: Column, path: Column, rules: list[Rule]) -> Column:
     return chosen if chosen is not None else F.lit(None).cast("struct<name:string,verdict:string>")
 
 
-def registered_domain(host: Column) -> Column:
-    """The last two labels of the host, or three under a two-label suffix."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
+def with_domain(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """``hosts`` (distinct ``host``) with the registered ``domain`` of each and the ``suffix`` under it.
 
-
-def _suffix(domain: Column) -> Column:
-    return F.regexp_replace(domain, r"^[^.]*\.", "")
-
-
-def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 2.0) -> DataFrame:
+    ``suffixes`` lists public suffixes in a column ``suffix``; the longest that ends a
+    host counts, and the last label where none does. Without the table, a suffix is the
+    last label, or the last two if they are a sector of a country, like ``gov.uk``.
+    """
+    if suffixes is None:
+        sector = F.substring_index("host", ".", -2).rlike(rf"^({'|'.join(COUNTRY_SECTORS)})\.[a-z]{{2}}$")
+        found = hosts.withColumn("_labels", F.when(sector, 2).otherwise(1))
+    else:
+        known = (suffixes.select(F.lower("suffix").alias("_end")).filter("_end <> ''").distinct()
+                 .withColumn("_labels", F.size(F.split("_end", r"\."))))
+        deepest = known.agg(F.max("_labels")).first()[0] or 1
+        ends = F.array_distinct(F.array(*[F.substring_index("host", ".", -k) for k in range(1, deepest + 1)]))
+        longest = (hosts.select("host", F.explode(ends).alias("_end")).join(known, "_end")
+                   .groupBy("host").agg(F.max("_labels").alias("_labels")))
+        found = hosts.join(longest, "host", "left").fillna(1, ["_labels"])
+    return (found.withColumn("domain", F.expr("substring_index(host, '.', -_labels - 1)"))
+            .withColumn("suffix", F.expr("substring_index(host, '.', -_labels)")).drop("_labels"))
+
+
+def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 2.0,
+                    suffixes: DataFrame | None = None) -> DataFrame:
     """One row per host of ``hosts`` and ``outcomes``: posterior share of bad pages and its lower bound.
 
     ``hosts`` has a column ``host``; ``outcomes`` has ``host`` and ``bad`` (0 or
     1), one row per labelled page. Both may repeat hosts. Without any outcome, the
     share is one half with the weakest prior, so no host is condemned. Null
     outcomes don't count. ``z`` is the number of standard deviations of the bound.
+    ``suffixes`` are the public suffixes, as in ``with_domain``.
     """
     seen = hosts.select("host", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("bad"))
     judged = outcomes.filter("bad is not null").select(
         "host", F.lit(1).cast("long").alias("n"), F.col("bad").cast("long").alias("bad"))
     counts = seen.unionByName(judged).groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    counts = counts.withColumn("domain", registered_domain(F.col("host")))
-    counts = counts.withColumn("suffix", _suffix(F.col("domain")))
+    counts = with_domain(counts, suffixes)
 
     # The prior's weight, by the method of moments over hosts: one row of sums.
     total = counts.filter("n > 0").agg(
@@ -112,18 +125,18 @@ def _prior_weight(hosts: int, n: int, bad: int, n2: int, b2: float) -> float:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule],
-               max_bad_share: float = 0.5) -> DataFrame:
+               max_bad_share: float = 0.5, suffixes: DataFrame | None = None) -> DataFrame:
     """Verdict ``allow`` or ``block`` for every row of ``pages`` (page_id, url).
 
     Returns page_id, host, path, rule (name of the fitting rule or null) and
     verdict. ``outcomes`` holds labelled pages as (url, bad). A null URL, or one
     without ``://``, has an empty host, which is judged like any other. Repeated
-    rows stay, judged alike.
+    rows stay, judged alike. ``suffixes`` are the public suffixes, as in ``with_domain``.
     """
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     labelled = outcomes.select(host_and_path(F.col("url"))[0].alias("host"), "bad")
-    blocked = (host_reputation(split.select("host"), labelled)
+    blocked = (host_reputation(split.select("host"), labelled, suffixes=suffixes)
                .filter(F.col("bound") > max_bad_share)
                .select("host", F.lit("block").alias("reputation")))
     fitted = split.withColumn("fit", _first_fitting(F.col("host"), F.col("path"), rules))

@@ -408,3 +408,27 @@ def test_rarer_words_are_classed_by_their_neighbours(spark, monkeypatch):
     # rarer word follows a common one is open. Not knowing the rarer words' kind would cost 0.1 a word.
     best = -(math.log10(40 * 20 * 400) + 2 * math.log10(2)) / 3
     assert sum(r.score for r in out) / sum(r.n_tokens for r in out) > best - 0.05
+
+
+def test_registered_domains_by_table_and_by_rule(spark):
+    names = ["www.tax.gov.uk", "a.b.shop.com.sg", "blog.example.org", "gov.uk", "localhost", "", "me.pages.host.io", "host.io"]
+    hosts = spark.createDataFrame([(n,) for n in names], "host string")
+    table = spark.createDataFrame([("gov.uk",), ("uk",), ("pages.host.io",), ("IO",), ("IO",), (None,), ("",)], "suffix string")
+    by_rule = {r.host: (r.domain, r.suffix) for r in url_reputation.with_domain(hosts).collect()}
+    by_table = {r.host: (r.domain, r.suffix) for r in url_reputation.with_domain(hosts, table).collect()}
+    assert by_rule == {
+        "www.tax.gov.uk": ("tax.gov.uk", "gov.uk"), "a.b.shop.com.sg": ("shop.com.sg", "com.sg"),
+        "blog.example.org": ("example.org", "org"), "gov.uk": ("gov.uk", "gov.uk"), "localhost": ("localhost", "localhost"),
+        "": ("", ""), "me.pages.host.io": ("host.io", "io"), "host.io": ("host.io", "io")}
+    assert by_table == by_rule | {
+        "a.b.shop.com.sg": ("com.sg", "sg"), "me.pages.host.io": ("me.pages.host.io", "pages.host.io")}
+    none = table.filter("suffix = 'no such'")
+    assert {r.domain for r in url_reputation.with_domain(hosts, none).collect()} >= {"gov.uk", "com.sg"}
+
+
+def test_stars_and_chains_become_components(spark):
+    star = [(0, i) for i in range(1, 3000)]
+    chain = [(10_000 + i, 10_001 + i) for i in range(60)]
+    links = spark.createDataFrame([*star, *chain, (5, 5), (7, 0)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert found == {i: 0 for i in range(3000)} | {10_000 + i: 10_000 for i in range(61)}
