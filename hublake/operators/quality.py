@@ -20,6 +20,8 @@ is reduced map-side, and no single task has to hold one group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -177,12 +179,13 @@ def stored_files(ids: DataFrame, committed_fact: DataFrame) -> DataFrame:
             .groupBy("shipment_id").agg(F.min("_stored_file").alias("_stored_file")))
 
 
-def id_conflict_table(df: DataFrame, committed_fact: DataFrame,
+def id_conflict_table(df: DataFrame, committed_fact: DataFrame | Callable[[DataFrame], DataFrame],
                       arrival_order: bool = False) -> DataFrame:
     """Candidate ids that are stored already or that several files carry.
 
     ``committed_fact`` is any frame with the committed (shipment_id,
-    source_file) pairs: the fact itself or the bucketed id index. Returns
+    source_file) pairs: the fact itself or the bucketed id index. It may also be a
+    function that takes the candidate ids and returns the pairs worth searching. Returns
     shipment_id, _stored_file and _first_file (the first file carrying the id).
 
     The candidate ids, and then the conflicts, are written to the shared scratch
@@ -194,7 +197,8 @@ def id_conflict_table(df: DataFrame, committed_fact: DataFrame,
     first = write_once(cand.groupBy("shipment_id").agg(
         F.min(rank).getField("source_file").alias("_first_file"),
         (F.min("source_file") != F.max("source_file")).alias("_shared")), "candidate-ids")
-    stored = stored_files(first.select("shipment_id"), committed_fact)
+    ids = first.select("shipment_id")
+    stored = stored_files(ids, committed_fact(ids) if callable(committed_fact) else committed_fact)
     return write_once(first.join(stored, "shipment_id", "left")
                       .filter(F.col("_shared") | F.col("_stored_file").isNotNull())
                       .select("shipment_id", "_stored_file", "_first_file"), "id-conflicts")
@@ -216,7 +220,7 @@ def apply_id_conflicts(df: DataFrame, table: DataFrame) -> DataFrame:
             .drop("_conflict_id", "_stored_file", "_first_file"))
 
 
-def mark_id_conflicts(df: DataFrame, committed_fact: DataFrame,
+def mark_id_conflicts(df: DataFrame, committed_fact: DataFrame | Callable[[DataFrame], DataFrame],
                       arrival_order: bool = False) -> DataFrame:
     """Add ``conflict_file`` for candidates whose id is already taken.
 
@@ -258,7 +262,7 @@ def flag_lines(scanned_detail: DataFrame, warehouse_dim: DataFrame,
     return mark_value_checks(df)
 
 
-def resolve_outcomes(flagged: DataFrame, committed_fact: DataFrame,
+def resolve_outcomes(flagged: DataFrame, committed_fact: DataFrame | Callable[[DataFrame], DataFrame],
                      arrival_order: bool = False) -> DataFrame:
     """Cross-file id conflicts, then the outcome and reason of each flagged line."""
     return assign_outcome(mark_id_conflicts(flagged, committed_fact, arrival_order))

@@ -6,10 +6,10 @@ Order of work for one run:
    required column (no audit rows for them).
 2. Flag every line of the accepted files by the per-file rules and stage the
    result as a Parquet table of the run; then stage the small per-id table
-   of cross-file conflicts (no larger than the run's candidate ids). Every
-   output reads the staged lines and joins the staged conflicts back, so the
-   landing scan, the dedup join and the fact lookup run once, and a lost
-   executor recomputes from staged files rather than from the landing scan.
+   of cross-file conflicts (no larger than the run's candidate ids). The lines
+   are joined with it once and written by outcome, so each output reads only
+   its own lines, and a lost executor recomputes from staged files rather than
+   from the landing scan.
 3. Append fact rows (by batch), quarantined lines, and one dq row per file.
 4. Append the ledger rows last: this is the commit. Until it happens none of
    the run's rows are visible through the warehouse's committed views, so a
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from hublake.functions.ordering import with_sequence
 from hublake.operators import audit, enrich, files, quality, reports
-from hublake.plans import id_index
+from hublake.plans import id_index, id_stems
 from hublake.plans.warehouse import MONTHLY_DELTA, RUN_COL, Warehouse, new_run_id
 from hublake.sources.tables import MALFORMED, LandingSource
 
@@ -77,9 +77,12 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     flagged_path = warehouse.run_path(run_id, "flagged_lines")
     flagged.write.mode("errorifexists").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
-    staged = quality.resolve_outcomes(flagged, warehouse.stored_ids(), arrival_order).select(*_STAGED)
+    staged = quality.resolve_outcomes(flagged, warehouse.stored_ids, arrival_order).select(*_STAGED)
     if MALFORMED in landing.lines.columns:
         staged = staged.unionByName(quality.malformed_lines(scanned).select(*_STAGED))
+    outcomes_path = warehouse.run_path(run_id, "outcomes")
+    staged.write.partitionBy("outcome").parquet(outcomes_path)
+    staged = spark.read.schema(staged.schema).parquet(outcomes_path)
     # The accepted file list is tiny; pin it with the staged lines so every
     # output below refers to the same set of files.
     accepted_path = warehouse.run_path(run_id, "accepted_files")
@@ -107,6 +110,7 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
 
     written = (warehouse.read_written("shipment_fact")
                .filter(F.col(RUN_COL) == run_id).drop(RUN_COL))
+    id_stems.append_stems(written, warehouse)
     if warehouse.id_index:
         id_index.append_ids(written, run_id, warehouse.id_index, warehouse.id_index_buckets)
     _maybe_stop(stop_after, "ids")

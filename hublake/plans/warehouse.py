@@ -6,6 +6,7 @@ Tables written by this library live under ``root`` as Parquet folders:
 * ``shipment_quarantine/``  quarantined lines, partitioned by ``load_batch_id``;
 * ``dq_runs/``              one data-quality row per loaded file and run;
 * ``load_ledger/``          one row per loaded file: the commit record;
+* ``id_stems/``            beginnings of the ids of each batch (``plans.id_stems``);
 * ``file_versions/``        which run's rows of a file count, after a replacement;
 * ``runs/<run>/``           per-run staging (classified lines).
 
@@ -43,6 +44,7 @@ from pyspark.errors import AnalysisException
 from hublake.operators.audit import committed_shipments
 from hublake.operators.enrich import batch_id
 from hublake.plans.id_index import committed_ids
+from hublake.plans.id_stems import batches_that_may_hold
 from hublake.schemas import (
     DQ_RUN_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, LEDGER_SCHEMA, QUARANTINE_SCHEMA, RUN_COL)
 from hublake.sources.tables import StoredTables
@@ -155,20 +157,30 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return self._current("load_ledger", self._ledger_written(), self.base and self.base.ledger)
 
-    def fact(self) -> DataFrame:
-        """Committed fact rows, base and written."""
+    def fact(self, batches: list[str] | None = None) -> DataFrame:
+        """Committed fact rows, base and written.
+
+        With ``batches``, other written batches may be left out. After a replacement of
+        stored rows they never are.
+        """
         if self.versions("shipment_fact") is not None:
             return committed_shipments(self.fact_with_unfinished(), self.ledger())
         own = self.committed_written("shipment_fact").select(*FACT_COLUMNS)
+        if batches is not None:
+            own = own.filter(F.col("load_batch_id").isin(batches))
         if self.base is None:
             return own
         return committed_shipments(self.base.fact, self.base.ledger).unionByName(own)
 
-    def stored_ids(self) -> DataFrame:
-        """(shipment_id, source_file) of committed fact rows, from the id index if set."""
+    def stored_ids(self, wanted: DataFrame | None = None) -> DataFrame:
+        """(shipment_id, source_file) of committed fact rows, from the id index if set.
+
+        With ``wanted`` (shipment_id), written batches that can hold none of them are not read.
+        """
         if self.id_index and self.versions("shipment_fact") is None:
             return committed_ids(self, self.id_index)
-        return self.fact().select("shipment_id", "source_file")
+        batches = None if wanted is None else batches_that_may_hold(wanted, self)
+        return self.fact(batches).select("shipment_id", "source_file")
 
     def fact_with_unfinished(self) -> DataFrame:
         """Every stored fact row, but those of runs that a later one made up for.

@@ -46,6 +46,15 @@ def landing_from_tables(spark: SparkSession, folder: str) -> LandingSource:
                          lines=read_table(spark, folder, "shipment_landing"))
 
 
+def store_lines_by_file(lines: DataFrame, path: str) -> DataFrame:
+    """Write landing lines to ``path``, a folder for each file, and read them back.
+
+    A load or a micro-batch then opens only the folders of its own files.
+    """
+    lines.hint("rebalance", "source_file").write.partitionBy("source_file").parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path).select(*lines.columns)
+
+
 @dataclass(frozen=True)
 class StoredTables:
     """The warehouse tables a load or a report reads."""

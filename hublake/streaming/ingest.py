@@ -11,7 +11,9 @@ folder with a checkpoint and hands every micro-batch to the batch load
   ledger last, so a micro-batch replayed after a stop loads nothing twice;
 * an id repeated across new files loads from the file that arrived first
   (landed_at, then file_name);
-* there is no watermark: a late file is simply loaded when it arrives.
+* there is no watermark: a late file is simply loaded when it arrives;
+* each micro-batch asks for the lines of its own files only. Kept by file
+  (``sources.tables.store_lines_by_file``), every line is read once.
 
 Every load, batch or stream, appends its run's monthly volume and cost
 (a handful of rows), tagged with the run id. The base fact's committed
@@ -76,7 +78,8 @@ def start_ingest_stream(spark: SparkSession, manifest_folder: str, lines: DataFr
     arrivals = reader.parquet(manifest_folder)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        process_arrivals(batch, lines, warehouse, clock())
+        names = [r.file_name for r in batch.select("file_name").collect()]
+        process_arrivals(batch, lines.filter(F.col("source_file").isin(names)), warehouse, clock())
 
     writer = (arrivals.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))

@@ -17,7 +17,7 @@ from hublake.operators import dimensions_sql, quality_sql
 from hublake.plans.load import LoadStopped, load_shipments
 from hublake.plans.warehouse import Warehouse
 from hublake.session import scratch_folder
-from hublake.sources.tables import landing_from_tables, stored_from_tables
+from hublake.sources.tables import landing_from_tables, store_lines_by_file, stored_from_tables
 from hublake.streaming import ingest
 
 from conftest import assert_same_rows, duck, rows_of_spark, scale_folder
@@ -125,9 +125,9 @@ def test_stream_in_arrival_order_matches_sql(spark, sf001):
     import time
 
     files = spark.read.parquet(f"{sf001}/landing_files.parquet")
-    lines = spark.read.parquet(f"{sf001}/shipment_landing.parquet")
     wh = Warehouse(spark, scratch_folder(spark, "test-stream-order"),
                    base=stored_from_tables(spark, sf001))
+    lines = store_lines_by_file(spark.read.parquet(f"{sf001}/shipment_landing.parquet"), wh.path("lines"))
     manifest = wh.path("manifest")
     q1, q2 = files.agg(F.percentile_approx("landed_at", [0.33, 0.66])).first()[0]
     parts = [files.filter(F.col("landed_at") <= q1),
