@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.dataset as pads
 import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from hublake.session import local_path, scratch_folder
@@ -39,3 +42,12 @@ def read_by_value(folder: str, column: str, value: int, columns: list[str]) -> p
     if fs.get_file_info(path).type != pafs.FileType.Directory:
         return None
     return pads.dataset(path, filesystem=fs, format="parquet").to_table(columns=columns)
+
+
+def read_files_of_value(folder: str, column: str, value: int) -> Iterator[pa.Table]:
+    """The rows written for one value of a partition column, inside a task, one file at a time."""
+    fs, path = open_file_system(f"{folder}/{column}={value}")
+    for info in fs.get_file_info(pafs.FileSelector(path, allow_not_found=True)):
+        if info.base_name.endswith(".parquet"):
+            with fs.open_input_file(info.path) as file:
+                yield pq.ParquetFile(file).read()

@@ -347,6 +347,23 @@ def test_top_k_equals_brute_force(spark):
     assert vector_search.top_k(table.limit(0), table, 5).count() == 0
 
 
+def test_top_k_copies_no_vectors_for_groups_of_queries(spark, monkeypatch):
+    for name, value in (("BLOCK", 16), ("PART", 150), ("QUERY_GROUP", 20), ("_TASKS", 1), ("_QUERIES_AT_ONCE", 7)):
+        monkeypatch.setattr(vector_search, name, value)
+    rng = random.Random(8)
+    rows = [(i, [rng.randint(-99, 99) << (20 * (i % 97 == 0)) for _ in range(4)]) for i in range(500)]
+    rows += [(i, [70, -70, 70]) for i in range(500, 600)] + rows[:60]
+    table = spark.createDataFrame(rows, "id long, v array<long>")
+    found = vector_search.top_k(table, table.filter("id % 10 = 0").distinct(), 3)
+    assert "Join" not in found._jdf.queryExecution().toString()
+    expected = []
+    for i, v in dict(rows).items():
+        if i % 10 == 0:
+            best = sorted((-sum(a * b for a, b in zip(v, w)), j) for j, w in rows if j != i)[:3]
+            expected += [(i, k + 1, j, -s) for k, (s, j) in enumerate(best)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_url_rules_come_first_and_bad_hosts_are_blocked(spark):
     pages = spark.createDataFrame(
         [(1, "http://Good.Example.org/x?y"), (2, "https://bad.example.net/en/1"), (3, "https://ok.example.net#z"),
