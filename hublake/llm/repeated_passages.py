@@ -6,8 +6,8 @@ at a time, and most anchors occur only once in a corpus. Three passes over the t
 follow, each a block of documents at a time:
 
 1. Anchors meet by hash. Those that occur twice or more go back to their blocks.
-2. The text around these is sent, each distinct segment once per batch, to a
-   run-length index (``run_length_index``) for a share of the anchors. Its match
+2. The text around these is sent, each distinct segment once per batch, to
+   run-length indexes (``run_length_index``), each for some of the anchors. Their match
    lengths tell which strings recur and which document holds each one first.
 3. Every document drops what a smaller document holds.
 
@@ -32,15 +32,17 @@ from hublake.session import scratch_folder, ship_package
 ANCHOR = 16
 # Occurrences from which an anchor's strings are spread.
 CROWDED = 20_000
-# Anchors that one task compares, and bytes of text in one index.
+# Anchors that one task compares, and bytes of text that one task indexes.
 ANCHORS_PER_TASK = 4_000_000
 BYTES_PER_INDEX = 8_000_000
+# Indexes among which a task deals its anchors: each then fits into a processor's cache.
+INDEXES = 64
 # Bytes of text hashed at a time.
 _SLICE = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NULL_ID = np.iinfo(np.int64).min
 
-SEGMENT = np.dtype([("key", "<u8"), ("windows", "<u2"), ("first", "<i8"), ("last", "<i8")])
+SEGMENT = np.dtype([("key", "<u8"), ("index", "u1"), ("windows", "<u2"), ("first", "<i8"), ("last", "<i8")])
 HELD = np.dtype([("key", "<u8"), ("start", "<u2"), ("windows", "<u2"), ("holder", "<i8")])
 
 
@@ -206,6 +208,7 @@ def _index_segments(docs: DataFrame, length: int, shares: int, anchors: str) ->
                 one = order[head]
                 sent = np.zeros(len(one), SEGMENT)
                 sent["key"], sent["windows"] = key[one], windows[one]
+                sent["index"] = (place[one] >> np.uint64(1)) // np.uint64(shares) % np.uint64(INDEXES)
                 sent["first"], sent["last"] = doc[one], doc[order[tail]]
                 rows = []
                 for s, i in _shares(place[one], shares):
@@ -222,14 +225,21 @@ def _index_segments(docs: DataFrame, length: int, shares: int, anchors: str) ->
         content = np.frombuffer(b"".join(table.column("content").to_pylist()), np.uint8)
         sizes = every["windows"].astype(np.int64) + length - 1
         _, one, which = np.unique(every["key"], return_index=True, return_inverse=True)
+        by_index = np.argsort(every["index"][one], kind="stable")
+        one, which = one[by_index], np.argsort(by_index)[which]
         owner = np.full(len(one), np.iinfo(np.int64).max)
         np.minimum.at(owner, which, every["first"])
         begins = np.cumsum(sizes) - sizes
-        built = RunLengthIndex(content[_ranges(begins[one], sizes[one])], sizes[one])
-        holders = built.smallest_holder(owner, length)
-        # Stretches of strings in a segment with the same holder.
         windows = every["windows"][one].astype(np.int64)
-        holder = holders[_ranges(built.starts, windows)]
+        cuts = np.searchsorted(every["index"][one], np.arange(INDEXES + 1))
+        holders = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a < b:
+                text = content[_ranges(begins[one[a:b]], sizes[one[a:b]])]
+                built = RunLengthIndex(text, sizes[one[a:b]])
+                holders.append(built.smallest_holder(owner[a:b], length)[_ranges(built.starts, windows[a:b])])
+        # Stretches of strings in a segment with the same holder.
+        holder = np.concatenate(holders)
         string = np.repeat(np.arange(len(one)), windows)
         head = np.flatnonzero(np.concatenate(
             ([True], (holder[1:] != holder[:-1]) | (string[1:] != string[:-1]))))

@@ -48,14 +48,15 @@ def sorted_suffixes(text: np.ndarray) -> np.ndarray:
 def _common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Length of the match of ``text`` from each place of ``a`` and of ``b``."""
     length = np.zeros(len(a), np.int64)
-    alive = np.arange(len(a))
-    n = len(text)
-    while len(alive):
-        inside = np.maximum(a, b) < n
-        same = inside.copy()
-        same[inside] = text[a[inside]] == text[b[inside]]
-        alive, a, b = alive[same], a[same] + 1, b[same] + 1
-        length[alive] += 1
+    # What follows the text equals nothing in it, so no match runs past the end.
+    ended = np.append(text.astype("<i2"), np.full(4, -1, "<i2"))
+    four = np.ndarray((len(text) + 1,), "<u8", ended, strides=(2,))
+    for characters, step in ((four, 4), (ended, 1)):
+        alive = np.arange(len(a))
+        while len(alive):
+            at = length[alive]
+            alive = alive[characters[a[alive] + at] == characters[b[alive] + at]]
+            length[alive] += step
     return length
 
 
@@ -90,8 +91,8 @@ class RunLengthIndex:
         have no meaning here.
         """
         heads = np.flatnonzero(self.match_lengths()[self.order] < length)
-        string = np.searchsorted(self.starts, self.order, "right") - 1
-        smallest = np.minimum.reduceat(owner[string], heads)
+        of_place = np.repeat(owner, np.diff(np.append(self.starts, len(self.text))))
+        smallest = np.minimum.reduceat(of_place[self.order], heads)
         held = np.empty(len(self.text), owner.dtype)
         held[self.order] = np.repeat(smallest, np.diff(np.append(heads, len(self.order))))
         return held

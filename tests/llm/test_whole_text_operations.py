@@ -87,6 +87,13 @@ def test_repeats_across_many_small_indexes(spark, documents, monkeypatch):
         (d, kept) for d, _, _, kept in _without_repeats(documents, 50))
 
 
+def test_a_task_deals_its_anchors_among_indexes(spark, documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "INDEXES", 7)
+    found = repeated_passages.remove_repeats(_frame(spark, documents)).collect()
+    assert _sorted((r.doc_id, bytes(r.kept)) for r in found) == _sorted(
+        (d, kept) for d, _, _, kept in _without_repeats(documents, 50))
+
+
 def test_short_strings_are_refused(spark):
     with pytest.raises(ValueError):
         repeated_passages.remove_repeats(_frame(spark, [(1, "a")]), 31)
