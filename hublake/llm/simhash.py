@@ -110,6 +110,19 @@ def _verified(group: np.ndarray, marks: np.ndarray, max_bits: int) -> tuple[np.n
     return np.concatenate(left), np.concatenate(right)
 
 
+def _common_variants(keyed: DataFrame, fingerprints: int) -> DataFrame:
+    """``key`` and ``count`` of the variants that more than ``CHUNK`` fingerprints share.
+
+    They are counted by buckets first. Only a crowded bucket can hold such a variant, so
+    hardly any are moved to be counted one by one.
+    """
+    buckets = max(1, fingerprints * 64 * 8 // CHUNK)
+    dealt = keyed.select("key", F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"))
+    crowded = stage(dealt.groupBy("bucket").count().filter(F.col("count") > CHUNK).select("bucket"), "crowded-buckets")
+    return stage(dealt.join(F.broadcast(crowded), "bucket", "left_semi")
+                 .groupBy("key").count().filter(F.col("count") > CHUNK), "common-variants")
+
+
 def links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``max_bits`` of each other.
 
@@ -121,7 +134,7 @@ def links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError("three segments find fingerprints up to 5 bits apart")
     keyed = marks.select("fp", F.explode(_variants(F.col("fp"))).alias("key"))
     # A very common variant is dealt out as pairs of chunks, each a group of its own.
-    common = stage(keyed.groupBy("key").count().filter(F.col("count") > CHUNK), "common-variants")
+    common = _common_variants(keyed, marks.count())
     chunks = F.coalesce(F.ceil(F.col("count") / CHUNK), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("fp"), F.col("chunks")).cast("int")
     grouped = (keyed.join(common, "key", "left").withColumn("chunks", chunks).withColumn("own", own)

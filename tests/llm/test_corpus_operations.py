@@ -332,6 +332,14 @@ def test_reading_tasks_follow_the_bytes_of_the_archives(spark, monkeypatch):
     assert {r.page_id: r.payload.decode() for r in found.collect()} == {r.page_id: r.html for r in pages.collect()}
 
 
+def test_common_variants_are_those_counted_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CHUNK", 50)
+    keyed = spark.range(2000).selectExpr("id as fp", "if(id % 10 < 3, id % 3, id) as key")
+    found = simhash._common_variants(keyed, 2000)
+    assert sorted(map(tuple, found.collect())) == sorted(
+        map(tuple, keyed.groupBy("key").count().filter("count > 50").collect())) != []
+
+
 def test_top_k_equals_brute_force(spark):
     rng = random.Random(7)
     rows = [(i, [rng.randint(-99, 99) for _ in range(8)]) for i in range(600)]
