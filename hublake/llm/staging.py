@@ -12,10 +12,11 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it back.
 
     Later steps then start from files that every executor can reach: lineage
-    ends here, and a lost executor costs no recomputation of what came before.
+    ends here, and a lost executor costs no recomputation of what came before. Staged
+    texts take most of a job's disk, so they are compressed with Zstandard.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

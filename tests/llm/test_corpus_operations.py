@@ -21,7 +21,8 @@ from hublake.llm import (
     class_model, mixing, packing, quality, sharding, simhash, token_files, url_reputation,
     vector_search, warc)
 from hublake.llm.components import connected_components
-from hublake.session import scratch_folder
+from hublake.llm.staging import stage
+from hublake.session import local_path, scratch_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -457,3 +458,14 @@ def test_stars_and_chains_become_components(spark):
     links = spark.createDataFrame([*star, *chain, (5, 5), (7, 0)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(3000)} | {10_000 + i: 10_000 for i in range(61)}
+
+
+def test_staged_texts_take_less_disk_than_by_default(spark, tmp_path):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(3000)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=500))) for i in range(400)], "doc_id long, text string")
+    docs.coalesce(1).write.parquet(str(tmp_path / "default"))
+    staged = stage(docs.coalesce(1), "texts")
+    size = sum(os.path.getsize(local_path(f)) for f in staged.inputFiles())
+    assert size < 0.8 * sum(f.stat().st_size for f in (tmp_path / "default").glob("*.parquet"))
+    assert sorted(staged.collect()) == sorted(docs.collect())
