@@ -8,8 +8,9 @@ encoded and aligned once per process and its result used again.
 Counts come from two passes. The first gathers the distinct pairs of linked ids and
 gives them numbers by a minimal perfect hash, a share of the pairs at a time. Counts
 are then dense vectors indexed by that number, summed in a tree. The second pass
-aligns the documents again and looks the counts up; stored keys tell whether a number
-really belongs to a pair.
+looks the counts up; stored keys tell whether a number really belongs to a pair.
+Encoding takes most of the time, so the first pass stores the alignments, those of a
+chunk once for many texts, and the second one reads them.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ import gc
 import hashlib
 import math
 import re
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +34,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from hublake.llm.perfect_hash import PerfectHash
-from hublake.llm.shared_files import read_by_value, write_by_value
+from hublake.llm.shared_files import open_file_system, open_for_reading, read_by_value, write_by_value
 from hublake.llm.staging import stage
-from hublake.session import ship_package
+from hublake.session import scratch_folder, ship_package
 
 # Chunks whose alignment one process remembers, and their longest.
 REMEMBERED = 400_000
@@ -91,18 +95,17 @@ class Aligner:
     """Aligns chunks of text; a chunk counts with the space before it.
 
     A chunk's result is (number of tokens of each kind, linked pairs as packed 64-bit
-    numbers, groups as text if ``with_groups``), or None where tokens don't give back
+    numbers, groups as text), or None where tokens don't give back
     the chunk's bytes. A pair is the first tokenizer's id times 2 ** 32 plus the second's.
     """
 
-    def __init__(self, definition: str, model: bytes, with_groups: bool = True) -> None:
+    def __init__(self, definition: str, model: bytes) -> None:
         tokens = byte_level_tokens(Tokenizer.from_str(definition))
         self.first = tiktoken.Encoding(  # the same merges, as ranks; it has no special tokens
             "aligned", pat_str=BYTE_LEVEL_PATTERN, special_tokens={},
             mergeable_ranks={t: i for i, t in enumerate(tokens) if t != SPECIAL})
         self.second = SentencePieceProcessor(model_proto=model)
         self.a, self.b = _Vocabulary(tokens), _Vocabulary(piece_tokens(self.second))
-        self.with_groups = with_groups
         self.known: dict[str, tuple | None] = {}
         self.earlier: dict[str, tuple | None] = {}  # those known before; chunks still in use move on from here
 
@@ -141,7 +144,7 @@ class Aligner:
         pairs = (a[last_a].astype(np.uint64) << np.uint64(32) | b[last_b].astype(np.uint64)).tobytes()
         # Every chunk ends where both have a token's end.
         edges = np.searchsorted(ends_a[last_a], np.cumsum(sizes), "right").tolist()
-        groups = self._groups(a, b, last_a, last_b) if self.with_groups else None
+        groups = self._groups(a, b, last_a, last_b)
         found = zip(same.tolist(), n_a.tolist(), n_b.tolist(), [0, *edges], edges)
         for w in whole.tolist():
             if not w:
@@ -149,7 +152,7 @@ class Aligner:
                 continue
             same_bytes, count_a, count_b, start, end = next(found)
             yield (count_a, count_b, pairs[8 * start:8 * end],
-                   ";".join(groups[start:end]) if groups else "") if same_bytes else None
+                   ";".join(groups[start:end])) if same_bytes else None
 
     def _groups(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> list[str]:
         names = []
@@ -179,20 +182,30 @@ class Aligner:
 _ALIGNERS: dict[str, Aligner] = {}
 
 
-def _aligner(definition: str, model: bytes, with_groups: bool) -> Aligner:
+def _aligner(definition: str, model: bytes) -> Aligner:
     """This process's aligner, kept for its next tasks."""
-    name = f"{hashlib.sha256(definition.encode() + model).hexdigest()} {with_groups}"
+    name = hashlib.sha256(definition.encode() + model).hexdigest()
     if name not in _ALIGNERS:
         gc.disable()  # results are in no cycles, and looking for some takes a tenth of the time
         _ALIGNERS.clear()
-        _ALIGNERS[name] = Aligner(definition, model, with_groups)
+        _ALIGNERS[name] = Aligner(definition, model)
     return _ALIGNERS[name]
 
 
+@dataclass
 class AlignedTexts:
     """Alignment of several texts: what every distinct chunk gives, and each text's chunks."""
 
-    def __init__(self, aligner: Aligner, texts: list[str | None]) -> None:
+    sizes: np.ndarray    # chunks of each text
+    places: np.ndarray   # number of each of these among the distinct chunks
+    n_a: np.ndarray      # for each distinct chunk: tokens of each kind, and links
+    n_b: np.ndarray
+    n_links: np.ndarray
+    links: np.ndarray    # linked pairs of all distinct chunks
+    chunk_groups: list[str]
+
+    @classmethod
+    def of(cls, aligner: Aligner, texts: list[str | None]) -> AlignedTexts:
         split = [t.split(" ") if t else [] for t in texts]
         distinct = set().union(*split)
         loose = {c for c in distinct if not c or c[0].isspace() or c[-1].isspace()}
@@ -202,18 +215,24 @@ class AlignedTexts:
         known = aligner.align(distinct)
         # Texts with a chunk that doesn't come back whole have no tokens.
         broken = {c for c in distinct if known[c] is None}
-        self.chunks = [[] if broken and not broken.isdisjoint(s) else s for s in split]
-        self.names = list(distinct.difference(broken))
-        self.results = [known[c] for c in self.names]
-        number = dict(zip(self.names, range(len(self.names))))
-        self.sizes = np.array([len(s) for s in self.chunks])
-        self.places = np.fromiter(map(number.__getitem__, chain.from_iterable(self.chunks)), np.int64)
-        links = [r[2] for r in self.results]
-        self.pairs = np.frombuffer(b"".join(links), np.uint64)
-        self.n_links = np.array([len(p) // 8 for p in links], np.int64)
-
-    def per_chunk(self, field: int) -> np.ndarray:
-        return np.array([r[field] for r in self.results], np.int64)
+        chunks = [[] if broken and not broken.isdisjoint(s) else s for s in split]
+        names = list(distinct.difference(broken))
+        results = [known[c] for c in names]
+        number = dict(zip(names, range(len(names))))
+        links = [r[2] for r in results]
+        return cls(np.array([len(s) for s in chunks], "<i4"),
+                   np.fromiter(map(number.__getitem__, chain.from_iterable(chunks)), "<i4"),
+                   np.array([r[0] for r in results], "<i4"), np.array([r[1] for r in results], "<i4"),
+                   np.array([len(p) // 8 for p in links], "<i4"), np.frombuffer(b"".join(links), "<u8"),
+                   [r[3] for r in results])
+
+    def packed(self) -> dict[str, bytes | list[str]]:
+        """The fields as values of a row."""
+        return {name: getattr(self, name).tobytes() for name in _PACKED} | {"chunk_groups": self.chunk_groups}
+
+    @classmethod
+    def unpacked(cls, row: dict) -> AlignedTexts:
+        return cls(*(np.frombuffer(row[name], kind) for name, kind in _PACKED.items()), row["chunk_groups"])
 
     def per_link(self, values: np.ndarray) -> np.ndarray:
         """Sums of ``values``, one a link, for each chunk."""
@@ -226,12 +245,16 @@ class AlignedTexts:
     def counted(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct pairs and how often each is linked in these texts."""
         times = np.repeat(np.bincount(self.places, minlength=len(self.n_links)), self.n_links)
-        return _summed(self.pairs, times)
+        return _summed(self.links, times)
 
     def groups(self) -> Iterator[str]:
-        groups = {c: r[3] for c, r in zip(self.names, self.results)}
-        for chunks in self.chunks:
-            yield ";".join(map(groups.__getitem__, chunks))
+        ends = np.cumsum(self.sizes, dtype=np.int64).tolist()
+        for start, end in zip([0, *ends], ends):
+            yield ";".join(map(self.chunk_groups.__getitem__, self.places[start:end].tolist()))
+
+
+# How the arrays of aligned texts are stored.
+_PACKED = {"sizes": "<i4", "places": "<i4", "n_a": "<i4", "n_b": "<i4", "n_links": "<i4", "links": "<u8"}
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -252,10 +275,10 @@ def _aligned(aligner: Aligner, batch: pa.RecordBatch) -> Iterator[tuple[int, Ali
         held.append(text)
         chars += len(text or "")
         if chars >= _CHARS:
-            yield start, AlignedTexts(aligner, held)
+            yield start, AlignedTexts.of(aligner, held)
             held, chars, start = [], 0, row + 1
     if held:
-        yield start, AlignedTexts(aligner, held)
+        yield start, AlignedTexts.of(aligner, held)
 
 
 def _share(pairs: np.ndarray, shares: int) -> np.ndarray:
@@ -411,37 +434,59 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
         tokenizers = spark.sparkContext.broadcast((a.read(), b.read()))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(*tokenizers.value, with_groups=False)
+    folder = scratch_folder(spark, "alignments")
+    fs, path = open_file_system(folder)
+    fs.create_dir(path, recursive=True)
+    stored = pa.schema([("doc_ids", pa.list_(pa.int64())), *((name, pa.binary()) for name in _PACKED),
+                        ("chunk_groups", pa.list_(pa.string()))])
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Store the alignments of a batch in a file, some texts at a time; return its name and the pairs."""
+        aligner = _aligner(*tokenizers.value)
+        fs, path = open_file_system(folder)
         for batch in batches:
-            found = [part.counted() for _, part in _aligned(aligner, batch)]
-            if found:
-                pairs, times = _summed(*(np.concatenate(arrays) for arrays in zip(*found)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([pairs.tobytes()], pa.binary()), pa.array([times.tobytes()], pa.binary())],
-                    ["pairs", "times"])
-
-    counted = stage(texts.mapInArrow(count, "pairs binary, times binary")
-                    .select(F.xxhash64("pairs").bitwiseAND(F.lit((1 << 62) - 1)).alias("batch"), "pairs", "times"),
-                    "batch-pairs")
+            if not batch.num_rows:
+                continue
+            name, found = uuid.uuid4().hex, []
+            with (fs.open_output_stream(f"{path}/{name}") as out,
+                  pq.ParquetWriter(out, stored, compression="zstd", use_dictionary=False) as writer):
+                for start, part in _aligned(aligner, batch):
+                    found.append(part.counted())
+                    ids = batch.column("doc_id").slice(start, len(part.sizes)).to_pylist()
+                    writer.write_table(pa.Table.from_pylist([{"doc_ids": ids} | part.packed()], stored))
+            pairs, times = _summed(*(np.concatenate(arrays) for arrays in zip(*found)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name]), pa.array([pairs.tobytes()], pa.binary()), pa.array([times.tobytes()], pa.binary())],
+                ["file", "pairs", "times"])
+
+    aligned = stage(texts.mapInArrow(align, "file string, pairs binary, times binary"), "batch-pairs")
+    counted = aligned.select(F.xxhash64("pairs").bitwiseAND(F.lit((1 << 62) - 1)).alias("batch"), "pairs", "times")
     shares = _tables_needed(counted)
     lanes = max(1, math.isqrt(counted.count()))
     numbered, counts = _count_tables(counted, shares, lanes)
     best = spark.sparkContext.broadcast(highest_counts(spark, numbered, counts))
 
+    def looked_up(known: PairCounts, doc_ids: list[int | None], part: AlignedTexts) -> pa.RecordBatch:
+        count = known.of(part.links)
+        top = best.value[(part.links & np.uint64(0xFFFFFFFF)).astype(np.int64)] == count
+        links = part.per_text(part.n_links)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids, pa.int64()), pa.array(part.per_text(part.n_a)), pa.array(part.per_text(part.n_b)),
+             pa.array(links), pa.array(links), pa.array(part.per_text(part.per_link(top))),
+             pa.array(part.per_text(part.per_link(count))), pa.array(part.groups(), pa.string())],
+            ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, known = _aligner(*tokenizers.value, with_groups=True), PairCounts(numbered, counts, shares)
-        for batch in batches:
-            for start, part in _aligned(aligner, batch):
-                count = known.of(part.pairs)
-                top = best.value[(part.pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)] == count
-                links = part.per_text(part.n_links)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(part.sizes)),
-                     pa.array(part.per_text(part.per_chunk(0))), pa.array(part.per_text(part.per_chunk(1))),
-                     pa.array(links), pa.array(links), pa.array(part.per_text(part.per_link(top))),
-                     pa.array(part.per_text(part.per_link(count))), pa.array(part.groups(), pa.string())],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
-
-    return texts.mapInArrow(look_up, "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
-                                     "n_best long, count_sum long, groups string")
+        _ALIGNERS.clear()  # nothing is left to align, and the counts need room
+        known = PairCounts(numbered, counts, shares)
+        for name in (name for batch in batches for name in batch.column("file").to_pylist()):
+            with open_for_reading(folder, name) as file:
+                parts = pq.ParquetFile(file)
+                for number in range(parts.num_row_groups):
+                    values, = parts.read_row_group(number).to_pylist()
+                    yield looked_up(known, values["doc_ids"], AlignedTexts.unpacked(values))
+
+    files = aligned.select("file")
+    return files.repartition(max(1, files.count())).mapInArrow(
+        look_up, "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
+                 "n_best long, count_sum long, groups string")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -181,6 +182,20 @@ def test_tokens_align_and_count_as_by_hand(spark, documents, monkeypatch, pairs_
     assert _sorted(token_alignment.align_documents(_frame(spark, documents), *_token_files()).collect()) == _aligned(documents)
 
 
+def test_texts_are_read_and_aligned_once(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def noted(batches):
+        for batch in batches:
+            with open(os.path.join(folder, str(uuid.uuid4())), "w") as f:
+                f.write(str(batch.num_rows))
+            yield batch
+
+    docs = spark.range(40).selectExpr("id doc_id", "concat('made up ', id) text").mapInArrow(noted, "doc_id long, text string")
+    assert token_alignment.align_documents(docs, *_token_files()).count() == 40
+    assert sum(int(f.read_text()) for f in tmp_path.iterdir()) == 40
+
+
 def test_perfect_hash_numbers_keys_without_gaps():
     for n in (0, 1, 5, 1000, 50_000):
         keys = np.unique(np.random.default_rng(n).integers(0, 1 << 62, n).astype(np.uint64))
