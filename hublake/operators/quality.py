@@ -31,7 +31,7 @@ from hublake.functions.text import (
     char_length, is_plain_decimal, null_missing_tokens, plain_decimal_is_negative)
 from hublake.operators.enrich import normalize_currency
 from hublake.schemas import FACT_SCHEMA, LANDING_COLUMNS
-from hublake.session import write_once
+from hublake.session import broadcast_if_few, write_once
 from hublake.sources.tables import MALFORMED
 
 AUTOCORRECTED = "autocorrected"
@@ -68,8 +68,8 @@ def mark_duplicates(scanned: DataFrame) -> DataFrame:
     """Add ``kept_line_no`` (first line of the id in its file) and ``is_duplicate``.
 
     Null ids of one file form a single group (null-safe join key). Only ids that
-    repeat are written and joined back; while they are few, the planner broadcasts
-    them and no full line is shuffled.
+    repeat are written and joined back; while they are few, they are broadcast and no
+    full line is shuffled.
     """
     repeated = write_once(
         scanned.groupBy(F.col("source_file").alias("_d_file"), F.col("shipment_id").alias("_d_id"))
@@ -77,7 +77,7 @@ def mark_duplicates(scanned: DataFrame) -> DataFrame:
         .filter(F.col("_first_line") < F.col("_last_line")).drop("_last_line"), "repeated-ids")
     cond = ((F.col("source_file") == F.col("_d_file"))
             & F.col("shipment_id").eqNullSafe(F.col("_d_id")))
-    return (scanned.join(repeated, cond, "left")
+    return (scanned.join(broadcast_if_few(repeated), cond, "left")
             .withColumn("kept_line_no", F.coalesce("_first_line", "line_no"))
             .drop("_d_file", "_d_id", "_first_line")
             .withColumn("is_duplicate", F.col("line_no") > F.col("kept_line_no")))
@@ -186,21 +186,27 @@ def id_conflict_table(df: DataFrame, committed_fact: DataFrame | Callable[[DataF
     ``committed_fact`` is any frame with the committed (shipment_id,
     source_file) pairs: the fact itself or the bucketed id index. It may also be a
     function that takes the candidate ids and returns the pairs worth searching. Returns
-    shipment_id, _stored_file and _first_file (the first file carrying the id).
+    shipment_id, _stored_file and, for an id that several files carry, _first_file (the
+    first of them).
 
-    The candidate ids, and then the conflicts, are written to the shared scratch
-    folder, so the planner knows their size in bytes when it picks each join.
+    The candidate ids are only counted, which takes no sorting; files are compared for
+    the few that come more than once. These tables are written to the shared scratch
+    folder, so their size is known when each join is picked.
     """
     cand = df.filter(F.col("is_candidate")).select("shipment_id", "source_file", "_landed_at")
     rank = (F.struct(F.col("_landed_at"), F.col("source_file")) if arrival_order
             else F.struct(F.col("source_file")))
-    first = write_once(cand.groupBy("shipment_id").agg(
-        F.min(rank).getField("source_file").alias("_first_file"),
-        (F.min("source_file") != F.max("source_file")).alias("_shared")), "candidate-ids")
-    ids = first.select("shipment_id")
+    counted = write_once(cand.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_lines")),
+                         "candidate-ids")
+    several = write_once(counted.filter(F.col("_lines") > 1).select("shipment_id"), "several-lines")
+    shared = (cand.join(broadcast_if_few(several), "shipment_id", "left_semi")
+              .groupBy("shipment_id")
+              .agg(F.min(rank).getField("source_file").alias("_first_file"),
+                   (F.min("source_file") != F.max("source_file")).alias("_shared"))
+              .filter("_shared"))
+    ids = counted.select("shipment_id")
     stored = stored_files(ids, committed_fact(ids) if callable(committed_fact) else committed_fact)
-    return write_once(first.join(stored, "shipment_id", "left")
-                      .filter(F.col("_shared") | F.col("_stored_file").isNotNull())
+    return write_once(shared.join(stored, "shipment_id", "full_outer")
                       .select("shipment_id", "_stored_file", "_first_file"), "id-conflicts")
 
 
@@ -209,7 +215,7 @@ def apply_id_conflicts(df: DataFrame, table: DataFrame) -> DataFrame:
     # Other lines match nothing that counts; a key of their own spreads those without an id.
     key = F.coalesce(F.when(F.col("is_candidate"), F.col("shipment_id")),
                      F.concat_ws(":", "source_file", "line_no"))
-    out = df.join(table.withColumnRenamed("shipment_id", "_conflict_id"),
+    out = df.join(broadcast_if_few(table).withColumnRenamed("shipment_id", "_conflict_id"),
                   key == F.col("_conflict_id"), "left")
     earlier = F.col("_first_file") != F.col("source_file")
     conflict = F.when(F.col("is_candidate"),

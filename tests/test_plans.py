@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from hublake import jobs
+from hublake.operators import quality
 
 
 def plan_text(df) -> str:
@@ -93,3 +94,25 @@ def test_few_repeated_ids_shuffle_no_full_lines(spark, sf001):
     text = plan_text(quality.mark_duplicates(scanned))
     assert sum("ReadSchema" in line and "weight_kg" in line for line in text.splitlines()) == 1
     assert "SortMergeJoin" not in text
+
+
+def test_few_conflicts_leave_the_lines_unshuffled(spark):
+    lines = spark.createDataFrame(
+        [("a.csv", 1, "S1", True), ("a.csv", 2, "S1", True), ("b.csv", 1, "S1", True),
+         ("b.csv", 2, "S2", True), ("b.csv", 3, "S3", True)],
+        "source_file string, line_no int, shipment_id string, is_candidate boolean"
+    ).selectExpr("*", "timestamp_ntz'2026-01-01 00:00:00' AS _landed_at")
+    stored = spark.createDataFrame([("S3", "old.csv"), ("S9", "old.csv")], "shipment_id string, source_file string")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the ids were too large for the planner's own choice
+    try:
+        marked = quality.mark_duplicates(lines)
+        conflicts = quality.mark_id_conflicts(marked.filter("NOT is_duplicate"), stored)
+        for df in (marked, conflicts):
+            text = plan_text(df)
+            assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text, text
+        found = {(r.source_file, r.line_no): r.conflict_file for r in conflicts.collect()}
+    finally:
+        spark.conf.set(threshold, before)
+    assert found == {("a.csv", 1): None, ("b.csv", 1): "a.csv", ("b.csv", 2): None, ("b.csv", 3): "old.csv"}
