@@ -47,11 +47,16 @@ class LoadStopped(RuntimeError):
 @dataclass
 class LoadResult:
     run_id: str
-    fact_rows: DataFrame        # rows this run appended to the fact
+    warehouse: Warehouse
     summary: DataFrame          # dq rows of this run
     ledger_rows: DataFrame      # ledger rows of this run
     rejected_files: DataFrame   # files rejected for a missing column
 
+    @property
+    def fact_rows(self) -> DataFrame:
+        """Rows this run appended to the fact; its folders are listed only when asked for."""
+        return _fact_rows_of(self.warehouse, self.run_id)
+
 
 def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.datetime,
                    arrival_order: bool = False, as_of: bool = False,
@@ -75,6 +80,7 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     whole = scanned.filter(F.col(MALFORMED).isNull())
     flagged = quality.flag_lines(whole, warehouse.warehouse_dim(), warehouse.carrier_dim())
     flagged_path = warehouse.run_path(run_id, "flagged_lines")
+    flagged = flagged.drop("kept_line_no", "warehouse_known", "carrier_known")
     flagged.write.mode("errorifexists").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
     staged = quality.resolve_outcomes(flagged, warehouse.stored_ids, arrival_order).select(*_STAGED)
@@ -108,14 +114,15 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     warehouse.append("dq_runs", summary.select("*", run_col))
     _maybe_stop(stop_after, "summary")
 
-    written = (warehouse.read_written("shipment_fact")
-               .filter(F.col(RUN_COL) == run_id).drop(RUN_COL))
-    id_stems.append_stems(written, warehouse)
+    # Both summaries read a few columns of the staged lines, which lie in few files; the
+    # fact has a folder for each batch.
+    id_stems.append_stems(fact, warehouse)
     if warehouse.id_index:
-        id_index.append_ids(written, run_id, warehouse.id_index, warehouse.id_index_buckets)
+        id_index.append_ids(_fact_rows_of(warehouse, run_id), run_id, warehouse.id_index,
+                            warehouse.id_index_buckets)
     _maybe_stop(stop_after, "ids")
     # A few rows per run, from which the live monthly report is added up.
-    (reports.monthly_summary(written).withColumn(RUN_COL, F.lit(run_id))
+    (reports.monthly_summary(fact).withColumn(RUN_COL, F.lit(run_id))
      .write.mode("append").parquet(warehouse.path(MONTHLY_DELTA)))
 
     # The ledger rows come from this run's dq rows as written, so the staged
@@ -127,7 +134,7 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
 
     return LoadResult(
         run_id=run_id,
-        fact_rows=written,
+        warehouse=warehouse,
         summary=run_summary,
         ledger_rows=warehouse.read_written("load_ledger")
         .filter(F.col(RUN_COL) == run_id).drop(RUN_COL),
@@ -135,6 +142,10 @@ def load_shipments(landing: LandingSource, warehouse: Warehouse, run_time: dt.da
     )
 
 
+def _fact_rows_of(warehouse: Warehouse, run_id: str) -> DataFrame:
+    return warehouse.read_written("shipment_fact").filter(F.col(RUN_COL) == run_id).drop(RUN_COL)
+
+
 def _maybe_stop(stop_after: str | None, step: str) -> None:
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; expected one of {STEPS}")

@@ -83,3 +83,15 @@ def test_lines_kept_by_file_are_pruned(spark, small):
     mine = stored.filter(F.col("source_file").isin([name]))
     assert "source_file" in _partition_filters(mine)
     assert rows_of_spark(mine) == rows_of_spark(lines.filter(F.col("source_file") == name))
+
+
+def test_a_load_does_not_read_back_the_fact_it_wrote(spark, small, monkeypatch):
+    warehouse = Warehouse(spark, scratch_folder(spark, "test-read-back"), base=stored_from_tables(spark, small))
+    read, read_written = [], Warehouse.read_written
+    monkeypatch.setattr(Warehouse, "read_written", lambda self, table: read.append(table) or read_written(self, table))
+    result = load_shipments(landing_from_tables(spark, small), warehouse, RUN)
+    assert read.count("shipment_fact") == 1  # the search for stored ids, before the write
+    loaded = result.summary.agg(F.sum("rows_loaded")).first()[0]
+    assert result.fact_rows.count() == loaded > 0
+    monthly = spark.read.parquet(warehouse.path("monthly_volume_delta"))
+    assert monthly.agg(F.sum("current_month_volume")).first()[0] == loaded
